@@ -1,0 +1,26 @@
+"""Safe ratios and shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+
+def pct(num, den) -> Column:
+    """100 x num / den as a double, null when den is 0 or null."""
+    return F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
+
+
+def ratio(num, den) -> Column:
+    return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def share_of_total(count_col: str) -> Column:
+    """100 x a group's count over the total of all groups (a window over the aggregated rows)."""
+    return pct(F.col(count_col), F.sum(count_col).over(Window.partitionBy(F.lit(1))))
+
+
+def traffic_light(value: Column, target: Column | float, higher_is_better: bool = True) -> Column:
+    t = target if isinstance(target, Column) else F.lit(target)
+    good = value >= t if higher_is_better else value <= t
+    return F.when(value.isNull(), None).when(good, "green").otherwise("red")
