@@ -66,3 +66,17 @@ def traffic_light(value: Column, target: Column, warn: Column, higher_is_better:
     good = F.when(higher_is_better, value >= target).otherwise(value <= target)
     ok = F.when(higher_is_better, value >= warn).otherwise(value <= warn)
     return F.when(value.isNull(), F.lit(None)).when(good, "green").when(ok, "yellow").otherwise("red")
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Combine one-row frames with distinct columns into one row, without a join."""
+    u = frames[0]
+    for f in frames[1:]:
+        u = u.unionByName(f, allowMissingColumns=True)
+    return u.agg(*[F.first(c, ignorenulls=True).alias(c) for c in u.columns])
+
+
+def scalars(df: DataFrame) -> dict:
+    """The values of a one-row aggregate, read back on the driver (bounded: one row)."""
+    row = df.first()
+    return row.asDict() if row is not None else {}

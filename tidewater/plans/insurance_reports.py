@@ -145,14 +145,12 @@ def customer_claim_heatmap(spark: SparkSession, root: str, k: int = 50, as_of=AS
     per_customer = rows.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"))
     named = per_customer.join(m.dim_customer.select("customer_key", "customer_id"), "customer_key")
     top = reports.top_k(named, [F.col("n").desc(), F.col("customer_id").asc()], k).select("customer_key", "customer_id")
-    bounds = rows.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    months = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
+    b = reports.scalars(rows.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")))
     counts = rows.join(F.broadcast(top.select("customer_key")), "customer_key").groupBy("customer_key", "month_start").agg(
         F.count(F.lit(1)).alias("claim_count")
     )
-    grid = F.broadcast(top).join(months, how="cross")
+    months = F.sequence(F.lit(b.get("lo")).cast("date"), F.lit(b.get("hi")).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    grid = top.select("customer_key", "customer_id", F.explode(months).alias("month_start"))
     filled = grid.join(counts, ["customer_key", "month_start"], "left").withColumn(
         "claim_count", F.coalesce("claim_count", F.lit(0)).cast("long")
     )
