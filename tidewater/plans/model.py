@@ -21,11 +21,16 @@ CUTOFF = "2025-07-01 00:00:00"
 
 
 class ClaimsModel:
-    def __init__(self, spark: SparkSession, root: str, as_of=AS_OF, rules: fraud.RuleParams = fraud.RuleParams()):
+    def __init__(self, spark: SparkSession, root: str, as_of=AS_OF, rules: fraud.RuleParams = fraud.RuleParams(), **layers: DataFrame):
+        """``layers`` replaces named layers (for example ``claim_events`` or ``silver_claims``) with given frames."""
         self.spark = prepare(spark)
         self.root = root
         self.as_of = as_of
         self.rules = rules
+        for name, df in layers.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown layer {name!r}")
+            self.__dict__[name] = df
 
     # raw
     @cached_property
