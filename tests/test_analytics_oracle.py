@@ -12,6 +12,7 @@ CASES = [
     (subscriptions, subscriptions_sql, "recurring_revenue"), (subscriptions, subscriptions_sql, "revenue_retention"),
     (subscriptions, subscriptions_sql, "customer_health"), (commerce_planning, subscriptions_sql, "sales_forecast"),
     (claims_analytics, claims_analytics_sql, "claim_outliers"), (claims_analytics, claims_analytics_sql, "repeated_claim_patterns"),
+    (claims_analytics, claims_analytics_sql, "claims_by_provider"),
 ]
 
 

@@ -109,6 +109,18 @@ def clean_claims(events: DataFrame, as_of) -> DataFrame:
     return dedupe_event_versions(typed.where(F.col("claim_id").isNotNull()), "claim_id").select(*CLAIM_COLUMNS)
 
 
+def current_from_typed(typed: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+    """Current versions straight from typed events, in one aggregation.
+
+    Equal to deduplicating on (id, event_hash) and then taking the current
+    version per id: the latest (ingestion_timestamp, event_hash) over all of an
+    id's rows is also the latest over its per-hash survivors. One shuffle on
+    the id instead of two.
+    """
+    ts = F.col("ingestion_timestamp")
+    return latest_by(typed.where(F.col(id_col).isNotNull()), [id_col], [ts.isNotNull(), ts, F.col("event_hash")]).select(*columns)
+
+
 def current_versions(silver: DataFrame, id_col: str) -> DataFrame:
     """The current version of each entity: latest ingestion_timestamp, ties to the greatest event_hash."""
     ts = F.col("ingestion_timestamp")

@@ -147,11 +147,14 @@ def receipts(processed: DataFrame) -> DataFrame:
 def landed_events(processed: DataFrame) -> DataFrame:
     """Accepted events as JSON lines with the folder columns they are partitioned by (arrival hour, UTC)."""
     ts = F.col("received_at")
-    return processed.where(F.col("status_code") == STATUS_ACCEPTED).select(
+    rows = processed.where(F.col("status_code") == STATUS_ACCEPTED).select(
         F.col("event_json").alias("value"), "route",
         F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
-        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"),
+        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"), "event_hash",
     )
+    # Range partitioning on the folder columns: a busy hour spreads over several
+    # writer tasks, quiet hours share one, and every task writes few folders.
+    return rows.repartitionByRange("route", "year", "month", "day", "hour", "event_hash").drop("event_hash")
 
 
 def quarantined(processed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import join_null_safe
+from tidewater.session import checkpoint_root
 
 ACCURACY = 10000
 _MARGIN = 3.0 / ACCURACY
@@ -28,6 +29,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group: Seque
     Returns ``group..., q, n, quantile`` (double), one row per group and q,
     with null ``value`` rows ignored.
     """
+    checkpoint_root(df.sparkSession)
     keys = list(group) or ["_g"]
     v = F.col(value).cast("double")
     rows = df.select(*(group or [F.lit(0).alias("_g")]), v.alias("_v")).where(F.col("_v").isNotNull())
@@ -39,15 +41,17 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group: Seque
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     )
-    found = _order_statistics(rows, sketch, keys, qs)
+    sketch = sketch.checkpoint()
+    found = _order_statistics(rows, sketch, keys, qs).checkpoint()
     missing = F.exists(F.col("_stats"), lambda x: x["v0"].isNull() | x["v1"].isNull())
-    # A bracket that missed its ranks (possible only if the sketch broke its
-    # error bound) is retried over the whole value range: exact, just slower.
-    wide = join_null_safe(sketch, found.where(missing).select(*keys), keys, "left_semi").withColumns(
-        {"_lo": F.array_repeat(F.col("_min"), k), "_hi": F.array_repeat(F.col("_max"), k)}
-    )
-    retried = _order_statistics(rows, wide, keys, qs)
-    stats = found.where(~missing).unionByName(retried)
+    stats = found
+    if not found.where(missing).isEmpty():
+        # A bracket that missed its ranks (possible only if the sketch broke its
+        # error bound) is retried over the whole value range: exact, just slower.
+        wide = join_null_safe(sketch, found.where(missing).select(*keys), keys, "left_semi").withColumns(
+            {"_lo": F.array_repeat(F.col("_min"), k), "_hi": F.array_repeat(F.col("_max"), k)}
+        )
+        stats = found.where(~missing).unionByName(_order_statistics(rows, wide, keys, qs))
     out = stats.select(*keys, "n", F.posexplode("_stats").alias("_i", "_s"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     h = (F.col("n") - 1).cast("double") * F.element_at(qarr, F.col("_i") + 1)

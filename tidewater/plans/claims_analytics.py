@@ -106,3 +106,22 @@ def related_claim_groups(spark: SparkSession, root: str, hub: int = 50, as_of=AS
     return labels.join(sizes.where(F.col("group_size") >= 2), "label").select(
         F.col("id").alias("claim_id"), F.col("label").alias("group_id"), F.col("group_size").cast("long")
     )
+
+
+def claims_by_provider(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per medical provider (exact text, non-empty): claims, distinct customers, amount, mean score,
+    claims firing any rule and high-risk claims, busiest first.
+
+    A provider that appears on a large share of claims is a hub; this table
+    shows which providers concentrate suspicious claims. One aggregation over
+    the scored current claims, combined map-side.
+    """
+    f = ClaimsModel(spark, root, as_of).features.where(F.col("medical_provider").isNotNull() & (F.col("medical_provider") != ""))
+    return f.groupBy("medical_provider").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount"),
+        F.avg(F.col("fraud_score").cast("double")).alias("avg_fraud_score"),
+        F.count_if(F.col("total_fraud_flags") >= 1).alias("flagged_claims"),
+        F.count_if(F.col("fraud_score") >= 70).alias("high_risk_claims"),
+    ).orderBy(F.col("claims").desc(), F.col("medical_provider"))

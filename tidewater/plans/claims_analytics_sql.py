@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the claim analytics with exact answers, at default parameters."""
 
-from tidewater.plans.insurance_sql import SILVER
+from tidewater.plans.insurance_sql import FEATURES, SILVER
 
 CLAIM_OUTLIERS_SQL = f"""WITH {SILVER},
 c AS (SELECT claim_id, claim_type, claim_amount FROM current_claims WHERE claim_amount IS NOT NULL),
@@ -20,3 +20,9 @@ SELECT a.claim_id, b.claim_id AS earlier_claim_id, a.customer_id, a.claim_type,
 FROM current_claims a JOIN current_claims b ON a.customer_id = b.customer_id AND a.claim_type = b.claim_type
 WHERE a.claim_id <> b.claim_id AND b.claim_date < a.claim_date AND a.claim_date - b.claim_date <= 365
   AND a.claim_amount IS NOT NULL AND b.claim_amount IS NOT NULL AND abs(a.claim_amount - b.claim_amount) <= 0.05 * a.claim_amount"""
+
+CLAIMS_BY_PROVIDER_SQL = f"""WITH {FEATURES}
+SELECT medical_provider, count(*) AS claims, count(DISTINCT customer_id) AS customers, CAST(sum(claim_amount) AS DECIMAL(22,2)) AS total_amount,
+  avg(fraud_score) AS avg_fraud_score, count(*) FILTER (WHERE total_fraud_flags >= 1) AS flagged_claims,
+  count(*) FILTER (WHERE fraud_score >= 70) AS high_risk_claims
+FROM features WHERE medical_provider IS NOT NULL AND medical_provider <> '' GROUP BY 1"""

@@ -78,7 +78,9 @@ def commerce_scorecard(spark: SparkSession, root: str, as_of=AS_OF, targets: Dat
     per = m.orders.where(recent | before).groupBy("customer_id").agg(F.max(recent.cast("int")).alias("a"), F.max(before.cast("int")).alias("b"))
     ret = per.agg(F.try_divide(F.lit(100.0) * F.count_if((F.col("b") == 1) & (F.col("a") == 1)), F.count_if(F.col("b") == 1).cast("double")).alias("ret"))
     row = reports.side_by_side(o, mg, ret)
-    growth = lambda a, b: F.when(F.col(b) != 0, F.lit(100.0) * (F.col(a) - F.col(b)) / F.col(b))
+    def growth(a, b):
+        return F.when(F.col(b) != 0, F.lit(100.0) * (F.col(a) - F.col(b)) / F.col(b))
+
     metrics = {
         "revenue_growth_pct": growth("r", "lr"), "order_growth_pct": growth("n", "ln"),
         "gross_margin_pct": F.col("gm"), "retention_pct": F.col("ret"),

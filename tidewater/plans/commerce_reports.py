@@ -343,14 +343,18 @@ def revenue_waterfall(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         F.count_if(F.col("order_date") < F.lit(s)).alias("_before"),
         F.count_if(last).alias("_last_n"),
     )
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     tot = per.agg(
         F.sum(z("_last")).alias("A"), F.sum(z("_this")).alias("B"),
         F.sum(F.when(F.col("_before") == 0, z("_this_live"))).alias("_new"),
         F.sum(F.when(F.col("_last_n") > 0, z("_this_live") - z("_last"))).alias("_repeat"),
         F.sum(z("_cancel")).alias("_cancel"),
     )
-    d = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(24,2)")
+    def d(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("decimal(24,2)")
+
     seasonal = d("B") - d("A") - d("_new") - d("_repeat") + d("_cancel")
     steps = [("start", d("A")), ("new", d("_new")), ("repeat", d("_repeat")), ("seasonal", seasonal), ("cancelled", -d("_cancel")), ("end", d("B"))]
     rows = tot.select(

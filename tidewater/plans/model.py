@@ -27,6 +27,7 @@ class ClaimsModel:
         self.root = root
         self.as_of = as_of
         self.rules = rules
+        self._given = set(layers)
         for name, df in layers.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise ValueError(f"unknown layer {name!r}")
@@ -64,11 +65,15 @@ class ClaimsModel:
 
     @cached_property
     def current_policies(self) -> DataFrame:
-        return cleaning.current_versions(self.silver_policies, "policy_id")
+        if "silver_policies" in self._given:
+            return cleaning.current_versions(self.silver_policies, "policy_id")
+        return cleaning.current_from_typed(self.typed_policies, "policy_id", cleaning.POLICY_COLUMNS)
 
     @cached_property
     def current_claims(self) -> DataFrame:
-        return cleaning.current_versions(self.silver_claims, "claim_id")
+        if "silver_claims" in self._given:
+            return cleaning.current_versions(self.silver_claims, "claim_id")
+        return cleaning.current_from_typed(self.typed_claims, "claim_id", cleaning.CLAIM_COLUMNS)
 
     # gold
     @cached_property
