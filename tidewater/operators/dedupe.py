@@ -1,34 +1,30 @@
 """Keep one row per key.
 
-Implemented as an aggregate (``max_by`` over a struct of the row) instead of a
-ranking window: the aggregate combines map-side, so a key that holds a large
-share of all rows never has to be sorted in one task.
+``row_number() = 1`` over a window on the key. Spark plans this filter as a
+window group limit in two steps: a partial one in every map task before the
+shuffle, so each task sends at most one row per key however many rows a hot
+key holds, and a final one after it. Unlike packing rows into an aggregate
+buffer, the window passes columns through, so the scan reads only the columns
+that later steps use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` tuple is greatest.
+    """One row per ``keys``: the row whose ``order`` tuple is greatest (nulls lowest).
 
-    Null-safe keys: a null key value is a key of its own. Rows tying on the
-    whole ``order`` tuple are interchangeable; any one of them is kept. Put
-    ``c.isNotNull()`` before ``c`` in ``order`` to rank nulls last.
+    A null key value is a key of its own. Rows tying on the whole ``order``
+    tuple are interchangeable; any one of them is kept. Put ``c.isNotNull()``
+    before ``c`` in ``order`` to rank nulls last.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in rest]) if rest else F.lit(1)
-    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    picked = df.groupBy(*keys).agg(F.max_by(row, ordering).alias("_row"))
-    if not rest:
-        return picked.select(*keys)
-    out = picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
-    return out.select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import lit_date, lit_timestamp
-from tidewater.operators import fraud, quality, warehouse
+from tidewater.operators import fraud, measures, quality, warehouse
 from tidewater.operators.keys import dense_keys, extend_keys
 from tidewater.plans.model import AS_OF, CUTOFF, ClaimsModel
 from tidewater.plans.publish import output_dir, publish_table, run_summary
@@ -227,12 +227,16 @@ def customer_risk_segments(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 def claims_measures(spark: SparkSession, root: str, on_time_days: int = 14, as_of=AS_OF) -> DataFrame:
     """High-risk claims, fraud detection rate, mean processing days and on-time share per claim month."""
     fw = ClaimsModel(spark, root, as_of).fact_wide
-    n = F.count(F.lit(1)).cast("double")
-    return fw.groupBy(F.year("claim_date").alias("claim_year"), F.month("claim_date").alias("claim_month")).agg(
-        F.count_if(F.col("fraud_score") >= warehouse.HIGH_RISK_SCORE).alias("high_risk_claims"),
-        (F.lit(100.0) * F.count_if(F.col("fraud_confirmed")) / n).alias("fraud_detection_rate"),
-        F.avg(F.col("processing_days").cast("double")).alias("avg_processing_days"),
-        (F.lit(100.0) * F.count_if(F.col("processing_days") <= on_time_days) / n).alias("claims_on_time_pct"),
+    by = [F.year("claim_date").alias("claim_year"), F.month("claim_date").alias("claim_month")]
+    return measures.evaluate(
+        fw,
+        by,
+        {
+            "high_risk_claims": measures.high_risk_claims(),
+            "fraud_detection_rate": measures.fraud_detection_rate(),
+            "avg_processing_days": measures.avg_processing_days(),
+            "claims_on_time_pct": measures.claims_on_time(on_time_days),
+        },
     )
 
 
