@@ -23,7 +23,7 @@ def test_partitioned_write_prunes_and_keeps_rows(spark, sf001):
     counts = maintenance.orders_partitioned_write(spark, sf001, out=out)
     silver = commerce.orders_silver(spark, sf001, out=tempfile.mkdtemp(prefix="orders-"))
     assert counts.agg(F.sum("rows")).first()[0] == silver.count()
-    back = spark.read.parquet(os.path.join(out, "orders_by_date"))
+    back = spark.read.parquet(glob.glob(os.path.join(out, "*", "orders_by_date"))[0])
     assert _bag(back, silver.columns) == _bag(silver, silver.columns)
     one = back.where(F.col("order_date") == F.lit("2025-01-04").cast("date"))
     buf = io.StringIO()
@@ -40,7 +40,7 @@ def test_clustered_rewrite_same_rows_few_files(spark, sf001):
     silver = insurance.claims_silver(spark, sf001, out=tempfile.mkdtemp(prefix="claims-"))
     cols = maintenance.CLUSTERED_COLUMNS
     assert _bag(got, cols) == _bag(silver, cols)
-    files = glob.glob(os.path.join(out, "claims_clustered_*", "*.parquet"))
+    files = glob.glob(os.path.join(out, "*", "claims_clustered_*", "*.parquet"))
     assert 1 <= len(files) <= 4
 
 

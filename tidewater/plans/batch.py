@@ -19,7 +19,7 @@ from tidewater.sources import sinks
 def _write_counted(spark: SparkSession, df: DataFrame, path: str, table: str) -> tuple[int, int, bool]:
     """Write ``df`` while counting its rows in the same pass; verify the count read back from storage."""
     obs = Observation(f"rows_{table.replace('.', '_')}_{int(time.time() * 1e6)}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     written = int(obs.get["rows"])
     back = spark.read.parquet(path)
     sinks.register_table(spark, table, path)
@@ -76,5 +76,6 @@ def daily_batch_run(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
         needs = ("claim_fraud_scores",) + (("fact_claims",) if name == "fact_claims_daily" else ())
         step(name, f"dw_insurance.{name}", builders[name], needs)
     summary = spark.createDataFrame(results, "table_name string, row_count bigint, column_count int, status string")
-    summary.withColumn("run_started", F.lit(stamp)).write.mode("append").parquet(os.path.join(base, "run_audit"))
+    audit = os.path.join(out, "run_audit") if out else os.path.join(base, "run_audit")
+    summary.withColumn("run_started", F.lit(stamp)).write.mode("append").parquet(audit)
     return summary

@@ -31,7 +31,7 @@ def policies_silver(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
     checks = quality.count_violations(m.typed_policies, "POLICIES", quality.policy_checks())
     table = publish_table(spark, m.silver_policies, out, "policies", "silver", checks=list(quality.policy_checks()))
     sinks.write_layer(checks, os.path.join(out, "policies_quality"))
-    run_summary(spark, {"silver.policies": table}, started).write.mode("overwrite").parquet(os.path.join(out, "run_summary"))
+    run_summary(spark, {"silver.policies": table}, started).write.mode("errorifexists").parquet(os.path.join(out, "run_summary"))
     return table
 
 
@@ -43,7 +43,7 @@ def claims_silver(spark: SparkSession, root: str, as_of=AS_OF, out: str | None =
     checks = quality.count_violations(m.typed_claims, "CLAIMS", quality.claim_checks(as_of))
     table = publish_table(spark, m.silver_claims, out, "claims", "silver", checks=list(quality.claim_checks(as_of)))
     sinks.write_layer(checks, os.path.join(out, "claims_quality"))
-    run_summary(spark, {"silver.claims": table}, started).write.mode("overwrite").parquet(os.path.join(out, "run_summary"))
+    run_summary(spark, {"silver.claims": table}, started).write.mode("errorifexists").parquet(os.path.join(out, "run_summary"))
     return table
 
 

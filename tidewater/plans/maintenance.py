@@ -27,7 +27,7 @@ def orders_partitioned_write(spark: SparkSession, root: str, out: str | None = N
     """
     m = CommerceModel(spark, root)
     path = os.path.join(output_dir(spark, out, "orders_partitioned_write"), "orders_by_date")
-    layout.partitioned_by_date(m.orders, "order_date", "order_id").write.mode("overwrite").partitionBy("order_date").parquet(path)
+    layout.partitioned_by_date(m.orders, "order_date", "order_id").write.mode("errorifexists").partitionBy("order_date").parquet(path)
     sinks.register_table(spark, "silver.orders_by_date", path)
     back = spark.read.parquet(path)
     return back.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
@@ -76,7 +76,7 @@ def incremental_order_upsert(spark: SparkSession, root: str, cutoff=CUTOFF, as_o
     base = output_dir(spark, out, "incremental_order_upsert")
     extract = m.raw("order_extract")
     stored_path = os.path.join(base, "orders_v1")
-    _silver_with_source(extract.where(_change_time() < lit_timestamp(cutoff)), m.as_of).write.mode("overwrite").parquet(stored_path)
+    _silver_with_source(extract.where(_change_time() < lit_timestamp(cutoff)), m.as_of).write.mode("errorifexists").parquet(stored_path)
     sinks.register_table(spark, "silver.orders_incremental", stored_path)
     stored = spark.read.parquet(stored_path)
     mark = stored.agg(F.max("updated_date").alias("m")).first()["m"]
@@ -87,11 +87,11 @@ def incremental_order_upsert(spark: SparkSession, root: str, cutoff=CUTOFF, as_o
     u = F.col("source_updated_date")
     merged = latest_by(stored.unionByName(incoming.select(*stored.columns)), ["order_id"], [u.isNotNull(), u])
     new_path = os.path.join(base, "orders_v2")
-    merged.write.mode("overwrite").parquet(new_path)
+    merged.write.mode("errorifexists").parquet(new_path)
     sinks.register_table(spark, "silver.orders_incremental", new_path)
     result = spark.read.parquet(new_path)
     new_mark = result.agg(F.max("updated_date").alias("high_water_mark"))
-    new_mark.write.mode("overwrite").parquet(os.path.join(base, "high_water_mark"))
+    new_mark.write.mode("errorifexists").parquet(os.path.join(base, "high_water_mark"))
     return result.drop("source_updated_date")
 
 
@@ -148,10 +148,10 @@ def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, a
     before = events.where(_ingested_before(cutoff))
     m_before = ClaimsModel(spark, root, as_of, claim_events=before)
     fact_v1 = os.path.join(base, "fact_v1")
-    daily_fact_rows(m_before.features, m_before.outcomes_now).write.mode("overwrite").parquet(fact_v1)
+    daily_fact_rows(m_before.features, m_before.outcomes_now).write.mode("errorifexists").parquet(fact_v1)
     stored_fact = spark.read.parquet(fact_v1)
     daily_v1 = os.path.join(base, "daily_v1")
-    warehouse.fact_claims_daily(stored_fact).write.mode("overwrite").parquet(daily_v1)
+    warehouse.fact_claims_daily(stored_fact).write.mode("errorifexists").parquet(daily_v1)
     stored_daily = spark.read.parquet(daily_v1)
 
     new_events = events.where(~_ingested_before(cutoff))
@@ -172,14 +172,14 @@ def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, a
     )
     fact_v2 = stored_fact.join(replaced, "claim_id", "left_anti").unionByName(rows_new.select(*stored_fact.columns))
     fact_v2_path = os.path.join(base, "fact_v2")
-    fact_v2.write.mode("overwrite").parquet(fact_v2_path)
+    fact_v2.write.mode("errorifexists").parquet(fact_v2_path)
     fact_v2 = spark.read.parquet(fact_v2_path)
     touched_path = os.path.join(base, "refreshed_dates")
-    touched.write.mode("overwrite").parquet(touched_path)
+    touched.write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
     recomputed = warehouse.fact_claims_daily(fact_v2.join(touched.select(F.col("date_key").alias("claim_date_key")), "claim_date_key", "left_semi"))
     kept = stored_daily.join(touched, "date_key", "left_anti")
     daily_v2 = os.path.join(base, "daily_v2")
-    kept.unionByName(recomputed).write.mode("overwrite").parquet(daily_v2)
+    kept.unionByName(recomputed).write.mode("errorifexists").parquet(daily_v2)
     rows_new.unpersist()
     return spark.read.parquet(daily_v2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,13 @@ from tidewater.sources import sinks
 
 
 def output_dir(spark: SparkSession, out: str | None, job: str) -> str:
-    """The caller's folder, or a fresh folder under the session's checkpoint root."""
-    return out if out else work_path(spark, job)
+    """A new run folder for a job: inside ``out`` when given, else under the session's checkpoint root.
+
+    Every run writes new paths only; nothing that already exists is replaced.
+    """
+    if not out:
+        return work_path(spark, job)
+    return os.path.join(out, f"{job}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
 
 def publish_table(

@@ -26,5 +26,5 @@ def extract_jdbc(
 
 
 def extract_to_bronze(df: DataFrame, path: str) -> None:
-    """Write an extract as the bronze Parquet copy, replacing the previous one."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an extract as a new bronze Parquet copy at ``path`` (which must not exist yet)."""
+    df.write.mode("errorifexists").parquet(path)

@@ -18,8 +18,11 @@ def _check_name(name: str) -> str:
 
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace a table in full at ``path``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Write a table version to a new ``path``; an existing path is an error, never overwritten.
+
+    Jobs replace a table by writing a new version and re-registering its name.
+    """
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -52,11 +55,19 @@ def write_layer_evolving(spark: SparkSession, df: DataFrame, path: str, previous
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Expose a path as a named table, replacing an earlier registration."""
+    """Point a table name at a path, replacing an earlier registration of an external table.
+
+    Dropping an external table removes only its catalog entry. A managed table
+    of the same name (whose data the catalog owns) is left alone and raises.
+    """
     name = _check_name(name)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 

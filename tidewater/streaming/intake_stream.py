@@ -1,8 +1,10 @@
 """Continuous intake: the intake projection over a stream of requests, exactly once per request.
 
-Each micro-batch writes its receipts, landed events and quarantine rows to
-folders named by the batch id, replacing them if the batch is replayed after a
-failure, so a restart from the checkpoint neither loses nor repeats a row.
+Each micro-batch writes its receipts, landed events and quarantine rows into a
+new attempt folder under its batch id. A batch replayed after a failure finds
+its finished attempt and skips that output, and readers take exactly one
+finished attempt per batch, so a restart from the checkpoint neither loses
+nor repeats a row and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -14,22 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators import intake
 from tidewater.plans.publish import output_dir
 from tidewater.session import prepare
-from tidewater.sources import sinks
-from tidewater.streaming.sources import run_to_completion, table_stream
+from tidewater.sources import sinks, storage
+from tidewater.sources.schemas import RAW_TABLES
+from tidewater.streaming.sources import read_committed, run_to_completion, table_stream
+
+
+OUTPUTS = ("landed", "quarantine", "receipts")
 
 
 def intake_batch_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        spark = batch.sparkSession
+        pending = [n for n in OUTPUTS if storage.committed_attempt(spark, os.path.join(out, n), batch_id) is None]
+        if not pending or batch.isEmpty():
             return
         processed = intake.process_requests(batch).persist()
         try:
-            part = f"batch_id={batch_id}"
-            sinks.land_json_lines(
-                intake.landed_events(processed), os.path.join(out, "landed", part), ["route", "year", "month", "day", "hour"], "overwrite"
-            )
-            intake.quarantined(processed).write.mode("overwrite").parquet(os.path.join(out, "quarantine", part))
-            intake.receipts(processed).write.mode("overwrite").parquet(os.path.join(out, "receipts", part))
+            if "landed" in pending:
+                sinks.land_json_lines(
+                    intake.landed_events(processed), storage.new_attempt_path(os.path.join(out, "landed"), batch_id),
+                    ["route", "year", "month", "day", "hour"], "errorifexists",
+                )
+            if "quarantine" in pending:
+                intake.quarantined(processed).write.mode("errorifexists").parquet(storage.new_attempt_path(os.path.join(out, "quarantine"), batch_id))
+            if "receipts" in pending:
+                intake.receipts(processed).write.mode("errorifexists").parquet(storage.new_attempt_path(os.path.join(out, "receipts"), batch_id))
         finally:
             processed.unpersist()
 
@@ -43,7 +54,9 @@ def start_intake_stream(requests: DataFrame, out: str, checkpoint: str, availabl
 
 
 def read_receipts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "receipts")).select(*intake.RECEIPT_COLUMNS)
+    return read_committed(spark, os.path.join(out, "receipts"), intake.receipts(intake.process_requests(spark.createDataFrame([], RAW_TABLES["intake_requests"]))).schema).select(
+        *intake.RECEIPT_COLUMNS
+    )
 
 
 def intake_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:

@@ -11,6 +11,7 @@ from tidewater.operators import cleaning
 from tidewater.plans.commerce_model import CommerceModel
 from tidewater.plans.publish import output_dir
 from tidewater.session import prepare
+from tidewater.sources import storage
 from tidewater.streaming.sources import dropped_by_watermark, run_to_completion, table_stream
 
 
@@ -33,7 +34,7 @@ def _run_append(spark: SparkSession, df: DataFrame, out: str, name: str) -> tupl
     )
     run_to_completion(q)
     dropped = dropped_by_watermark(q)
-    spark.createDataFrame([(name, dropped)], "output string, late_rows_dropped long").write.mode("append").parquet(os.path.join(out, "drop_report"))
+    spark.createDataFrame([(name, dropped)], "output string, late_rows_dropped long").write.mode("errorifexists").parquet(os.path.join(out, "drop_report"))
     return spark.read.schema(df.schema).parquet(os.path.join(out, name)), dropped
 
 
@@ -115,15 +116,17 @@ def current_stock_updates(readings: DataFrame) -> DataFrame:
 def stream_inventory(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Current stock per product and warehouse from the reading stream, in update mode.
 
-    Each micro-batch writes the keys it changed under its batch id (replaced
-    on replay); the table is the newest row of each key across batches.
+    Each micro-batch writes the keys it changed to a new attempt folder under
+    its batch id (skipped on replay once finished); the table is the newest row
+    of each key across batches.
     """
     prepare(spark)
     out = output_dir(spark, out, "stream_inventory")
     changes = os.path.join(out, "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(changes, f"part={batch_id}"))
+        if storage.committed_attempt(spark, changes, batch_id) is None:
+            batch.write.mode("errorifexists").parquet(storage.new_attempt_path(changes, batch_id))
 
     updates = current_stock_updates(table_stream(spark, root, "inventory_updates", max_files_per_trigger))
     q = (
@@ -135,6 +138,6 @@ def stream_inventory(spark: SparkSession, root: str, out: str | None = None, max
 
 
 def current_stock(spark: SparkSession, changes: str) -> DataFrame:
-    c = spark.read.parquet(changes)
+    c = spark.read.option("basePath", changes).parquet(*storage.committed_paths(spark, changes))
     latest = c.groupBy("product_id", "warehouse_id").agg(F.max_by(F.struct("quantity", "last_updated"), F.col("batch_id")).alias("r"))
     return latest.select("product_id", "warehouse_id", F.col("r.quantity").alias("quantity"), F.col("r.last_updated").alias("last_updated"))
