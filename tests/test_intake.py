@@ -55,3 +55,27 @@ def test_fingerprint_matches_known_values(spark):
     df = spark.createDataFrame([('{"policy_id": "P1", "claim_id": "CL1", "timestamp": "2025-01-02T03:04:05"}',), ('{"policy_id": "P1"}',)], "body string")
     got = [r[0] for r in df.select(ops.event_fingerprint(__import__("pyspark.sql.functions", fromlist=["x"]).try_parse_json("body"))).collect()]
     assert got == ["23fb7d1aea965185e381a4f107fd2329", "1a89b77a48a3f5455a3ed938a6b01ba5"]
+
+
+def test_landed_events_reach_silver_through_files(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import cleaning
+    from tidewater.sources.schemas import CLAIM_EVENT, POLICY_EVENT
+    from tidewater.sources.tables import read_json_tree
+
+    out = tempfile.mkdtemp(prefix="landed-")
+    raw = __import__("tidewater.sources.tables", fromlist=["x"]).read_raw(spark, sf001, "intake_requests")
+    processed = ops.process_requests(raw)
+    intake.write_intake_outputs(processed, out)
+    landed = os.path.join(out, "landed")
+    claims = read_json_tree(spark, os.path.join(landed, "route=claims"), CLAIM_EVENT)
+    accepted_claims = processed.where("status_code = 202 AND route = 'claims'").count()
+    assert claims.count() == accepted_claims > 0
+    assert claims.where("source_system <> 'CP_PLATFORM' OR event_hash IS NULL").count() == 0
+    silver_claims = cleaning.clean_claims(claims, "2025-12-31")
+    assert silver_claims.count() > 0 and silver_claims.where("claim_id IS NULL").count() == 0
+    policies = read_json_tree(spark, landed, POLICY_EVENT).where(F.col("event_type").isin("policy_created", "policy_updated"))
+    silver_policies = cleaning.clean_policies(policies, "2025-12-31")
+    assert silver_policies.count() > 0
+    assert silver_policies.where("customer_age IS NOT NULL").count() > 0

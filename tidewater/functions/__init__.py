@@ -1 +1 @@
-"""Column-level helpers: typed parsing of text, calendar arithmetic and safe ratios."""
+"""Column-level helpers: typed parsing of text and calendar arithmetic."""

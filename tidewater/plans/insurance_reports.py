@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.calendar import as_date, lit_date, lit_timestamp, month_spine, same_day_last_year, sunday_week
+from tidewater.functions.calendar import as_date, lit_date, lit_timestamp, same_day_last_year
 from tidewater.operators import reports
 from tidewater.operators.warehouse import APPROVED_STATUSES, HIGH_RISK_SCORE, OPEN_STATUSES
 from tidewater.plans.model import AS_OF, ClaimsModel
 
 STATUSES = ("Filed", "Under Review", "Approved", "Rejected", "Paid")
 RESOLVED_STATUSES = ("Approved", "Rejected", "Paid")
+# Largest top-k list that is broadcast to every task.
+BROADCAST_TOP_K = 100_000
 
 
 def _mean(c) -> F.Column:
@@ -146,7 +148,9 @@ def customer_claim_heatmap(spark: SparkSession, root: str, k: int = 50, as_of=AS
     named = per_customer.join(m.dim_customer.select("customer_key", "customer_id"), "customer_key")
     top = reports.top_k(named, [F.col("n").desc(), F.col("customer_id").asc()], k).select("customer_key", "customer_id")
     b = reports.scalars(rows.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")))
-    counts = rows.join(F.broadcast(top.select("customer_key")), "customer_key").groupBy("customer_key", "month_start").agg(
+    # The top-k keys are broadcast when k is small; a large k falls back to a shuffled join.
+    top_keys = F.broadcast(top.select("customer_key")) if k <= BROADCAST_TOP_K else top.select("customer_key")
+    counts = rows.join(top_keys, "customer_key").groupBy("customer_key", "month_start").agg(
         F.count(F.lit(1)).alias("claim_count")
     )
     months = F.sequence(F.lit(b.get("lo")).cast("date"), F.lit(b.get("hi")).cast("date"), F.expr("INTERVAL 1 MONTH"))

@@ -6,7 +6,6 @@ import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -89,17 +88,3 @@ def standard_tags(owner: str, checks: list[str]) -> dict[str, str]:
 def land_json_lines(df: DataFrame, path: str, partition_by: list[str], mode: str = "append") -> None:
     """Store one JSON object per line from a ``value`` text column, partitioned by folder columns."""
     df.select("value", *partition_by).write.mode(mode).partitionBy(*partition_by).text(path)
-
-
-def append_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
-def written_shape(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[int, int]:
-    """Rows and columns of a written table, read back from storage."""
-    back = spark.read.format(fmt).load(path)
-    return back.count(), len(back.columns)
-
-
-def with_lit_columns(df: DataFrame, values: dict) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})

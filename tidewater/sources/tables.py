@@ -16,8 +16,7 @@ from tidewater.sources.schemas import RAW_TABLES
 
 def table_path(root: str, name: str) -> str:
     """Location of one input table below a data root (one Parquet file or folder per table)."""
-    single = os.path.join(root, f"{name}.parquet")
-    return single
+    return os.path.join(root, f"{name}.parquet")
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
