@@ -236,29 +236,30 @@ FUNNEL_STAGES = ("visit", "cart", "checkout", "purchase")
 def acquisition_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Users reaching each stage in order: each stage at or after the first time the previous one was reached.
 
-    Per user, the first visit time is a min; the first cart at or after it is a
-    conditional min over the user's events, and so on: four aggregation
-    passes over (user, stage) rows, with no per-user sort.
+    Per user, the first visit is a ``min``; each later stage joins its events
+    to the one-row-per-user time of the previous stage and takes the ``min`` of
+    the events at or after it. Every step is a join against one row per user
+    and a combining aggregate, so no user's events are gathered in one place.
     """
     ev = CommerceModel(spark, root, as_of).web_events
     ev = ev.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"]).select(
         "user_id", "ts", F.lower(F.trim("stage")).alias("stage")
     ).where(F.col("stage").isin(*FUNNEL_STAGES))
-    per_stage = ev.groupBy("user_id", "stage").agg(F.collect_list("ts").alias("_ts"))
-    reached = per_stage.where(F.col("stage") == "visit").select("user_id", F.array_min("_ts").alias("t_visit"))
-    prev = "t_visit"
-    for stage in FUNNEL_STAGES[1:]:
-        cand = per_stage.where(F.col("stage") == stage).select("user_id", "_ts")
-        nxt = reached.join(cand, "user_id").select(
-            "user_id", F.array_min(F.filter("_ts", lambda t: t >= F.col(prev))).alias(f"t_{stage}")
-        ).where(F.col(f"t_{stage}").isNotNull())
-        reached = reached.join(nxt, "user_id", "left")
-        prev = f"t_{stage}"
-    counts = reached.agg(*[F.count(f"t_{s}").alias(s) for s in FUNNEL_STAGES])
-    rows = counts.select(F.explode(F.array(*[F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"), F.col(s).alias("users")) for i, s in enumerate(FUNNEL_STAGES)])).alias("r")).select("r.*")
+    reached = ev.where(F.col("stage") == FUNNEL_STAGES[0]).groupBy("user_id").agg(F.min("ts").alias("t"))
+    counts = [reached.select(F.lit(1).alias("stage_order"), F.lit(FUNNEL_STAGES[0]).alias("stage"), F.col("user_id"))]
+    for i, stage in enumerate(FUNNEL_STAGES[1:], start=2):
+        nxt = ev.where(F.col("stage") == stage).join(reached.withColumnRenamed("t", "_prev"), "user_id").where(F.col("ts") >= F.col("_prev"))
+        reached = nxt.groupBy("user_id").agg(F.min("ts").alias("t"))
+        counts.append(reached.select(F.lit(i).alias("stage_order"), F.lit(stage).alias("stage"), F.col("user_id")))
+    users = counts[0]
+    for c in counts[1:]:
+        users = users.unionByName(c)
+    per = users.groupBy("stage_order", "stage").agg(F.count(F.lit(1)).alias("users"))
+    spine = spark.createDataFrame([(i + 1, st) for i, st in enumerate(FUNNEL_STAGES)], "stage_order int, stage string")
+    rows = spine.join(per, ["stage_order", "stage"], "left").select("stage_order", "stage", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
     prev_users = F.lag("users").over(Window.partitionBy(F.lit(1)).orderBy("stage_order"))
     pct = F.when(prev_users > 0, F.lit(100.0) * F.col("users") / prev_users)
-    return rows.select(F.col("stage_order").cast("int"), "stage", F.col("users").cast("long"), pct.alias("pct_of_previous")).withColumn(
+    return rows.select(F.col("stage_order").cast("int"), "stage", "users", pct.alias("pct_of_previous")).withColumn(
         "drop_off_pct", F.lit(100.0) - F.col("pct_of_previous")
     )
 
