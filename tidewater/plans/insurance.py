@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import lit_date, lit_timestamp
-from tidewater.operators import fraud, measures, quality, warehouse
+from tidewater.operators import fraud, measures, quality, reports, warehouse
 from tidewater.operators.keys import dense_keys, extend_keys
 from tidewater.plans.model import AS_OF, CUTOFF, ClaimsModel
 from tidewater.plans.publish import output_dir, publish_table, run_summary
@@ -179,17 +179,11 @@ def investigation_rows(m: ClaimsModel, as_of_date) -> DataFrame:
     )
 
 
-def ranked_top(df: DataFrame, order, k: int) -> DataFrame:
-    """First k rows by ``order`` with a 1-based position; a bounded top-k."""
-    top = df.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *df.columns)
-
-
 def investigation_queue(spark: SparkSession, root: str, k: int = 100, as_of=AS_OF) -> DataFrame:
     m = ClaimsModel(spark, root, as_of)
     rows = investigation_rows(m, as_of)
     order = [F.col("fraud_score").desc(), F.col("claim_amount").desc_nulls_last(), F.col("claim_id").asc()]
-    return ranked_top(rows, order, k)
+    return reports.top_k(rows, order, k)
 
 
 def processing_efficiency(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
