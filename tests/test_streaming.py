@@ -84,6 +84,12 @@ def test_stream_dedupe_laws(spark, sf001):
         & (F.col("b.ingestion_timestamp") <= F.col("a.ingestion_timestamp") + F.expr("INTERVAL 72 HOURS"))
     )
     assert close.count() == 0
+    raw = read_raw(spark, sf001, "claim_events").where("claim_id IS NOT NULL").select(
+        "claim_id", "event_hash", F.expr("CAST(trim(ingestion_timestamp) AS TIMESTAMP)").alias("ts")
+    )
+    first = raw.groupBy("claim_id", "event_hash").agg(F.min("ts").alias("first_ts"))
+    kept = got.groupBy("claim_id", "event_hash").agg(F.min("ingestion_timestamp").alias("out_first"))
+    assert first.join(kept, ["claim_id", "event_hash"]).where(~F.col("first_ts").eqNullSafe(F.col("out_first"))).count() == 0
 
 
 def test_hourly_counts_never_exceed_distinct_events(spark, sf001):
