@@ -148,3 +148,32 @@ def test_claim_versions_latest_versus_all(spark):
     )
     policies = cleaning.current_versions(cleaning.clean_policies(pol, "2025-12-31"), "policy_id")
     assert [r.coverage_amount for r in policies.collect()] == [Decimal("50000.00")]
+
+
+def test_versions_all_multiplies_rows_latest_does_not(spark):
+    from tidewater.plans.model import ClaimsModel
+
+    # Made-up events: two same-day claims on one policy with two policy versions.
+    S = "string"
+    pol_schema = (
+        f"event_type {S}, policy_id {S}, customer_id {S}, policy_number {S}, policy_type {S}, coverage_amount {S}, premium_amount {S}, "
+        f"start_date {S}, end_date {S}, policy_status {S}, customer struct<name:{S},age:{S},location:{S},claim_history_count:{S}>, "
+        f"timestamp {S}, ingestion_timestamp {S}, event_hash {S}, source_system {S}"
+    )
+    pols = spark.createDataFrame(
+        [("policy_created", "P1", "C1", "PN", "Home", "100000", "900", None, None, "Active", ("N", "40", "X", "0"), None, "2025-01-01T00:00:00", "h1", "S"),
+         ("policy_updated", "P1", "C1", "PN", "Home", "100000", "900", None, None, "Active", ("N", "40", "X", "0"), None, "2025-02-01T00:00:00", "h2", "S")],
+        pol_schema,
+    )
+    claim_schema = ", ".join(f"{c} {S}" for c in (
+        "claim_id", "policy_id", "customer_id", "claim_amount", "claim_date", "claim_type", "claim_status", "claim_description", "injury_type",
+        "medical_provider", "police_report_number", "witness_count", "estimated_repair_cost", "timestamp", "ingestion_timestamp", "event_hash", "source_system"))
+    claims = spark.createDataFrame(
+        [(f"CL{i}", "P1", "C1", "1000", "2025-03-01", "Property", "Filed", "hail damage", None, None, "R1", "0", None, None, "2025-03-01T00:00:00", f"c{i}", "S")
+         for i in (1, 2)],
+        claim_schema,
+    )
+    latest = ClaimsModel(spark, "unused", policy_events=pols, claim_events=claims).scores.collect()
+    every = ClaimsModel(spark, "unused", versions="all", policy_events=pols, claim_events=claims).scores.collect()
+    assert sorted(r.fraud_score for r in latest) == [0, 0]
+    assert sorted(r.fraud_score for r in every) == [20, 20, 20, 20]

@@ -109,10 +109,18 @@ def risk_category(score: Column, bands=RISK_BANDS) -> Column:
     return out.otherwise(NO_RISK)
 
 
-def rule_features(claims: DataFrame, policies: DataFrame, p: RuleParams = RuleParams()) -> DataFrame:
-    """Current claims with window count, policy attributes, flags, score and category."""
-    windowed = claims_in_window(claims, p.window_days)
-    flagged = apply_rules(enrich_claims(windowed, policies), p)
+def rule_features(claims: DataFrame, policies: DataFrame, p: RuleParams = RuleParams(), count_after_join: bool = False) -> DataFrame:
+    """Claims with window count, policy attributes, flags, score and category.
+
+    The 90-day count is taken over the claims before they meet their policy,
+    or, with ``count_after_join``, over the joined rows (one per claim and
+    policy row), which is how scores over all policy versions are counted.
+    """
+    if count_after_join:
+        enriched = claims_in_window(enrich_claims(claims, policies), p.window_days)
+    else:
+        enriched = enrich_claims(claims_in_window(claims, p.window_days), policies)
+    flagged = apply_rules(enriched, p)
     scored = flagged.withColumn("fraud_score", fraud_score())
     return scored.withColumn("fraud_risk_category", risk_category(F.col("fraud_score")))
 

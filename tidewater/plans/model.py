@@ -21,12 +21,30 @@ CUTOFF = "2025-07-01 00:00:00"
 
 
 class ClaimsModel:
-    def __init__(self, spark: SparkSession, root: str, as_of=AS_OF, rules: fraud.RuleParams = fraud.RuleParams(), **layers: DataFrame):
-        """``layers`` replaces named layers (for example ``claim_events`` or ``silver_claims``) with given frames."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of=AS_OF,
+        rules: fraud.RuleParams = fraud.RuleParams(),
+        versions: str = "latest",
+        **layers: DataFrame,
+    ):
+        """``layers`` replaces named layers (for example ``claim_events`` or ``silver_claims``) with given frames.
+
+        ``versions="latest"`` scores each claim's current version against each
+        policy's current version. ``versions="all"`` joins every silver claim
+        version to every silver policy version instead, which multiplies rows
+        per policy version and inflates the 90-day count; it exists to
+        reproduce scores computed that way.
+        """
+        if versions not in ("latest", "all"):
+            raise ValueError("versions must be 'latest' or 'all'")
         self.spark = prepare(spark)
         self.root = root
         self.as_of = as_of
         self.rules = rules
+        self.versions = versions
         self._given = set(layers)
         for name, df in layers.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
@@ -65,12 +83,16 @@ class ClaimsModel:
 
     @cached_property
     def current_policies(self) -> DataFrame:
+        if self.versions == "all":
+            return self.silver_policies
         if "silver_policies" in self._given:
             return cleaning.current_versions(self.silver_policies, "policy_id")
         return cleaning.current_from_typed(self.typed_policies, "policy_id", cleaning.POLICY_COLUMNS)
 
     @cached_property
     def current_claims(self) -> DataFrame:
+        if self.versions == "all":
+            return self.silver_claims
         if "silver_claims" in self._given:
             return cleaning.current_versions(self.silver_claims, "claim_id")
         return cleaning.current_from_typed(self.typed_claims, "claim_id", cleaning.CLAIM_COLUMNS)
@@ -78,7 +100,7 @@ class ClaimsModel:
     # gold
     @cached_property
     def features(self) -> DataFrame:
-        return fraud.rule_features(self.current_claims, self.current_policies, self.rules)
+        return fraud.rule_features(self.current_claims, self.current_policies, self.rules, count_after_join=self.versions == "all")
 
     @cached_property
     def scores(self) -> DataFrame:
