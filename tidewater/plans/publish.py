@@ -33,10 +33,17 @@ def publish_table(
     owner: str = "data-engineering",
     checks: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` to ``out/name``, register it as ``database.name`` and return it read back."""
+    """Write ``df`` to ``out/name``, register it as ``database.name`` and return it read back.
+
+    When the name already points at an earlier version, the new version keeps
+    that version's columns (null where the new rows lack them) and adds its own:
+    the schema only grows. The earlier version is read for its schema only.
+    """
     path = os.path.join(out, name)
-    sinks.write_layer_evolving(spark, df, path, previous_path)
     table = f"{database}.{name}"
+    if previous_path is None and spark.catalog.tableExists(table):
+        df = sinks.evolve_schema(df, spark.table(table))
+    sinks.write_layer_evolving(spark, df, path, previous_path)
     sinks.register_table(spark, table, path)
     sinks.tag_table(spark, table, sinks.standard_tags(owner, checks or []))
     return spark.read.parquet(path)
