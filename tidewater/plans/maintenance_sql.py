@@ -94,3 +94,40 @@ e AS (SELECT DISTINCT ON (event_id) event_id, ts, user_id FROM web_events WHERE
 SELECT o.OrderID AS order_id, o.CreatedDate AS created_date, e.event_id, e.ts AS event_ts, o.CustomerID AS customer_id, c.country
 FROM o JOIN e ON o.CustomerID = e.user_id AND e.ts BETWEEN o.CreatedDate - INTERVAL 30 MINUTE AND o.CreatedDate + INTERVAL 30 MINUTE
 LEFT JOIN customers_silver c ON c.customer_id = o.CustomerID"""
+
+_KEYS = (
+    ("dim_customer", "customer_key"), ("dim_customer", "customer_id"), ("dim_policy", "policy_key"), ("dim_policy", "policy_id"),
+    ("dim_claim_type", "claim_type_key"), ("dim_claim_type", "claim_type"), ("dim_date", "date_key"), ("dim_date", "full_date"),
+    ("fact_claims", "claim_key"), ("fact_claims", "claim_id"),
+)
+_FOREIGN = (
+    ("policy_key", "dim_policy", "policy_key"), ("customer_key", "dim_customer", "customer_key"),
+    ("claim_type_key", "dim_claim_type", "claim_type_key"), ("claim_date_key", "dim_date", "date_key"),
+    ("processing_date_key", "dim_date", "date_key"),
+)
+_LENGTHS = (
+    ("dim_customer", "customer_id", 50), ("dim_customer", "customer_name", 255), ("dim_customer", "location", 255),
+    ("dim_policy", "policy_id", 50), ("dim_policy", "policy_number", 100), ("dim_claim_type", "claim_type", 50),
+)
+
+
+def _audit_sql() -> str:
+    parts = []
+    for t, c in _KEYS:
+        parts.append(f"SELECT '{t}' AS table_name, 'not_null' AS check_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations, count(*) AS total FROM {t}")
+    for t, c in _KEYS:
+        parts.append(
+            f"SELECT '{t}', 'unique', '{c}', (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}) WHERE n > 1), "
+            f"(SELECT count(*) FROM {t})"
+        )
+    for c, parent, pc in _FOREIGN:
+        parts.append(
+            f"SELECT 'fact_claims', 'foreign_key', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {parent} WHERE {pc} IS NOT NULL)), "
+            f"count(*) FROM fact_claims"
+        )
+    for t, c, n in _LENGTHS:
+        parts.append(f"SELECT '{t}', 'max_length', '{c}', count(*) FILTER (WHERE length({c}) > {n}), count(*) FROM {t}")
+    return f"WITH {STAR}, fact_claims AS (SELECT * FROM fact_wide)\n" + "\nUNION ALL ".join(parts)
+
+
+KEY_INTEGRITY_AUDIT_SQL = _audit_sql()
