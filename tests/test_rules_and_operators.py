@@ -177,3 +177,15 @@ def test_versions_all_multiplies_rows_latest_does_not(spark):
     every = ClaimsModel(spark, "unused", versions="all", policy_events=pols, claim_events=claims).scores.collect()
     assert sorted(r.fraud_score for r in latest) == [0, 0]
     assert sorted(r.fraud_score for r in every) == [20, 20, 20, 20]
+
+
+def test_truncated_average_option(spark):
+    from tidewater.operators.warehouse import claims_by_risk_category, dim_claim_type
+
+    fact = spark.createDataFrame(
+        [("LOW_RISK", 1, 10, False, Decimal("1.00")), ("LOW_RISK", 1, 15, True, Decimal("2.00"))],
+        "fraud_risk_category string, claim_type_key int, fraud_score int, fraud_confirmed boolean, claim_amount decimal(12,2)",
+    )
+    types = dim_claim_type(spark)
+    assert claims_by_risk_category(fact, types).first().avg_fraud_score == 12.5
+    assert claims_by_risk_category(fact, types, truncate_avg=True).first().avg_fraud_score == 12.0

@@ -162,7 +162,13 @@ def fact_claims_daily(fact: DataFrame) -> DataFrame:
     )
 
 
-def claims_by_risk_category(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
+def _mean_score(truncate_avg: bool) -> F.Column:
+    """Mean fraud score: fractional by default; ``truncate_avg`` truncates toward zero as an integer average would."""
+    mean = F.avg(F.col("fraud_score").cast("double"))
+    return mean.cast("long").cast("double") if truncate_avg else mean
+
+
+def claims_by_risk_category(fact: DataFrame, dim_type: DataFrame, truncate_avg: bool = False) -> DataFrame:
     return (
         fact.join(F.broadcast(dim_type.select("claim_type_key", F.col("claim_type").alias("_ct"))), "claim_type_key")
         .groupBy("fraud_risk_category", "claim_type_key")
@@ -170,7 +176,7 @@ def claims_by_risk_category(fact: DataFrame, dim_type: DataFrame) -> DataFrame:
             F.first("_ct").alias("claim_type"),
             F.count(F.lit(1)).alias("claim_count"),
             F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount"),
-            F.avg(F.col("fraud_score").cast("double")).alias("avg_fraud_score"),
+            _mean_score(truncate_avg).alias("avg_fraud_score"),
             F.count_if(F.col("fraud_confirmed")).alias("confirmed_fraud_count"),
         )
     )
@@ -194,13 +200,13 @@ def customer_claim_history(dim_cust: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_claims_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def monthly_claims_trend(fact: DataFrame, dates: DataFrame, truncate_avg: bool = False) -> DataFrame:
     return (
         fact.join(F.broadcast(dates.select(F.col("date_key").alias("claim_date_key"), "year", "month")), "claim_date_key")
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("claim_count"),
             F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount"),
-            F.avg(F.col("fraud_score").cast("double")).alias("avg_fraud_score"),
+            _mean_score(truncate_avg).alias("avg_fraud_score"),
         )
     )
