@@ -1,0 +1,36 @@
+"""Connected components of a graph given as an edge table.
+
+Every round replaces each node by the smallest node among itself and its neighbours, in the order of a hash, and drops
+the edges that fall together. With hashed order a constant share of the nodes disappears each round, also along chains,
+so the number of rounds grows with the logarithm of the graph. Nothing is gathered on the driver but row counts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.session import checkpoint_root
+
+
+def _ranked(node: Column) -> Column:
+    return F.struct(F.xxhash64(node).alias("rank"), node.alias("node"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of `edges` (columns a, b of one type); connected nodes share their root.
+
+    Repeated edges and loops do no harm; rows with a null end are ignored. An empty edge table gives an empty result.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where("a is not null and b is not null").select("a", "b").distinct().checkpoint()
+    roots = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().select("node", F.col("node").alias("root"))
+    edges = edges.where("a != b")
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min(_ranked(F.col("b"))).alias("near"))
+        step = nearest.select(F.col("a").alias("old"), F.least(F.col("near"), _ranked(F.col("a")))["node"].alias("new")).checkpoint()
+        roots = roots.join(step, roots.root == step.old, "left").select("node", F.coalesce("new", "root").alias("root")).checkpoint()
+        first = edges.join(step, edges.a == step.old).select(F.col("new").alias("a"), "b")
+        edges = first.join(step, first.b == step.old).select("a", F.col("new").alias("b")).where("a != b").distinct().checkpoint()
+    return roots
