@@ -103,13 +103,19 @@ class ItemIndex:
             return []
         at = np.flatnonzero(hit)
         place = np.minimum(np.searchsorted(every, grams[at]), len(every) - 1)
-        hit[at] = every[place] == grams[at]
+        at = at[every[place] == grams[at]]
+        if not len(at):
+            return []
+        begin = max(0, int(at[0]) - max(self.blocks))
+        grams = grams[begin : at[-1] + max(self.blocks)]
+        hit = np.zeros(len(grams), np.int64)
+        hit[at - begin] = 1
         hits = np.concatenate([[0], np.cumsum(hit)])
         best: dict[int, tuple[float, int, int]] = {}
         for size, (numbers, prints, tables) in self.blocks.items():
-            if size > len(grams):
-                continue
             least = 2 * size * self.threshold / (1 + self.threshold) - 1e-9
+            if size > len(grams) or hits[-1] < least:
+                continue
             starts = np.flatnonzero(hits[size:] - hits[:-size] >= least)
             if not len(starts):
                 continue
@@ -121,7 +127,7 @@ class ItemIndex:
                 for p in places[np.bitwise_count(prints[places] ^ fingerprint) <= RADIUS]:
                     similarity = weighted_similarity(grams[start : start + size], self.grams[numbers[p]])
                     if similarity >= self.threshold - 1e-9 and similarity > best.get(int(numbers[p]), (0.0,))[0]:
-                        best[int(numbers[p])] = similarity, int(start), size + SHINGLE - 1
+                        best[int(numbers[p])] = similarity, begin + int(start), size + SHINGLE - 1
         return [(number, start, words, similarity) for number, (similarity, start, words) in sorted(best.items())]
 
     def search_all(self, texts: pa.Array) -> Iterator[list[tuple[int, int, int, float]]]:
