@@ -38,7 +38,7 @@ def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after, second = padded[1:-1], padded[2:]
     ends_sentence = (before == ord(".")) | (before == ord("!")) | (before == ord("?"))
     capital = (after >= ord("A")) & (after <= ord("Z")) & (second >= ord("a")) | (after == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    split = (data == ord("\n")) | (data == ord(" ")) & (ends_sentence | capital & ((before >= ord("a")) | (before == ord(","))))
+    split = (data == ord("\n")) | (data == ord(" ")) & (ends_sentence | capital & ~((before >= ord("A")) & (before <= ord("Z"))))
     at = np.flatnonzero(split)
     starts = np.concatenate([offsets[:-1], at + 1])
     ends = np.concatenate([at, offsets[1:]])
@@ -49,65 +49,76 @@ def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _line_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per line: start, end, words before it, hash of its gram (0 if the text ends before), line after the gram; then text bounds."""
-    starts, ends, first = line_bounds(data, offsets)
-    spaces = np.concatenate([[0], np.cumsum(data == ord(" "))])
-    words = np.concatenate([[0], np.cumsum(spaces[ends] - spaces[starts] + 1)])
-    stop = np.searchsorted(words, words[:-1] + GRAM_WORDS)
-    whole = stop <= np.repeat(first[1:], np.diff(first))
-    stop = np.where(whole, stop, np.arange(len(starts)))
-    grams = range_hashes(segment_hashes(data, starts, ends), np.arange(len(starts)), stop)
-    return starts, ends, words, np.where(whole, grams | np.uint64(1), np.uint64(0)), stop, first
-
-
-def _fingerprints(words: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which grams are the smallest of those that begin within some WINDOW_WORDS words of one text."""
-    n = len(grams)
-    order = np.where(grams > 0, mix(grams), np.uint64(2**64 - 1))
-    last = np.minimum(np.searchsorted(words, words[:-1] + WINDOW_WORDS), np.repeat(first[1:], np.diff(first)))
-    best, smallest = np.arange(n), order.copy()
-    for k in range(1, WINDOW_WORDS):
-        at = np.minimum(np.arange(n) + k, n - 1)
-        better = (np.arange(n) + k < last) & (order[at] < smallest)
-        best, smallest = np.where(better, at, best), np.where(better, order[at], smallest)
-    chosen = np.zeros(n, bool)
-    chosen[best] = True
-    return chosen & (grams > 0)
+class LineGrams:
+    """The lines of some texts and their grams, in text order.
 
+    Each line begins a gram of as few lines as have GRAM_WORDS words. Where no gram ends with a line, one more is added
+    that does, so the grams of a repeated run cover it up to both its ends. `lines` and `first` tell where each text's
+    lines and grams begin.
+    """
 
-def _lists(parts: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
-    values = np.concatenate([np.zeros(0, np.uint64), *parts])
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))]).astype(np.int32)), pa.array(values.view(np.int64)))
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.starts, self.ends, self.lines = line_bounds(data, offsets)
+        spaces = np.concatenate([[0], np.cumsum(data == ord(" "))])
+        self.words = words = np.concatenate([[0], np.cumsum(spaces[self.ends] - spaces[self.starts] + 1)])
+        n, counts = len(self.starts), np.diff(self.lines)
+        begin, stop = np.arange(n), np.searchsorted(words, words[:-1] + GRAM_WORDS)
+        whole = stop <= np.repeat(self.lines[1:], counts)
+        begin, stop = begin[whole], stop[whole]
+        ended = np.zeros(n + 1, bool)
+        ended[stop] = True
+        last = np.flatnonzero(~ended[1:]) + 1
+        back = np.searchsorted(words, words[last] - GRAM_WORDS, "right") - 1
+        fits = back >= np.repeat(self.lines[:-1], counts)[last - 1]
+        self.begin, self.stop = np.concatenate([begin, back[fits]]), np.concatenate([stop, last[fits]])
+        order = np.lexsort([self.stop, self.begin])
+        self.begin, self.stop = self.begin[order], self.stop[order]
+        self.first = np.searchsorted(self.begin, self.lines)
+        self.hashes = range_hashes(segment_hashes(data, self.starts, self.ends), self.begin, self.stop) & ~np.uint64(1)
+
+    def fingerprints(self) -> np.ndarray:
+        """Which grams have the smallest hash of those that begin within some WINDOW_WORDS words of one text."""
+        n, place = len(self.begin), np.arange(len(self.begin))
+        at, order = self.words[self.begin], mix(self.hashes)
+        stop = np.minimum(np.searchsorted(at, at + WINDOW_WORDS), np.repeat(self.first[1:], np.diff(self.first)))
+        best, smallest = place, order
+        for k in range(1, 2 * WINDOW_WORDS):
+            other = np.minimum(place + k, n - 1)
+            better = (place + k < stop) & (order[other] < smallest)
+            best, smallest = np.where(better, other, best), np.where(better, order[other], smallest)
+        chosen = np.zeros(n, bool)
+        chosen[best] = True
+        return chosen
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams of each text in order; the lowest bit of a gram tells whether it is a fingerprint."""
     for batch in batches:
-        grams, gram_counts, prints, print_counts = [], [], [], []
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in text_chunks(batch["text"]):
-            _, _, words, hashes, _, first = _line_grams(data, offsets)
-            chosen = _fingerprints(words, hashes, first)
-            grams.append(hashes)
-            gram_counts.append(np.diff(first))
-            prints.append(hashes[chosen])
-            print_counts.append(np.diff(np.concatenate([[0], np.cumsum(chosen)])[first]))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], _lists(grams, gram_counts), _lists(prints, print_counts)], ["id", "hash", "grams", "prints"])
+            grams = LineGrams(data, offsets)
+            hashes.append(grams.hashes | grams.fingerprints().astype(np.uint64))
+            counts.append(np.diff(grams.first))
+        begins = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.concatenate(hashes).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], lists], ["id", "hash", "grams"])
 
 
 def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Take out the lines covered by repeated grams; `places` has each repeated gram's line and the id it came from."""
+    """Take out the lines covered by repeated grams; `places` has each such gram's number and the id it came from."""
     for batch in batches:
         texts, removed, sources = [], [], []
         for text, places in zip(batch["text"], batch["places"], strict=True):
             text, gone, origin = text.as_py(), 0, None
             if places.is_valid:
                 data = np.frombuffer(text.encode(), np.uint8)
-                starts, ends, words, _, stop, _ = _line_grams(data, np.array([0, len(data)]))
-                found = sorted((p["line"], p["source"]) for p in places.as_py())
-                at = np.array([line for line, _ in found])
+                grams = LineGrams(data, np.array([0, len(data)]))
+                starts, ends, words = grams.starts, grams.ends, grams.words
+                found = sorted((int(grams.begin[p["gram_no"]]), p["source"], p["gram_no"]) for p in places.as_py())
+                at = np.array([number for _, _, number in found])
                 covered = np.zeros(len(starts) + 1, np.int64)
-                np.add.at(covered, at, 1)
-                np.add.at(covered, stop[at], -1)
+                np.add.at(covered, grams.begin[at], 1)
+                np.add.at(covered, grams.stop[at], -1)
                 edge = np.diff(np.concatenate([[0], (np.cumsum(covered) > 0).astype(np.int8)]))
                 kept, done = [], 0
                 for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True):
@@ -115,7 +126,7 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
                         kept.append(data[done : starts[a]].tobytes())
                         done = min(ends[b - 1] + 1, len(data))
                         gone += int(words[b] - words[a])
-                        origin = next(source for line, source in found if line >= a) if origin is None else origin
+                        origin = next(source for line, source, _ in found if line >= a) if origin is None else origin
                 text = b"".join([*kept, data[done:].tobytes()]).decode() if gone else text
             texts.append(text)
             removed.append(gone)
@@ -128,16 +139,20 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 def _repeated_places(docs: DataFrame) -> DataFrame:
     """(id, hash, places) of the documents (columns id, hash, text) with grams that occurred earlier."""
     checkpoint_root(docs.sparkSession)
-    hashed = docs.select("id", "hash", "text").mapInArrow(_hash_lines, "id bigint, hash bigint, grams array<bigint>, prints array<bigint>").where("size(prints) > 0").checkpoint()
-    prints = hashed.select("id", "hash", F.explode("prints").alias("print"))
+    hashed = docs.select("id", "hash", "text").mapInArrow(_hash_lines, "id bigint, hash bigint, grams array<bigint>").checkpoint()
+    prints = hashed.select("id", "hash", F.explode("grams").alias("print")).where("print & 1 = 1")
     again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
     suspects = prints.join(again, "print", "left_semi").select("id", "hash").distinct()
-    place = F.struct("id", "hash", "line")
+    place = F.struct("id", "hash", "gram_no")
     same = F.col("hashed.id").eqNullSafe(F.col("suspects.id")) & (F.col("hashed.hash") == F.col("suspects.hash"))
-    grams = hashed.alias("hashed").join(suspects.alias("suspects"), same, "left_semi").select("id", "hash", F.posexplode("grams").alias("line", "gram")).where("gram != 0")
+    grams = hashed.alias("hashed").join(suspects.alias("suspects"), same, "left_semi").select("id", "hash", F.posexplode("grams").alias("gram_no", "gram"))
+    grams = grams.select("id", "hash", "gram_no", F.expr("gram >> 1 as gram"))
     first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = grams.join(first.select("gram", "first"), "gram").where(place > F.col("first"))
-    return later.groupBy("id", "hash").agg(F.collect_set(F.struct("line", F.col("first.id").alias("source"))).alias("places"))
+    # Joined on a new key, so that both sides are shuffled for the join and a very common gram can be split.
+    spot = F.bitwise_not("gram").alias("spot")
+    first, grams = first.select(spot, "first"), grams.select("id", "hash", "gram_no", spot)
+    later = grams.join(first, "spot").where(place > F.col("first"))
+    return later.groupBy("id", "hash").agg(F.collect_set(F.struct("gram_no", F.col("first.id").alias("source"))).alias("places"))
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int, *more: Column) -> DataFrame:
