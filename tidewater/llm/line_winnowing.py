@@ -23,7 +23,7 @@ from tidewater.session import checkpoint_root
 from tidewater.sources.tables import table_path
 
 GRAM_WORDS = 16
-WINDOW_WORDS = 8
+WINDOW_WORDS = 12
 #: Shortest repeated run that is deleted, in words.
 MIN_WORDS = 40
 
@@ -76,6 +76,14 @@ class LineGrams:
         self.first = np.searchsorted(self.begin, self.lines)
         self.hashes = range_hashes(segment_hashes(data, self.starts, self.ends), self.begin, self.stop) & ~np.uint64(1)
 
+    def new_in_text(self) -> np.ndarray:
+        """Which grams haven't occurred earlier in their own text."""
+        text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+        order = np.lexsort([self.hashes, text])
+        new = np.ones(len(order), bool)
+        new[order[1:]] = (self.hashes[order[1:]] != self.hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
+        return new
+
     def fingerprints(self) -> np.ndarray:
         """Which grams have the smallest hash of those that begin within some WINDOW_WORDS words of one text."""
         n, place = len(self.begin), np.arange(len(self.begin))
@@ -92,63 +100,84 @@ class LineGrams:
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The grams of each text in order; the lowest bit of a gram tells whether it is a fingerprint."""
+    """The different grams of each text in order; the lowest bit of a gram tells whether it is a fingerprint."""
     for batch in batches:
         hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in text_chunks(batch["text"]):
             grams = LineGrams(data, offsets)
-            hashes.append(grams.hashes | grams.fingerprints().astype(np.uint64))
-            counts.append(np.diff(grams.first))
+            new = grams.new_in_text()
+            hashes.append((grams.hashes | grams.fingerprints().astype(np.uint64))[new])
+            counts.append(np.diff(np.concatenate([[0], np.cumsum(new)])[grams.first]))
         begins = np.cumsum(np.concatenate(counts)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.concatenate(hashes).view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], lists], ["id", "hash", "grams"])
 
 
+def _long_runs(grams: LineGrams, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """(text, first line, line after the last) of the runs that repeated grams cover, if they are long."""
+    change = np.zeros(len(grams.starts) + 1, np.int64)
+    np.add.at(change, grams.begin[repeated], 1)
+    np.add.at(change, grams.stop[repeated], -1)
+    covered = np.cumsum(change)[:-1] > 0
+    for text in np.unique(np.searchsorted(grams.lines, grams.begin[repeated], "right") - 1):
+        first, last = grams.lines[text], grams.lines[text + 1]
+        edge = np.diff(np.concatenate([[0], covered[first:last].astype(np.int8), [0]]))
+        for a, b in zip(first + np.flatnonzero(edge == 1), first + np.flatnonzero(edge == -1), strict=True):
+            if grams.words[b] - grams.words[a] >= min_words:
+                yield int(text), int(a), int(b)
+
+
 def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Take out the lines covered by repeated grams; `places` has each such gram's number and the id it came from."""
+    """Take out the lines covered by repeated grams.
+
+    `places` has the grams that occur in an earlier text, by their number among the text's different grams, and the id
+    of that text. Grams that occur again in their own text are found here.
+    """
     for batch in batches:
-        texts, removed, sources = [], [], []
-        for text, places in zip(batch["text"], batch["places"], strict=True):
-            text, gone, origin = text.as_py(), 0, None
-            if places.is_valid:
-                data = np.frombuffer(text.encode(), np.uint8)
-                grams = LineGrams(data, np.array([0, len(data)]))
-                starts, ends, words = grams.starts, grams.ends, grams.words
-                found = sorted((int(grams.begin[p["gram_no"]]), p["source"], p["gram_no"]) for p in places.as_py())
-                at = np.array([number for _, _, number in found])
-                covered = np.zeros(len(starts) + 1, np.int64)
-                np.add.at(covered, grams.begin[at], 1)
-                np.add.at(covered, grams.stop[at], -1)
-                edge = np.diff(np.concatenate([[0], (np.cumsum(covered) > 0).astype(np.int8)]))
-                kept, done = [], 0
-                for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True):
-                    if words[b] - words[a] >= min_words:
-                        kept.append(data[done : starts[a]].tobytes())
-                        done = min(ends[b - 1] + 1, len(data))
-                        gone += int(words[b] - words[a])
-                        origin = next(source for line, source, _ in found if line >= a) if origin is None else origin
-                text = b"".join([*kept, data[done:].tobytes()]).decode() if gone else text
-            texts.append(text)
-            removed.append(gone)
-            sources.append(origin)
-        rest = [batch[c] for c in batch.schema.names if c not in ("text", "places")]
+        texts, removed, sources = batch["text"].to_pylist(), np.zeros(len(batch), np.int64), [None] * len(batch)
+        for row, end, data, offsets in text_chunks(batch["text"]):
+            grams = LineGrams(data, offsets)
+            new = grams.new_in_text()
+            repeated, different = ~new, np.flatnonzero(new)
+            before = np.concatenate([[0], np.cumsum(new)])[grams.first]
+            origin: dict[int, int | None] = {}
+            for text, places in enumerate(batch["places"][row:end]):
+                for place in places.as_py() or ():
+                    gram = different[before[text] + place["gram_no"]]
+                    repeated[gram] = True
+                    origin[int(gram)] = place["source"]
+            kept: dict[int, list[bytes]] = {}
+            done: dict[int, int] = {}
+            for text, a, b in _long_runs(grams, repeated, min_words):
+                if text not in kept:
+                    kept[text], done[text] = [], offsets[text]
+                    inside = range(*np.searchsorted(grams.begin, [a, b]))
+                    sources[row + text] = next((origin[g] for g in inside if g in origin), batch["id"][row + text].as_py())
+                kept[text].append(data[done[text] : grams.starts[a]].tobytes())
+                done[text] = min(grams.ends[b - 1] + 1, offsets[text + 1])
+                removed[row + text] += grams.words[b] - grams.words[a]
+            for text, parts in kept.items():
+                texts[row + text] = b"".join([*parts, data[done[text] : offsets[text + 1]].tobytes()]).decode()
         names = [c for c in batch.schema.names if c not in ("text", "places")]
-        yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(sources, pa.int64())], [*names, "text", "removed_words", "repeats_id"])
+        columns = [*(batch[c] for c in names), pa.array(texts, pa.string()), pa.array(removed), pa.array(sources, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, [*names, "text", "removed_words", "repeats_id"])
 
 
 def _repeated_places(docs: DataFrame) -> DataFrame:
-    """(id, hash, places) of the documents (columns id, hash, text) with grams that occurred earlier."""
+    """(id, hash, places) of the documents (columns id, hash, text) with grams that an earlier one has.
+
+    The joins use the inverted grams as a new key, so both sides are shuffled for them and a very common gram is split.
+    """
     checkpoint_root(docs.sparkSession)
     hashed = docs.select("id", "hash", "text").mapInArrow(_hash_lines, "id bigint, hash bigint, grams array<bigint>").checkpoint()
-    prints = hashed.select("id", "hash", F.explode("grams").alias("print")).where("print & 1 = 1")
-    again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
-    suspects = prints.join(again, "print", "left_semi").select("id", "hash").distinct()
+    document = F.xxhash64("id", "hash").alias("document")
+    prints = hashed.select(document, F.explode("grams").alias("print")).where("print & 1 = 1")
+    again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("print").alias("spot"))
+    suspects = prints.select("document", F.bitwise_not("print").alias("spot")).join(again, "spot", "left_semi").select("document").distinct()
     place = F.struct("id", "hash", "gram_no")
-    same = F.col("hashed.id").eqNullSafe(F.col("suspects.id")) & (F.col("hashed.hash") == F.col("suspects.hash"))
-    grams = hashed.alias("hashed").join(suspects.alias("suspects"), same, "left_semi").select("id", "hash", F.posexplode("grams").alias("gram_no", "gram"))
+    grams = hashed.withColumn("document", document).join(suspects, "document", "left_semi").select("id", "hash", F.posexplode("grams").alias("gram_no", "gram"))
     grams = grams.select("id", "hash", "gram_no", F.expr("gram >> 1 as gram"))
     first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Joined on a new key, so that both sides are shuffled for the join and a very common gram can be split.
     spot = F.bitwise_not("gram").alias("spot")
     first, grams = first.select(spot, "first"), grams.select("id", "hash", "gram_no", spot)
     later = grams.join(first, "spot").where(place > F.col("first"))
