@@ -110,7 +110,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(np.diff(np.concatenate([[0], np.cumsum(new)])[grams.first]))
         begins = np.cumsum(np.concatenate(counts)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.concatenate(hashes).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["hash"], lists], ["id", "hash", "grams"])
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["document"], lists], ["id", "document", "grams"])
 
 
 def _long_runs(grams: LineGrams, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int]]:
@@ -164,32 +164,28 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 
 
 def _repeated_places(docs: DataFrame) -> DataFrame:
-    """(id, hash, places) of the documents (columns id, hash, text) with grams that an earlier one has.
+    """(document, places) of the documents (columns id, document, text) with grams that an earlier one has.
 
     The joins use the inverted grams as a new key, so both sides are shuffled for them and a very common gram is split.
     """
     checkpoint_root(docs.sparkSession)
-    hashed = docs.select("id", "hash", "text").mapInArrow(_hash_lines, "id bigint, hash bigint, grams array<bigint>").checkpoint()
-    document = F.xxhash64("id", "hash").alias("document")
-    prints = hashed.select(document, F.explode("grams").alias("print")).where("print & 1 = 1")
+    hashed = docs.select("id", "document", "text").mapInArrow(_hash_lines, "id bigint, document bigint, grams array<bigint>").checkpoint()
+    prints = hashed.select("document", F.explode("grams").alias("print")).where("print & 1 = 1")
     again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("print").alias("spot"))
     suspects = prints.select("document", F.bitwise_not("print").alias("spot")).join(again, "spot", "left_semi").select("document").distinct()
-    place = F.struct("id", "hash", "gram_no")
-    grams = hashed.withColumn("document", document).join(suspects, "document", "left_semi").select("id", "hash", F.posexplode("grams").alias("gram_no", "gram"))
-    grams = grams.select("id", "hash", "gram_no", F.expr("gram >> 1 as gram"))
-    first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    spot = F.bitwise_not("gram").alias("spot")
-    first, grams = first.select(spot, "first"), grams.select("id", "hash", "gram_no", spot)
-    later = grams.join(first, "spot").where(place > F.col("first"))
-    return later.groupBy("id", "hash").agg(F.collect_set(F.struct("gram_no", F.col("first.id").alias("source"))).alias("places"))
+    grams = hashed.join(suspects, "document", "left_semi").select("id", "document", F.posexplode("grams").alias("gram_no", "gram"))
+    first = grams.groupBy(F.expr("gram >> 1 as gram")).agg(F.min(F.struct("id", "document")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = first.select(F.bitwise_not("gram").alias("spot"), F.col("first.id").alias("source"), F.col("first.document").alias("owner"))
+    later = grams.select("document", "gram_no", F.expr("~(gram >> 1) as spot")).join(first, "spot").where("document != owner")
+    return later.groupBy("document").agg(F.collect_list(F.struct("gram_no", "source")).alias("places"))
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int, *more: Column) -> DataFrame:
     """The columns id, `more`, text without repeats, removed_words and repeats_id."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"), *more)
-    places = _repeated_places(keyed).select(F.col("id").alias("at_id"), F.col("hash").alias("at_hash"), "places")
-    joined = keyed.join(places, keyed.id.eqNullSafe(places.at_id) & (keyed.hash == places.at_hash), "left").drop("at_id", "at_hash", "hash")
+    own = F.col(id_col).cast("bigint")
+    keyed = docs.select(own.alias("id"), F.xxhash64(own, text).alias("document"), text.alias("text"), *more)
+    joined = keyed.join(_repeated_places(keyed), "document", "left").drop("document")
     rest = joined.drop("text", "places").schema
     schema = T.StructType([*rest, *(T.StructField(c, t) for c, t in (("text", T.StringType()), ("removed_words", T.LongType()), ("repeats_id", T.LongType())))])
     return joined.select(*rest.names, "text", "places").mapInArrow(partial(_delete_runs, min_words=min_words), schema)
