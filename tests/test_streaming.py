@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, survive a restart and ignore a replayed batch."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def test_intake_stream_restart_and_replay_equal_batch(spark, sf001):
         intake_stream.start_intake_stream(stream, out, ck).awaitTermination()
 
     for i, f in enumerate(files[:2]):
-        os.link(f, os.path.join(src, f"part-{i}.parquet"))
+        shutil.copy(f, os.path.join(src, f"part-{i}.parquet"))
     run()
     # Forget the last batch's commit, as after a crash before commit: the batch is replayed on restart.
     commits = sorted(int(x) for x in os.listdir(os.path.join(ck, "commits")) if x.isdigit())
@@ -46,7 +47,7 @@ def test_intake_stream_restart_and_replay_equal_batch(spark, sf001):
     if os.path.exists(crc):
         os.remove(crc)
     for i, f in enumerate(files[2:], start=2):
-        os.link(f, os.path.join(src, f"part-{i}.parquet"))
+        shutil.copy(f, os.path.join(src, f"part-{i}.parquet"))
     run()
     got = intake_stream.read_receipts(spark, out)
     expected = intake_ops.receipts(intake_ops.process_requests(read_raw(spark, sf001, "intake_requests")))
@@ -60,8 +61,8 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     src = os.path.join(work, "claims")
     os.makedirs(os.path.join(src, "claim_events.parquet"))
     for i, f in enumerate(files):
-        os.link(f, os.path.join(src, "claim_events.parquet", f"part-{i}.parquet"))
-    os.link(os.path.join(sf001, "policy_events.parquet"), os.path.join(src, "policy_events.parquet"))
+        shutil.copy(f, os.path.join(src, "claim_events.parquet", f"part-{i}.parquet"))
+    shutil.copy(os.path.join(sf001, "policy_events.parquet"), os.path.join(src, "policy_events.parquet"))
     got = claims_stream.stream_score_claims(spark, src, out=os.path.join(work, "out"))
     cols = ["claim_id", "policy_id", "claim_amount", "fraud_score", "fraud_risk_category", "total_fraud_flags"]
     assert _rows(got, cols) == _rows(insurance.claim_fraud_scores(spark, sf001, out=os.path.join(work, "batch")), cols)

@@ -40,6 +40,16 @@ def dense_keys(df: DataFrame, natural_key: str, key_col: str, start: int = 1) ->
     )
 
 
+def with_key(df: DataFrame, natural_key: str, key_col: str, surrogate: bool = True) -> DataFrame:
+    """Rows with a non-null ``natural_key`` and their key: a dense number, or the natural key itself.
+
+    Reports that never return the key take the natural one, which needs no sort, checkpoint or join.
+    """
+    if surrogate:
+        return df.join(dense_keys(df, natural_key, key_col), natural_key)
+    return df.where(F.col(natural_key).isNotNull()).withColumn(key_col, F.col(natural_key))
+
+
 def extend_keys(existing: DataFrame, candidates: DataFrame, natural_key: str, key_col: str) -> DataFrame:
     """Keep existing keys unchanged; number unseen natural keys after the current maximum.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import date_key, lit_timestamp, sunday_week
 from tidewater.operators.dedupe import latest_by
-from tidewater.operators.keys import dense_keys
+from tidewater.operators.keys import with_key
 
 # Claim types: name, description, average settlement days. Keys are 1..5 in this order.
 CLAIM_TYPES = (
@@ -32,8 +32,8 @@ def risk_tier(prior_claims) -> F.Column:
     return F.when(prior_claims >= 3, "High").when(prior_claims >= 1, "Medium").otherwise("Low")
 
 
-def dim_customer(policies_silver: DataFrame) -> DataFrame:
-    """One row per insurance customer from its latest policy event, with a dense key and risk tier."""
+def dim_customer(policies_silver: DataFrame, surrogate: bool = True) -> DataFrame:
+    """One row per insurance customer from its latest policy event, with its key and risk tier."""
     ts = F.col("ingestion_timestamp")
     latest = latest_by(
         policies_silver.where(F.col("customer_id").isNotNull()).select(
@@ -42,18 +42,16 @@ def dim_customer(policies_silver: DataFrame) -> DataFrame:
         ["customer_id"],
         [ts.isNotNull(), ts, F.col("event_hash")],
     )
-    keys = dense_keys(latest, "customer_id", "customer_key")
-    return latest.join(keys, "customer_id").select(
+    return with_key(latest, "customer_id", "customer_key", surrogate).select(
         "customer_key", "customer_id", "customer_name",
         F.col("customer_age").alias("age"), F.col("customer_location").alias("location"),
         "prior_claims_count", risk_tier(F.col("prior_claims_count")).alias("risk_tier"),
     )
 
 
-def dim_policy(current_policies: DataFrame) -> DataFrame:
-    """One row per policy (its current version) with a dense key."""
-    keys = dense_keys(current_policies, "policy_id", "policy_key")
-    return current_policies.join(keys, "policy_id").select(
+def dim_policy(current_policies: DataFrame, surrogate: bool = True) -> DataFrame:
+    """One row per policy (its current version) with its key."""
+    return with_key(current_policies, "policy_id", "policy_key", surrogate).select(
         "policy_key", "policy_id", "policy_number", "policy_type", "coverage_amount", "premium_amount",
         "start_date", "end_date", F.col("policy_status").alias("status"),
     )
@@ -110,15 +108,15 @@ def fact_claims_wide(
     dim_cust: DataFrame,
     dim_type: DataFrame,
     as_of,
+    surrogate: bool = True,
 ) -> DataFrame:
     """One row per scored current claim with dimension keys, outcome and fraud fields."""
-    claim_keys = dense_keys(features, "claim_id", "claim_key")
     out = outcomes_now.select(
         "claim_id", "processing_date", "approved_amount", "deductible_amount", "fraud_confirmed",
         "confirmed_at", "investigator", "team", "processing_cost",
     )
     joined = (
-        features.join(claim_keys, "claim_id")
+        with_key(features, "claim_id", "claim_key", surrogate)
         .join(out, "claim_id", "left")
         .join(dim_pol.select("policy_id", "policy_key"), "policy_id", "left")
         .join(dim_cust.select("customer_id", "customer_key"), "customer_id", "left")

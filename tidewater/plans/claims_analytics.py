@@ -94,7 +94,7 @@ def repeated_claim_patterns(spark: SparkSession, root: str, days: int = 365, as_
     )
     return pairs.where(match).select(
         "claim_id", "earlier_claim_id", "customer_id", "claim_type", d.cast("int").alias("days_apart"), "claim_amount", "earlier_claim_amount"
-    ).dropDuplicates(["claim_id", "earlier_claim_id"])
+    )
 
 
 def related_claim_groups(spark: SparkSession, root: str, hub: int = 50, as_of=AS_OF) -> DataFrame:

@@ -88,7 +88,7 @@ def commerce_scorecard(spark: SparkSession, root: str, as_of=AS_OF, targets: Dat
     long = row.select(F.explode(F.array(*[F.struct(F.lit(k).alias("metric"), v.alias("value")) for k, v in metrics.items()])).alias("m")).select("m.*")
     if targets is None:
         targets = spark.createDataFrame(list(SCORECARD_TARGETS), "metric string, target double, warn double, higher_is_better boolean")
-    j = long.join(F.broadcast(targets), "metric", "left")
+    j = long.join(targets, "metric", "left")
     return j.select(
         "metric", "value", "target", "warn",
         reports.traffic_light(F.col("value"), F.col("target"), F.col("warn"), F.col("higher_is_better")).alias("status"),
@@ -122,8 +122,7 @@ def market_vs_target(
     d = F.col("order_date")
     this, last = d.between(F.lit(s), F.lit(e)), d.between(F.lit(ls), F.lit(le))
     o = m.orders.where(this | last).withColumn("_country", F.upper(F.trim("shipping_country")))
-    # The market lookup is a reference table with one row per country; joined by broadcast.
-    j = o.join(F.broadcast(lookup), "_country", "left").withColumn("market", F.coalesce("market", F.lit("Other")))
+    j = o.join(lookup, "_country", "left").withColumn("market", F.coalesce("market", F.lit("Other")))
     per = j.groupBy("market").agg(
         F.sum(F.when(this, F.col("order_amount"))).cast("decimal(22,2)").alias("revenue"),
         F.count_if(this).alias("orders"),

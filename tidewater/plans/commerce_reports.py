@@ -335,7 +335,7 @@ def revenue_waterfall(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     s, e, ls, le = _periods(as_of)
     o = m.orders
     this, last = _between("order_date", s, e), _between("order_date", ls, le)
-    live = F.col("order_status") != "Cancelled"
+    live = ~F.col("order_status").eqNullSafe("Cancelled")
     per = o.groupBy("customer_id").agg(
         F.sum(F.when(this, F.col("order_amount"))).alias("_this"),
         F.sum(F.when(this & live, F.col("order_amount"))).alias("_this_live"),
@@ -448,8 +448,8 @@ def customer_acquisition(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 
 def approx_daily_visitors(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Exact daily event counts and HyperLogLog++ distinct visitors (2% relative error target)."""
+    """Exact daily event counts and HyperLogLog++ distinct visitors (1% relative error target)."""
     ev = CommerceModel(spark, root, as_of).web_events.dropDuplicates(["event_id"])
     return ev.groupBy(F.to_date("ts").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.02).alias("visitors_approx")
+        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("visitors_approx")
     )

@@ -131,11 +131,11 @@ def fact_claims(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def fact_claims_daily(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return warehouse.fact_claims_daily(ClaimsModel(spark, root, as_of).fact)
+    return warehouse.fact_claims_daily(ClaimsModel(spark, root, as_of, surrogate_keys=False).fact)
 
 
 def claims_by_risk_category(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     return warehouse.claims_by_risk_category(m.fact, m.dim_claim_type)
 
 
@@ -145,12 +145,12 @@ def customer_claim_history(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 
 def monthly_claims_trend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     return warehouse.monthly_claims_trend(m.fact, m.dim_date)
 
 
 def elevated_risk_summary(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fact = ClaimsModel(spark, root, as_of).fact
+    fact = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact
     return (
         fact.where(F.col("fraud_risk_category").isin("HIGH_RISK", "MEDIUM_RISK"))
         .groupBy("fraud_risk_category")
@@ -180,14 +180,14 @@ def investigation_rows(m: ClaimsModel, as_of_date) -> DataFrame:
 
 
 def investigation_queue(spark: SparkSession, root: str, k: int = 100, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     rows = investigation_rows(m, as_of)
     order = [F.col("fraud_score").desc(), F.col("claim_amount").desc_nulls_last(), F.col("claim_id").asc()]
     return reports.top_k(rows, order, k)
 
 
 def processing_efficiency(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     joined = m.fact.join(m.dim_policy.select("policy_key", "policy_type"), "policy_key")
     d = F.col("processing_days")
     return joined.groupBy("policy_type").agg(
@@ -201,7 +201,7 @@ def processing_efficiency(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 def customer_risk_segments(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Risk segments from prior claims; customer claims are aggregated before joining the dimension."""
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     per_customer = m.fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("fraud_score").cast("double")).alias("_score_sum"),
@@ -220,7 +220,7 @@ def customer_risk_segments(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 def claims_measures(spark: SparkSession, root: str, on_time_days: int = 14, as_of=AS_OF) -> DataFrame:
     """High-risk claims, fraud detection rate, mean processing days and on-time share per claim month."""
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     by = [F.year("claim_date").alias("claim_year"), F.month("claim_date").alias("claim_month")]
     return measures.evaluate(
         fw,

@@ -14,8 +14,6 @@ from tidewater.plans.model import AS_OF, ClaimsModel
 
 STATUSES = ("Filed", "Under Review", "Approved", "Rejected", "Paid")
 RESOLVED_STATUSES = ("Approved", "Rejected", "Paid")
-# Largest top-k list that is broadcast to every task.
-BROADCAST_TOP_K = 100_000
 
 
 def _mean(c) -> F.Column:
@@ -23,7 +21,7 @@ def _mean(c) -> F.Column:
 
 
 def high_risk_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     now = lit_timestamp(as_of)
     is_open = F.col("claim_status").isin(*OPEN_STATUSES)
     recent = F.col("fraud_confirmed") & (F.col("confirmed_at") > now - F.expr("INTERVAL 24 HOURS")) & (F.col("confirmed_at") <= now)
@@ -35,7 +33,7 @@ def high_risk_alerts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def risk_category_mix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fact = ClaimsModel(spark, root, as_of).fact
+    fact = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact
     per = fact.groupBy("fraud_risk_category").agg(
         F.count(F.lit(1)).alias("claim_count"), F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount")
     )
@@ -44,7 +42,7 @@ def risk_category_mix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def fraud_score_histogram(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Ten 10-point bins; a score of 100 joins the 90 bin; empty bins kept."""
-    fact = ClaimsModel(spark, root, as_of).fact
+    fact = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact
     binned = fact.where(F.col("fraud_score").isNotNull()).select(
         F.least((F.floor(F.col("fraud_score") / 10) * 10).cast("int"), F.lit(90)).alias("bin_start")
     )
@@ -56,7 +54,7 @@ def fraud_score_histogram(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 
 def fraud_alert_timeline(spark: SparkSession, root: str, as_of=AS_OF, days: int = 90, avg_days: int = 7) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     end = as_date(as_of)
     first = end - dt.timedelta(days=days - 1)
     lead_in = first - dt.timedelta(days=avg_days - 1)
@@ -71,7 +69,7 @@ def fraud_alert_timeline(spark: SparkSession, root: str, as_of=AS_OF, days: int
 
 
 def investigator_workload(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     status = F.col("claim_status")
     return (
         fw.where(F.col("investigator").isNotNull())
@@ -95,7 +93,7 @@ def _customer_scores(m: ClaimsModel) -> DataFrame:
 
 
 def customer_risk_distribution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     p = F.col("prior_claims_count")
     tier = F.when(p >= 3, "3+").when(p >= 1, "1-2").otherwise("0")
     joined = m.dim_customer.select("customer_key", "prior_claims_count").join(_customer_scores(m), "customer_key", "left")
@@ -108,7 +106,7 @@ def customer_risk_distribution(spark: SparkSession, root: str, as_of=AS_OF) -> D
 
 def claims_by_segment_status(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Claim counts by customer risk tier x status, one column per status (a conditional-count pivot)."""
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     joined = m.fact.join(m.dim_customer.select("customer_key", "risk_tier"), "customer_key", "left")
     s = F.col("claim_status")
     cols = {name.lower().replace(" ", "_"): F.count_if(s == name) for name in STATUSES}
@@ -123,7 +121,7 @@ def _with_policy_type(m: ClaimsModel) -> DataFrame:
 
 
 def fraud_score_by_policy_type(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     per = _with_policy_type(m).groupBy("policy_type").agg(
         F.count(F.lit(1)).alias("claim_count"),
         _mean("fraud_score").alias("avg_fraud_score"),
@@ -139,7 +137,7 @@ def fraud_score_by_policy_type(spark: SparkSession, root: str, as_of=AS_OF) -> D
 
 def customer_claim_heatmap(spark: SparkSession, root: str, k: int = 50, as_of=AS_OF) -> DataFrame:
     """Monthly claims of the k most frequent claimants, zero-filled, with sudden rises marked."""
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     dates = F.broadcast(m.dim_date.select(F.col("date_key").alias("claim_date_key")))
     rows = m.fact_wide.where(F.col("customer_key").isNotNull()).join(dates, "claim_date_key").select(
         "customer_key", F.trunc("claim_date", "month").alias("month_start")
@@ -148,9 +146,7 @@ def customer_claim_heatmap(spark: SparkSession, root: str, k: int = 50, as_of=AS
     named = per_customer.join(m.dim_customer.select("customer_key", "customer_id"), "customer_key")
     top = reports.top_k(named, [F.col("n").desc(), F.col("customer_id").asc()], k).select("customer_key", "customer_id")
     b = reports.scalars(rows.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")))
-    # The top-k keys are broadcast when k is small; a large k falls back to a shuffled join.
-    top_keys = F.broadcast(top.select("customer_key")) if k <= BROADCAST_TOP_K else top.select("customer_key")
-    counts = rows.join(top_keys, "customer_key").groupBy("customer_key", "month_start").agg(
+    counts = rows.join(top.select("customer_key"), "customer_key").groupBy("customer_key", "month_start").agg(
         F.count(F.lit(1)).alias("claim_count")
     )
     months = F.sequence(F.lit(b.get("lo")).cast("date"), F.lit(b.get("hi")).cast("date"), F.expr("INTERVAL 1 MONTH"))
@@ -167,7 +163,7 @@ def customer_claim_heatmap(spark: SparkSession, root: str, k: int = 50, as_of=AS
 
 
 def risk_by_age_group(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     base = _with_policy_type(m).join(m.dim_customer.select("customer_key", "age"), "customer_key", "left")
     corr = base.where(F.col("age").isNotNull()).agg(F.corr(F.col("age").cast("double"), F.col("fraud_score").cast("double")).alias("c"))
     per = base.groupBy((F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "policy_type").agg(
@@ -180,7 +176,7 @@ def risk_by_age_group(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def prior_claims_regression(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     base = m.fact.join(m.dim_customer.select("customer_key", "prior_claims_count"), "customer_key").where(
         F.col("prior_claims_count").isNotNull()
     )
@@ -202,7 +198,7 @@ def prior_claims_regression(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 
 
 def daily_claim_volume(spark: SparkSession, root: str, as_of=AS_OF, target: int = 100, days: int = 30) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     end = as_date(as_of)
     first = end - dt.timedelta(days=days - 1)
     series = reports.daily_series(
@@ -218,7 +214,7 @@ def daily_claim_volume(spark: SparkSession, root: str, as_of=AS_OF, target: int
 
 
 def processing_time_gauge(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     today = lit_date(as_of)
     per = _with_policy_type(m).groupBy("policy_type").agg(
         F.avg(F.when(F.col("processing_date") == today, F.col("processing_days").cast("double"))).alias("today_avg_days"),
@@ -243,7 +239,7 @@ def _step(order: int, name: str, delta) -> F.Column:
 
 def claims_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Filed < Under Review < Approved or Rejected; Paid implies Approved."""
-    c = _status_counts(ClaimsModel(spark, root, as_of).fact)
+    c = _status_counts(ClaimsModel(spark, root, as_of, surrogate_keys=False).fact)
     filed = sum((F.col(n) for n in STATUSES[1:]), F.col(STATUSES[0]))
     stages = F.array(
         _stage(1, "Filed", filed),
@@ -261,7 +257,7 @@ def claims_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def claim_status_waterfall(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    c = _status_counts(ClaimsModel(spark, root, as_of).fact)
+    c = _status_counts(ClaimsModel(spark, root, as_of, surrogate_keys=False).fact)
     total = sum((F.col(n) for n in STATUSES[1:]), F.col(STATUSES[0]))
     steps = F.array(
         _step(1, "Total filed", total),
@@ -276,7 +272,7 @@ def claim_status_waterfall(spark: SparkSession, root: str, as_of=AS_OF) -> DataF
 
 
 def sla_by_policy_type(spark: SparkSession, root: str, on_time_days: int = 14, target_pct: float = 90.0, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     d = F.col("processing_days")
     per = _with_policy_type(m).groupBy("policy_type").agg(
         F.count(F.lit(1)).alias("claim_count"),
@@ -294,7 +290,7 @@ def sla_by_policy_type(spark: SparkSession, root: str, on_time_days: int = 14, t
 
 def weekly_approval_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Weekly approval rate overall and per claim type, as two grouping sets of one aggregate."""
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     dates = F.broadcast(m.dim_date.select(F.col("date_key").alias("claim_date_key"), "year", "week"))
     types = F.broadcast(m.dim_claim_type.select("claim_type_key", F.col("claim_type").alias("dim_claim_type")))
     base = m.fact.join(dates, "claim_date_key").join(types, "claim_type_key", "left")
@@ -313,7 +309,7 @@ def weekly_approval_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 
 def cost_impact(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     per = _with_policy_type(m).groupBy("policy_type").agg(
         F.count(F.lit(1)).alias("claim_count"),
         F.sum("claim_amount").cast("decimal(22,2)").alias("total_claimed"),
@@ -329,7 +325,7 @@ def cost_impact(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def claims_executive_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     end = as_date(as_of)
     month = fw.where(F.col("claim_date").between(F.lit(end.replace(day=1)), F.lit(end)))
     fraud = F.col("fraud_confirmed")
@@ -345,9 +341,10 @@ def claims_executive_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 
 def claims_trailing_year(spark: SparkSession, root: str, as_of=AS_OF, months: int = 12) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     end = as_date(as_of).replace(day=1)
-    start = (end.replace(year=end.year - 2) if months == 12 else end)
+    months_back = end.year * 12 + end.month - 1 - (months + 11)  # the first month shown needs the one a year before it
+    start = end.replace(year=months_back // 12, month=months_back % 12 + 1)
     first_shown = F.add_months(F.lit(end), -(months - 1))
     series = reports.monthly_series(
         spark, fw, F.trunc("claim_date", "month"), start, end,
@@ -362,7 +359,7 @@ def claims_trailing_year(spark: SparkSession, root: str, as_of=AS_OF, months: in
 
 
 def fraud_effectiveness(spark: SparkSession, root: str, benchmark_pct: float = 10.0, as_of=AS_OF) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     per = fw.where(F.col("claim_date").isNotNull()).groupBy(F.trunc("claim_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("claims"),
         (F.lit(100.0) * F.count_if(F.col("total_fraud_flags") >= 1) / F.count(F.lit(1))).alias("flagged_pct"),
@@ -378,7 +375,7 @@ def fraud_effectiveness(spark: SparkSession, root: str, benchmark_pct: float = 1
 
 
 def policy_type_mix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    dp = ClaimsModel(spark, root, as_of).dim_policy
+    dp = ClaimsModel(spark, root, as_of, surrogate_keys=False).dim_policy
     per = dp.groupBy("policy_type").agg(
         F.count(F.lit(1)).alias("policy_count"), F.sum("coverage_amount").cast("decimal(22,2)").alias("total_coverage")
     )
@@ -386,7 +383,7 @@ def policy_type_mix(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 
 def regional_fraud_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
     base = m.fact.join(m.dim_customer.select("customer_key", "location"), "customer_key", "left")
     per = base.groupBy("location").agg(
         F.count(F.lit(1)).alias("claim_count"),
@@ -405,7 +402,7 @@ def department_scorecard(
     (approved plus processing cost over claims). ``targets`` (metric, target,
     warn, higher_is_better) overrides the defaults.
     """
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     n = F.count(F.lit(1)).cast("double")
     kpi = fw.agg(
         (F.lit(100.0) * F.count_if(F.col("processing_days") <= on_time_days) / n).alias("sla_met_pct"),
@@ -423,7 +420,7 @@ def department_scorecard(
              ("fraud_detection_rate", 5.0, 2.0, True), ("cost_per_claim", 20000.0, 30000.0, False)],
             "metric string, target double, warn double, higher_is_better boolean",
         )
-    joined = long.join(F.broadcast(targets), "metric", "left")
+    joined = long.join(targets, "metric", "left")
     return joined.select(
         "metric", "value", "target", "warn", "higher_is_better",
         reports.traffic_light(F.col("value"), F.col("target"), F.col("warn"), F.col("higher_is_better")).alias("status"),
@@ -431,7 +428,7 @@ def department_scorecard(
 
 
 def claims_year_over_year(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     end = as_date(as_of)
     start = end.replace(month=1, day=1)
     last_end, last_start = same_day_last_year(end), start.replace(year=start.year - 1)
@@ -460,6 +457,6 @@ def claims_year_over_year(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 
 def claims_for_team(spark: SparkSession, root: str, teams=("SIU-1",), as_of=AS_OF) -> DataFrame:
     """Entitlement filter: claims whose current outcome's team is one of ``teams``."""
-    fw = ClaimsModel(spark, root, as_of).fact_wide
+    fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     allowed = spark.createDataFrame([(t,) for t in teams], "team string")
     return fw.join(F.broadcast(allowed), "team", "left_semi").select("claim_id", "team", "investigator", "claim_status", "fraud_score")

@@ -28,6 +28,7 @@ class ClaimsModel:
         as_of=AS_OF,
         rules: fraud.RuleParams = fraud.RuleParams(),
         versions: str = "latest",
+        surrogate_keys: bool = True,
         **layers: DataFrame,
     ):
         """``layers`` replaces named layers (for example ``claim_events`` or ``silver_claims``) with given frames.
@@ -37,6 +38,9 @@ class ClaimsModel:
         version to every silver policy version instead, which multiplies rows
         per policy version and inflates the 90-day count; it exists to
         reproduce scores computed that way.
+
+        ``surrogate_keys=False`` uses natural ids as keys, for reports that
+        join on keys but never return them.
         """
         if versions not in ("latest", "all"):
             raise ValueError("versions must be 'latest' or 'all'")
@@ -45,6 +49,7 @@ class ClaimsModel:
         self.as_of = as_of
         self.rules = rules
         self.versions = versions
+        self.surrogate_keys = surrogate_keys
         self._given = set(layers)
         for name, df in layers.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
@@ -113,11 +118,11 @@ class ClaimsModel:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.silver_policies)
+        return warehouse.dim_customer(self.silver_policies, self.surrogate_keys)
 
     @cached_property
     def dim_policy(self) -> DataFrame:
-        return warehouse.dim_policy(self.current_policies)
+        return warehouse.dim_policy(self.current_policies, self.surrogate_keys)
 
     @cached_property
     def dim_claim_type(self) -> DataFrame:
@@ -130,7 +135,7 @@ class ClaimsModel:
     @cached_property
     def fact_wide(self) -> DataFrame:
         return warehouse.fact_claims_wide(
-            self.features, self.outcomes_now, self.dim_policy, self.dim_customer, self.dim_claim_type, self.as_of
+            self.features, self.outcomes_now, self.dim_policy, self.dim_customer, self.dim_claim_type, self.as_of, self.surrogate_keys
         )
 
     @cached_property

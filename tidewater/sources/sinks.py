@@ -68,6 +68,8 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
             raise ValueError(f"{name} is a managed table; refusing to replace it")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def tag_table(spark: SparkSession, name: str, props: dict[str, str]) -> None:
