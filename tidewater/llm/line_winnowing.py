@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.textarrays import mix, range_hashes, segment_hashes, text_chunks
-from tidewater.session import checkpoint_root
 from tidewater.sources.tables import table_path
 
 GRAM_WORDS = 16
@@ -166,10 +165,10 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 def _repeated_places(docs: DataFrame) -> DataFrame:
     """(document, places) of the documents (columns id, document, text) with grams that an earlier one has.
 
-    The joins use the inverted grams as a new key, so both sides are shuffled for them and a very common gram is split.
+    Texts are hashed anew for each use, since storing a hash for every line would take more disk than it saves time. The
+    joins use the inverted grams as a new key, so both sides are shuffled for them and a very common gram is split.
     """
-    checkpoint_root(docs.sparkSession)
-    hashed = docs.select("id", "document", "text").mapInArrow(_hash_lines, "id bigint, document bigint, grams array<bigint>").checkpoint()
+    hashed = docs.select("id", "document", "text").mapInArrow(_hash_lines, "id bigint, document bigint, grams array<bigint>")
     prints = hashed.select("document", F.explode("grams").alias("print")).where("print & 1 = 1")
     again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("print").alias("spot"))
     suspects = prints.select("document", F.bitwise_not("print").alias("spot")).join(again, "spot", "left_semi").select("document").distinct()
