@@ -1,9 +1,12 @@
 """Intake receipts against reference SQL, and the landed and quarantined outputs."""
 
+import hashlib
 import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same
 from tidewater.operators import intake as ops
 from tidewater.plans import intake, intake_sql
@@ -33,8 +36,6 @@ def test_landed_events_carry_all_fields_and_stamps(spark):
     got = {r.request_id: r for r in processed.collect()}
     assert [got[k].status_code for k in sorted(got)] == [202, 400, 400, 202, 500, 500, 400, 202]
     # Fingerprint of P1, CL1... as strings run together; here P1 + C1 + the event time.
-    import hashlib
-
     assert got["r1"].event_hash == hashlib.md5(b"P1C12025-01-02T03:04:05").hexdigest()
     assert got["r8"].event_hash == hashlib.md5(b"P1NoneNone").hexdigest()
     assert got["r1"].landing_path == f"raw/claims/2025/01/02/03/20250102_030409__{got['r1'].event_hash[:8]}.json"
@@ -53,13 +54,11 @@ def test_landed_events_carry_all_fields_and_stamps(spark):
 
 def test_fingerprint_matches_known_values(spark):
     df = spark.createDataFrame([('{"policy_id": "P1", "claim_id": "CL1", "timestamp": "2025-01-02T03:04:05"}',), ('{"policy_id": "P1"}',)], "body string")
-    got = [r[0] for r in df.select(ops.event_fingerprint(__import__("pyspark.sql.functions", fromlist=["x"]).try_parse_json("body"))).collect()]
+    got = [r[0] for r in ops.parse_body(df).select(ops.event_fingerprint(F.col("body"), F.col("_v"))).collect()]
     assert got == ["23fb7d1aea965185e381a4f107fd2329", "1a89b77a48a3f5455a3ed938a6b01ba5"]
 
 
 def test_landed_events_reach_silver_through_files(spark, sf001):
-    from pyspark.sql import functions as F
-
     from tidewater.operators import cleaning
     from tidewater.sources.schemas import CLAIM_EVENT, POLICY_EVENT
     from tidewater.sources.tables import read_json_tree
@@ -79,3 +78,13 @@ def test_landed_events_reach_silver_through_files(spark, sf001):
     silver_policies = cleaning.clean_policies(policies, "2025-12-31")
     assert silver_policies.count() > 0
     assert silver_policies.where("customer_age IS NOT NULL").count() > 0
+
+
+def test_bodies_are_one_whole_object_and_numbers_keep_their_text(spark):
+    # Made-up requests: text behind the object, a repeated field name, and a number with a closing zero.
+    bodies = ['{"event_type":"a"} junk', '{"event_type":"a"},{}', '{"event_type":"","event_type":"b"}', '{"event_type":"c","policy_id":1.50,"claim_id":"1.50"}']
+    rows = spark.createDataFrame([(str(i), "ingest-policy", b) for i, b in enumerate(bodies)], "request_id string, endpoint string, body string")
+    got = ops.process_requests(rows.withColumn("received_at", F.lit("2025-01-01").cast("timestamp"))).orderBy("request_id").collect()
+    assert [r.status_code for r in got] == [500, 500, 202, 202]
+    assert got[2].route == "b"
+    assert got[3].event_hash == hashlib.md5(b"1.501.50None").hexdigest()

@@ -10,8 +10,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tidewater.operators.layout import interleave_bits
+from tidewater.operators.layout import cluster_by_z_order, interleave_bits
 from tidewater.plans import commerce, commerce_sql, insurance, insurance_sql, maintenance
+from tidewater.sources.tables import read_raw
 
 
 def _bag(df, cols):
@@ -69,3 +70,34 @@ def test_daily_batch_run_writes_every_table(spark, sf001):
     assert rows["claim_fraud_scores"].row_count == insurance.fraud_score_summary(spark, sf001).agg(F.sum("claim_count")).first()[0]
     again = {r.table_name: r.row_count for r in batch.daily_batch_run(spark, sf001, out=out).collect()}
     assert again == {k: v.row_count for k, v in rows.items()}
+
+
+def test_reload_keeps_surrogate_keys(spark, sf001):
+    root = tempfile.mkdtemp(prefix="reload-")
+    for name in ("policy_events", "claim_events", "claim_outcomes"):
+        df = read_raw(spark, sf001, name)
+        ids = "policy_id" if name == "policy_events" else "claim_id"
+        df.where(F.crc32(F.col(ids)) % 2 == 0).write.parquet(os.path.join(root, f"{name}.parquet"))
+    keys = {"dim_policy": ["policy_id", "policy_key"], "dim_customer": ["customer_id", "customer_key"], "fact_claims": ["claim_id", "claim_key"]}
+    insurance.warehouse_load(spark, root, out=tempfile.mkdtemp(prefix="load-"), database="dw_reload")
+    before = {table: dict(map(tuple, spark.table(f"dw_reload.{table}").select(*cols).collect())) for table, cols in keys.items()}
+    insurance.warehouse_load(spark, sf001, out=tempfile.mkdtemp(prefix="load-"), database="dw_reload")
+    for table, cols in keys.items():
+        after = dict(map(tuple, spark.table(f"dw_reload.{table}").select(*cols).collect()))
+        assert len(after) == len(set(after.values())) > len(before[table])
+        assert before[table].items() <= after.items()
+
+
+def test_reconciliation_notices_a_lost_row(spark):
+    bronze = spark.createDataFrame([("a", 1), ("a", 2), ("b", -1), ("c", None), ("d", 3)], "id string, n int")
+    silver = spark.createDataFrame([("a",), ("d",)], "id string")
+    valid = F.col("n") > 0
+    assert tuple(commerce.reconcile("X", bronze, valid, ["id"], silver).first()) == ("X", 5, 2, 1, 2, True)
+    assert tuple(commerce.reconcile("X", bronze, valid, ["id"], silver.limit(1)).first()) == ("X", 5, 2, 1, 1, False)
+
+
+def test_clustering_ignores_far_off_dates(spark):
+    rows = spark.range(6400).select(F.format_string("P%03d", F.col("id") % 80).alias("policy_id"), F.expr("date_add(date'2023-01-01', int(id / 80))").alias("day"))
+    odd = spark.createDataFrame([("P000",)], "policy_id string").withColumn("day", F.lit("2999-01-01").cast("date"))
+    files = cluster_by_z_order(rows.unionByName(odd), "policy_id", "day", 16).where("day < '2999-01-01'").groupBy(F.spark_partition_id()).agg(F.datediff(F.max("day"), F.min("day")).alias("days"))
+    assert files.agg(F.expr("median(days)")).first()[0] <= 40

@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import intake as intake_ops
@@ -93,16 +94,49 @@ def test_stream_dedupe_laws(spark, sf001):
     assert first.join(kept, ["claim_id", "event_hash"]).where(~F.col("first_ts").eqNullSafe(F.col("out_first"))).count() == 0
 
 
-def test_hourly_counts_never_exceed_distinct_events(spark, sf001):
-    got = storefront.stream_hourly_stage_counts(spark, sf001, out=tempfile.mkdtemp(prefix="hourly-"))
+def test_hourly_counts_cover_every_event_that_is_not_late(spark, sf001):
+    out = tempfile.mkdtemp(prefix="hourly-")
+    got = storefront.stream_hourly_stage_counts(spark, sf001, out=out)
     ev = read_raw(spark, sf001, "web_events").dropDuplicates(["event_id"])
     exact = ev.groupBy(F.window("ts", "1 hour").start.alias("window_start"), F.lower(F.trim("stage")).alias("stage")).agg(F.count(F.lit(1)).alias("n"))
-    j = got.join(exact, ["window_start", "stage"], "left")
-    assert j.where("n IS NULL OR events > n").count() == 0
-    assert got.count() > 0
-
-
-def test_user_sessions_match_brute_force_for_closed_sessions(spark, sf001):
+    assert got.join(exact, ["window_start", "stage"], "left").where("n IS NULL OR events > n").count() == 0
+    late = spark.read.parquet(os.path.join(out, "drop_report")).agg(F.sum("late_rows_dropped")).first()[0]
+    assert ev.count() - late <= got.agg(F.sum("events")).first()[0] <= ev.count()
+
+
+def test_sliding_windows_count_each_event_once_per_window(spark, sf001):
+    got = storefront.stream_hourly_stage_counts(spark, sf001, slide="30 minutes", out=tempfile.mkdtemp(prefix="sliding-"))
+    hourly = storefront.stream_hourly_stage_counts(spark, sf001, out=tempfile.mkdtemp(prefix="hourly-"))
+    cols = ["window_start", "window_end", "stage", "events"]
+    assert _rows(got.where(F.minute("window_start") == 0), cols) == _rows(hourly, cols)
+    assert got.agg(F.sum("events")).first()[0] == 2 * hourly.agg(F.sum("events")).first()[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "order"),
+    [
+        (storefront.stream_inventory, "inventory_updates", "LastUpdated"),
+        (storefront.stream_hourly_stage_counts, "web_events", "ts"),
+        (storefront.stream_user_sessions, "web_events", "ts"),
+        (claims_stream.stream_dedupe_claims, "claim_events", "ingestion_timestamp"),
+    ],
+)
+def test_a_second_call_goes_on_where_the_first_stopped(spark, sf001, job, table, order):
+    work = tempfile.mkdtemp(prefix="resume-")
+    files = _split_table(spark, sf001, table, order, 2, work)
+    results = []
+    for name, calls in (("twice", [files[:1], files[1:]]), ("once", [files])):
+        folder = os.path.join(work, name, f"{table}.parquet")
+        os.makedirs(folder)
+        for arrived in calls:
+            for file in arrived:
+                shutil.copy(file, folder)
+            got = job(spark, os.path.join(work, name), out=os.path.join(work, name, "out"))
+        results.append(_rows(got, got.columns))
+    assert results[0] == results[1]
+
+
+def test_user_sessions_match_brute_force(spark, sf001):
     got = storefront.stream_user_sessions(spark, sf001, out=tempfile.mkdtemp(prefix="sessions-"))
     ev = read_raw(spark, sf001, "web_events").where("user_id IS NOT NULL").dropDuplicates(["event_id"]).select("user_id", "ts", "stage").collect()
     by_user = {}
@@ -121,6 +155,6 @@ def test_user_sessions_match_brute_force_for_closed_sessions(spark, sf001):
                 cur.append(r)
         expected[(u, cur[0].ts)] = (len(cur), any(x.stage.strip().lower() == "purchase" for x in cur))
     rows = got.collect()
-    assert rows
+    assert len(rows) == len(expected)
     for r in rows:
         assert expected[(r.user_id, r.session_start)] == (r.events, r.purchased)

@@ -134,8 +134,8 @@ def rename_snake(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(snake_case(c)) for c in df.columns])
 
 
-def keep_orders(orders: DataFrame, as_of) -> DataFrame:
-    return orders.where(
+def valid_order(as_of) -> Column:
+    return (
         F.col("order_id").isNotNull()
         & F.col("customer_id").isNotNull()
         & (F.col("order_amount") > 0)
@@ -144,6 +144,10 @@ def keep_orders(orders: DataFrame, as_of) -> DataFrame:
     )
 
 
+def keep_orders(orders: DataFrame, as_of) -> DataFrame:
+    return orders.where(valid_order(as_of))
+
+
 def dedupe_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id: latest updated_date, nulls last."""
     u = F.col("updated_date")
@@ -164,8 +168,12 @@ def clean_orders(extract: DataFrame, as_of) -> DataFrame:
     return fill_order_defaults(dedupe_orders(keep_orders(rename_snake(extract), as_of)))
 
 
+def valid_product() -> Column:
+    return F.col("product_id").isNotNull() & (F.col("price") >= 0)
+
+
 def keep_products(products: DataFrame) -> DataFrame:
-    return products.where(F.col("product_id").isNotNull() & (F.col("price") >= 0))
+    return products.where(valid_product())
 
 
 def product_margin(products: DataFrame) -> DataFrame:
@@ -186,8 +194,12 @@ def customer_full_name(customers: DataFrame) -> DataFrame:
     return customers.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name"))
 
 
+def valid_customer() -> Column:
+    return F.col("customer_id").isNotNull() & F.col("email").isNotNull()
+
+
 def keep_customers(customers: DataFrame) -> DataFrame:
-    return customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+    return customers.where(valid_customer())
 
 
 def clean_customers(extract: DataFrame) -> DataFrame:
@@ -196,9 +208,13 @@ def clean_customers(extract: DataFrame) -> DataFrame:
     return customer_full_name(latest_by(kept, ["customer_id"], [j.isNotNull(), j]))
 
 
+def valid_reading() -> Column:
+    return F.col("product_id").isNotNull() & (F.col("quantity") >= 0)
+
+
 def keep_inventory(inventory: DataFrame) -> DataFrame:
     """Valid readings: a product and a non-negative quantity. Runs before deduplication."""
-    return inventory.where(F.col("product_id").isNotNull() & (F.col("quantity") >= 0))
+    return inventory.where(valid_reading())
 
 
 def dedupe_inventory(inventory: DataFrame) -> DataFrame:
@@ -209,10 +225,3 @@ def dedupe_inventory(inventory: DataFrame) -> DataFrame:
 def clean_inventory(extract: DataFrame, as_of) -> DataFrame:
     kept = keep_inventory(rename_snake(extract))
     return dedupe_inventory(kept).withColumn("silver_processed_timestamp", lit_timestamp(as_of))
-
-
-def stamp_lineage(df: DataFrame, entity: str | None, as_of) -> DataFrame:
-    cols: dict[str, Column] = {"silver_processed_timestamp": lit_timestamp(as_of)}
-    if entity:
-        cols["data_entity"] = F.lit(entity)
-    return df.withColumns(cols)

@@ -29,8 +29,15 @@ def _path(field: str) -> str:
 
 
 def parse_body(df: DataFrame) -> DataFrame:
-    """Adds ``_v`` (the parsed body; null when malformed) and ``_is_object``."""
-    v = F.try_parse_json(F.col("body"))
+    """Adds ``_v`` (the parsed body; null when malformed) and ``_is_object``.
+
+    The parser ignores text behind the first value. The body is therefore parsed as the first element of an array
+    whose second element is the body's hash: only a body that is one whole value leaves that hash in second place.
+    """
+    digest = F.md5("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == digest
+    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     return df.withColumn("_v", v).withColumn("_is_object", F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull())
 
 
@@ -53,10 +60,22 @@ def _text(x: Column) -> Column:
     return F.when(x.isNull() | F.is_variant_null(x), F.lit(None)).otherwise(F.try_variant_get(x, "$", "string"))
 
 
-def event_fingerprint(v: Column, fields=FINGERPRINT_FIELDS) -> Column:
-    """Lowercase MD5 hex of the fields run together; an absent or null field is written None."""
-    parts = [F.coalesce(_text(F.try_variant_get(v, _path(f), "variant")), F.lit("None")) for f in fields]
-    return F.md5(F.concat(*parts))
+def _as_written(body: Column, v: Column, field: str) -> Column:
+    """A field's text as ``_text`` gives it, but a number the way the body writes it (1.50 stays 1.50).
+
+    Parsing normalises numbers, so their text is looked up in the body: the last number behind the field's name that
+    has the parsed value.
+    """
+    value = F.try_variant_get(v, _path(field), "variant")
+    text = _text(value)
+    numbers = F.regexp_extract_all(body, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.coalesce(F.when(F.schema_of_variant(value) != "STRING", F.try_element_at(same, F.lit(-1))), text)
+
+
+def event_fingerprint(body: Column, v: Column, fields=FINGERPRINT_FIELDS) -> Column:
+    """Lowercase MD5 hex of the fields run together, as the body writes them; an absent or null field is written None."""
+    return F.md5(F.concat(*[F.coalesce(_as_written(body, v, f), F.lit("None")) for f in fields]))
 
 
 def intake_status(endpoint: Column, v: Column, is_object: Column) -> Column:
@@ -110,7 +129,7 @@ def process_requests(raw: DataFrame) -> DataFrame:
     p = p.withColumns(
         {
             "route": F.when(ok, route),
-            "event_hash": F.when(ok, event_fingerprint(v)),
+            "event_hash": F.when(ok, event_fingerprint(F.col("body"), v)),
             "ingestion_timestamp": F.col("received_at"),
         }
     )

@@ -40,11 +40,14 @@ def dense_keys(df: DataFrame, natural_key: str, key_col: str, start: int = 1) ->
     )
 
 
-def with_key(df: DataFrame, natural_key: str, key_col: str, surrogate: bool = True) -> DataFrame:
+def with_key(df: DataFrame, natural_key: str, key_col: str, surrogate: bool = True, known: DataFrame | None = None) -> DataFrame:
     """Rows with a non-null ``natural_key`` and their key: a dense number, or the natural key itself.
 
-    Reports that never return the key take the natural one, which needs no sort, checkpoint or join.
+    Natural keys in ``known`` keep the number they have there. Reports that never return the key take the natural one,
+    which needs no sort, checkpoint or join.
     """
+    if surrogate and known is not None:
+        return df.join(extend_keys(known, df, natural_key, key_col).drop("is_new"), natural_key)
     if surrogate:
         return df.join(dense_keys(df, natural_key, key_col), natural_key)
     return df.where(F.col(natural_key).isNotNull()).withColumn(key_col, F.col(natural_key))

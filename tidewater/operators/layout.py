@@ -21,21 +21,19 @@ def interleave_bits(a: Column, b: Column, bits: int = Z_BITS) -> Column:
 
 
 def z_order_key(df: DataFrame, text_col: str, date_col: str) -> DataFrame:
-    """Adds ``_z``: the Morton value of the text column's rank and the date's day number, each scaled to 16 bits.
+    """Adds ``_z``: the Morton value of both columns' ranks among their distinct values, each scaled to 16 bits.
 
-    The text rank is a dense key in ordinal order (range-partitioned, never
-    one task); nulls sort first.
+    Ranks, unlike distances, are not squeezed together by a few far-off dates. They are dense keys (range-partitioned,
+    never one task); nulls sort first.
     """
-    ranks = dense_keys(df, text_col, "_rank")
-    n = ranks.agg(F.max("_rank").alias("n")).first()["n"] or 1
-    days = df.agg(F.min(F.unix_date(date_col)).alias("lo"), F.max(F.unix_date(date_col)).alias("hi")).first()
-    lo, hi = days["lo"] or 0, days["hi"] or 0
-    span = max(hi - lo, 1)
-    scale = (1 << Z_BITS) - 1
-    with_rank = df.join(ranks, text_col, "left")
-    t16 = F.coalesce(F.floor(F.col("_rank") * scale / F.lit(n)), F.lit(0)).cast("long")
-    d16 = F.coalesce(F.floor((F.unix_date(date_col) - F.lit(lo)) * scale / F.lit(span)), F.lit(0)).cast("long")
-    return with_rank.withColumn("_z", interleave_bits(t16, d16)).drop("_rank")
+    columns, scaled = df.columns, []
+    for column in (text_col, date_col):
+        rank = f"_{column}_rank"
+        ranks = dense_keys(df, column, rank)
+        last = ranks.agg(F.max(rank).alias("last")).first()["last"] or 1
+        df = df.join(ranks, column, "left")
+        scaled.append(F.coalesce(F.floor(F.col(rank) * ((1 << Z_BITS) - 1) / F.lit(last)), F.lit(0)))
+    return df.select(*columns, interleave_bits(*scaled).alias("_z"))
 
 
 def cluster_by_z_order(df: DataFrame, text_col: str, date_col: str, files: int) -> DataFrame:

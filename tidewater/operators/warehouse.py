@@ -32,7 +32,7 @@ def risk_tier(prior_claims) -> F.Column:
     return F.when(prior_claims >= 3, "High").when(prior_claims >= 1, "Medium").otherwise("Low")
 
 
-def dim_customer(policies_silver: DataFrame, surrogate: bool = True) -> DataFrame:
+def dim_customer(policies_silver: DataFrame, surrogate: bool = True, known: DataFrame | None = None) -> DataFrame:
     """One row per insurance customer from its latest policy event, with its key and risk tier."""
     ts = F.col("ingestion_timestamp")
     latest = latest_by(
@@ -42,16 +42,16 @@ def dim_customer(policies_silver: DataFrame, surrogate: bool = True) -> DataFram
         ["customer_id"],
         [ts.isNotNull(), ts, F.col("event_hash")],
     )
-    return with_key(latest, "customer_id", "customer_key", surrogate).select(
+    return with_key(latest, "customer_id", "customer_key", surrogate, known).select(
         "customer_key", "customer_id", "customer_name",
         F.col("customer_age").alias("age"), F.col("customer_location").alias("location"),
         "prior_claims_count", risk_tier(F.col("prior_claims_count")).alias("risk_tier"),
     )
 
 
-def dim_policy(current_policies: DataFrame, surrogate: bool = True) -> DataFrame:
+def dim_policy(current_policies: DataFrame, surrogate: bool = True, known: DataFrame | None = None) -> DataFrame:
     """One row per policy (its current version) with its key."""
-    return with_key(current_policies, "policy_id", "policy_key", surrogate).select(
+    return with_key(current_policies, "policy_id", "policy_key", surrogate, known).select(
         "policy_key", "policy_id", "policy_number", "policy_type", "coverage_amount", "premium_amount",
         "start_date", "end_date", F.col("policy_status").alias("status"),
     )
@@ -109,6 +109,7 @@ def fact_claims_wide(
     dim_type: DataFrame,
     as_of,
     surrogate: bool = True,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """One row per scored current claim with dimension keys, outcome and fraud fields."""
     out = outcomes_now.select(
@@ -116,7 +117,7 @@ def fact_claims_wide(
         "confirmed_at", "investigator", "team", "processing_cost",
     )
     joined = (
-        with_key(features, "claim_id", "claim_key", surrogate)
+        with_key(features, "claim_id", "claim_key", surrogate, known)
         .join(out, "claim_id", "left")
         .join(dim_pol.select("policy_id", "policy_key"), "policy_id", "left")
         .join(dim_cust.select("customer_id", "customer_key"), "customer_id", "left")

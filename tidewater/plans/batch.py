@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import warehouse
 from tidewater.plans.commerce_model import CommerceModel
-from tidewater.plans.model import AS_OF, ClaimsModel
+from tidewater.plans.model import AS_OF, ClaimsModel, stored_keys
 from tidewater.plans.publish import output_dir
 from tidewater.sources import sinks
 
@@ -61,7 +61,7 @@ def daily_batch_run(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
     step("inventory_silver", "silver.inventory", lambda: shop.inventory)
     gold = None
     if "policies_silver" in written and "claims_silver" in written:
-        gold = ClaimsModel(spark, root, as_of, silver_policies=written["policies_silver"], silver_claims=written["claims_silver"])
+        gold = ClaimsModel(spark, root, as_of, silver_policies=written["policies_silver"], silver_claims=written["claims_silver"], known_keys=stored_keys(spark, "dw_insurance"))
     step("claim_fraud_scores", "gold.claims_fraud_scores", lambda: gold.scores, ("policies_silver", "claims_silver"))
     objects = ["dim_customer", "dim_policy", "dim_claim_type", "dim_date", "fact_claims", "fact_claims_daily"]
     builders = {

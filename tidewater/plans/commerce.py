@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import lit_date, lit_timestamp
@@ -65,40 +66,33 @@ def commerce_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, root: str, as_of=AS_OF_TS) -> DataFrame:
     """Per entity: raw rows read, rows rejected by filters, duplicates removed, silver rows.
 
-    ``balanced`` recomputes bronze = silver + rejected + duplicates from the
-    separately counted silver output, so a lost or invented row shows as false.
+    Rejected and repeated rows are counted in the raw table, silver rows in the silver table, so a row that was lost
+    or made up on the way shows as ``balanced`` = false.
     """
     cm = ClaimsModel(spark, root, as_of)
     m = CommerceModel(spark, root, as_of)
-    pol = cm.typed_policies
     parts = [
-        ("POLICIES", pol, pol.where(F.col("policy_id").isNotNull()), cm.silver_policies),
-        ("CLAIMS", cm.typed_claims, cm.typed_claims.where(F.col("claim_id").isNotNull()), cm.silver_claims),
-        ("ORDERS", m.raw("order_extract"), cleaning.keep_orders(_typed(m, "order_extract"), m.as_of), m.orders),
-        ("PRODUCTS", m.raw("product_extract"), cleaning.keep_products(_typed(m, "product_extract")), m.products),
-        ("CUSTOMERS", m.raw("customer_extract"), cleaning.keep_customers(_typed(m, "customer_extract")), m.customers),
-        ("INVENTORY", m.raw("inventory_updates"), cleaning.keep_inventory(_typed(m, "inventory_updates")), m.inventory),
+        ("POLICIES", cm.typed_policies, F.col("policy_id").isNotNull(), ["policy_id", "event_hash"], cm.silver_policies),
+        ("CLAIMS", cm.typed_claims, F.col("claim_id").isNotNull(), ["claim_id", "event_hash"], cm.silver_claims),
+        ("ORDERS", _typed(m, "order_extract"), cleaning.valid_order(m.as_of), ["order_id"], m.orders),
+        ("PRODUCTS", _typed(m, "product_extract"), cleaning.valid_product(), ["product_id"], m.products),
+        ("CUSTOMERS", _typed(m, "customer_extract"), cleaning.valid_customer(), ["customer_id"], m.customers),
+        ("INVENTORY", _typed(m, "inventory_updates"), cleaning.valid_reading(), ["product_id", "warehouse_id"], m.inventory),
     ]
-    out = None
-    for entity, bronze, kept, silver in parts:
-        counts = _reconcile_counts(entity, bronze, kept, silver)
-        out = counts if out is None else out.unionByName(counts)
-    return out
-
-
-def _reconcile_counts(entity: str, bronze: DataFrame, kept: DataFrame, silver: DataFrame) -> DataFrame:
-    tagged = (
-        bronze.select(F.lit(1).alias("_b"), F.lit(0).alias("_k"), F.lit(0).alias("_s"))
-        .unionByName(kept.select(F.lit(0).alias("_b"), F.lit(1).alias("_k"), F.lit(0).alias("_s")))
-        .unionByName(silver.select(F.lit(0).alias("_b"), F.lit(0).alias("_k"), F.lit(1).alias("_s")))
-    )
-    sums = tagged.agg(F.sum("_b").alias("b"), F.sum("_k").alias("k"), F.sum("_s").alias("s"))
-    rejected, duplicates = F.col("b") - F.col("k"), F.col("k") - F.col("s")
-    return sums.select(
-        F.lit(entity).alias("entity"), F.col("b").cast("long").alias("bronze_rows"), rejected.cast("long").alias("rejected_rows"),
-        duplicates.cast("long").alias("duplicate_rows"), F.col("s").cast("long").alias("silver_rows"),
-        (F.col("b") == F.col("s") + rejected + duplicates).alias("balanced"),
+    return reduce(DataFrame.unionByName, [reconcile(*part) for part in parts])
+
+
+def reconcile(entity: str, bronze: DataFrame, valid: Column, keys: list[str], silver: DataFrame) -> DataFrame:
+    """One row comparing ``silver`` with what the filter ``valid`` and one row per ``keys`` leave of ``bronze``."""
+    groups = bronze.groupBy(F.coalesce(valid, F.lit(False)).alias("valid"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    raw = groups.select(
+        F.col("n").alias("bronze_rows"), F.when(F.col("valid"), 0).otherwise(F.col("n")).alias("rejected_rows"),
+        F.when(F.col("valid"), F.col("n") - 1).otherwise(0).alias("duplicate_rows"), F.lit(0).alias("silver_rows"),
     )
+    counted = raw.unionByName(silver.select(*[F.lit(int(c == "silver_rows")).alias(c) for c in raw.columns]))
+    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in raw.columns])
+    balanced = F.col("bronze_rows") == F.col("silver_rows") + F.col("rejected_rows") + F.col("duplicate_rows")
+    return sums.select(F.lit(entity).alias("entity"), *raw.columns, balanced.alias("balanced"))
 
 
 def range_and_freshness_checks(spark: SparkSession, root: str, as_of=AS_OF_TS) -> DataFrame:

@@ -11,7 +11,7 @@ from tidewater.functions.calendar import as_date, lit_date, same_day_last_year
 from tidewater.operators import reports
 from tidewater.operators.stats import quantile_columns
 from tidewater.plans.commerce_model import AS_OF, CommerceModel
-from tidewater.plans.publish import output_dir
+from tidewater.plans.publish import output_dir, publish_table
 from tidewater.sources import sinks
 
 # Payment methods reported by name; every other value, null included, is Other.
@@ -418,9 +418,7 @@ def product_mart(spark: SparkSession, root: str, as_of=AS_OF, out: str | None =
         "product_id", "category", "units", "revenue", "cost", (F.col("revenue") - F.col("cost")).cast("decimal(33,2)").alias("margin"),
         F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc())).cast("int").alias("category_rank"),
     )
-    path = output_dir(spark, out, "product_mart") + "/product_mart"
-    sinks.write_layer(ranked, path)
-    return spark.read.parquet(path)
+    return publish_table(spark, ranked, output_dir(spark, out, "product_mart"), "product_mart", "gold")
 
 
 def customer_mart(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
@@ -430,9 +428,7 @@ def customer_mart(spark: SparkSession, root: str, as_of=AS_OF, out: str | None =
         "customer_id", "full_name", "email", "country", "recency_days", F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
         "monetary", "segment",
     )
-    path = output_dir(spark, out, "customer_mart") + "/customer_mart"
-    sinks.write_layer(mart, path)
-    return spark.read.parquet(path)
+    return publish_table(spark, mart, output_dir(spark, out, "customer_mart"), "customer_mart", "gold")
 
 
 def customer_acquisition(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

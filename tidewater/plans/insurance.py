@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import lit_date, lit_timestamp
 from tidewater.operators import fraud, measures, quality, reports, warehouse
 from tidewater.operators.keys import dense_keys, extend_keys
-from tidewater.plans.model import AS_OF, CUTOFF, ClaimsModel
+from tidewater.plans.model import AS_OF, CUTOFF, ClaimsModel, stored_keys
 from tidewater.plans.publish import output_dir, publish_table, run_summary
 from tidewater.sources import sinks
 
@@ -251,10 +251,10 @@ def warehouse_objects(m: ClaimsModel) -> dict[str, DataFrame]:
 def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None, database: str = "dw_insurance") -> DataFrame:
     """Write the six star tables as named tables, create the three views, report each object's size.
 
-    Surrogate keys of natural keys already present in an earlier load under
-    ``out`` are kept; new natural keys are numbered after them.
+    Surrogate keys of natural keys that ``database`` already holds are kept;
+    new natural keys are numbered after them.
     """
-    m = ClaimsModel(spark, root, as_of)
+    m = ClaimsModel(spark, root, as_of, known_keys=stored_keys(spark, database))
     out = output_dir(spark, out, "warehouse_load")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []

@@ -19,6 +19,15 @@ from tidewater.sources.tables import read_raw
 AS_OF = "2025-12-31 00:00:00"
 CUTOFF = "2025-07-01 00:00:00"
 
+#: Warehouse tables that give out surrogate keys: natural key and key.
+KEYED_TABLES = {"dim_customer": ("customer_id", "customer_key"), "dim_policy": ("policy_id", "policy_key"), "fact_claims": ("claim_id", "claim_key")}
+
+
+def stored_keys(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The surrogate keys that the last load of the warehouse ``database`` holds, by key column."""
+    tables = {f"{database}.{table}": columns for table, columns in KEYED_TABLES.items()}
+    return {key: spark.table(table).select(natural, key) for table, (natural, key) in tables.items() if spark.catalog.tableExists(table)}
+
 
 class ClaimsModel:
     def __init__(
@@ -29,6 +38,7 @@ class ClaimsModel:
         rules: fraud.RuleParams = fraud.RuleParams(),
         versions: str = "latest",
         surrogate_keys: bool = True,
+        known_keys: dict[str, DataFrame] | None = None,
         **layers: DataFrame,
     ):
         """``layers`` replaces named layers (for example ``claim_events`` or ``silver_claims``) with given frames.
@@ -40,7 +50,8 @@ class ClaimsModel:
         reproduce scores computed that way.
 
         ``surrogate_keys=False`` uses natural ids as keys, for reports that
-        join on keys but never return them.
+        join on keys but never return them. ``known_keys`` holds keys given out
+        before, by key column; they stay as they are.
         """
         if versions not in ("latest", "all"):
             raise ValueError("versions must be 'latest' or 'all'")
@@ -50,6 +61,7 @@ class ClaimsModel:
         self.rules = rules
         self.versions = versions
         self.surrogate_keys = surrogate_keys
+        self.known_keys = known_keys or {}
         self._given = set(layers)
         for name, df in layers.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
@@ -118,11 +130,11 @@ class ClaimsModel:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.silver_policies, self.surrogate_keys)
+        return warehouse.dim_customer(self.silver_policies, self.surrogate_keys, self.known_keys.get("customer_key"))
 
     @cached_property
     def dim_policy(self) -> DataFrame:
-        return warehouse.dim_policy(self.current_policies, self.surrogate_keys)
+        return warehouse.dim_policy(self.current_policies, self.surrogate_keys, self.known_keys.get("policy_key"))
 
     @cached_property
     def dim_claim_type(self) -> DataFrame:
@@ -135,7 +147,8 @@ class ClaimsModel:
     @cached_property
     def fact_wide(self) -> DataFrame:
         return warehouse.fact_claims_wide(
-            self.features, self.outcomes_now, self.dim_policy, self.dim_customer, self.dim_claim_type, self.as_of, self.surrogate_keys
+            self.features, self.outcomes_now, self.dim_policy, self.dim_customer, self.dim_claim_type, self.as_of, self.surrogate_keys,
+            self.known_keys.get("claim_key"),
         )
 
     @cached_property

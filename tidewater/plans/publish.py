@@ -23,6 +23,11 @@ def output_dir(spark: SparkSession, out: str | None, job: str) -> str:
     return os.path.join(out, f"{job}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
 
 
+def stream_dir(spark: SparkSession, out: str | None, job: str) -> str:
+    """The folder of a streaming job: ``out`` itself, so that the next call resumes from the checkpoint in it, or a new one."""
+    return out or work_path(spark, job)
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,

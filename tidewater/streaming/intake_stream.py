@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import intake
-from tidewater.plans.publish import output_dir
+from tidewater.plans.publish import stream_dir
 from tidewater.session import prepare
 from tidewater.sources import sinks, storage
 from tidewater.sources.schemas import RAW_TABLES
@@ -62,7 +62,7 @@ def read_receipts(spark: SparkSession, out: str) -> DataFrame:
 def intake_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run intake over the request table as a stream until it is drained; return all receipts."""
     prepare(spark)
-    out = output_dir(spark, out, "intake_stream")
+    out = stream_dir(spark, out, "intake_stream")
     source = table_stream(spark, root, "intake_requests", max_files_per_trigger)
     run_to_completion(start_intake_stream(source, out, os.path.join(out, "_checkpoint")))
     return read_receipts(spark, out)

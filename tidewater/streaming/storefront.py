@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning
 from tidewater.plans.commerce_model import CommerceModel
-from tidewater.plans.publish import output_dir
+from tidewater.plans.publish import stream_dir
 from tidewater.session import prepare
 from tidewater.sources import storage
-from tidewater.streaming.sources import dropped_by_watermark, run_to_completion, table_stream
+from tidewater.streaming.sources import dropped_by_watermark, open_groups, run_to_completion, table_stream
 
 
 def _storefront_events(stream: DataFrame, delay: str) -> DataFrame:
@@ -21,9 +21,10 @@ def _storefront_events(stream: DataFrame, delay: str) -> DataFrame:
     return ev.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def hourly_stage_counts(events: DataFrame, delay: str = "6 hours") -> DataFrame:
+def hourly_stage_counts(events: DataFrame, delay: str = "6 hours", slide: str = "1 hour") -> DataFrame:
+    """Events per stage in one-hour windows that begin every ``slide``; they overlap when it is shorter than an hour."""
     ev = _storefront_events(events, delay)
-    w = ev.groupBy(F.window("ts", "1 hour"), "stage").agg(F.count(F.lit(1)).alias("events"))
+    w = ev.groupBy(F.window("ts", "1 hour", slide), "stage").agg(F.count(F.lit(1)).alias("events"))
     return w.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "stage", "events")
 
 
@@ -34,20 +35,29 @@ def _run_append(spark: SparkSession, df: DataFrame, out: str, name: str) -> tupl
     )
     run_to_completion(q)
     dropped = dropped_by_watermark(q)
-    spark.createDataFrame([(name, dropped)], "output string, late_rows_dropped long").write.mode("errorifexists").parquet(os.path.join(out, "drop_report"))
+    spark.createDataFrame([(name, dropped)], "output string, late_rows_dropped long").write.mode("append").parquet(os.path.join(out, "drop_report"))
     return spark.read.schema(df.schema).parquet(os.path.join(out, name)), dropped
 
 
-def stream_hourly_stage_counts(spark: SparkSession, root: str, delay: str = "6 hours", out: str | None = None) -> DataFrame:
-    """Events per stage in tumbling UTC hours; a window is emitted once the watermark passes its end.
+def stream_hourly_stage_counts(spark: SparkSession, root: str, delay: str = "6 hours", slide: str = "1 hour", out: str | None = None) -> DataFrame:
+    """Events per stage in UTC hours, or in sliding one-hour windows that begin every ``slide``.
 
-    Rows more than ``delay`` behind the stream are left out and counted in the
-    drop report written beside the output.
+    A window is stored once the watermark passes its end. The result adds the
+    windows still open when the input ends; they stay in the checkpoint's
+    state, so a later call with the same ``out`` goes on counting them. Rows
+    more than ``delay`` behind the stream are left out and counted in the drop
+    report written beside the output.
     """
     prepare(spark)
-    out = output_dir(spark, out, "stream_hourly_stage_counts")
-    result, _ = _run_append(spark, hourly_stage_counts(table_stream(spark, root, "web_events"), delay), out, "hourly_counts")
-    return result
+    out = stream_dir(spark, out, "stream_hourly_stage_counts")
+    closed, _ = _run_append(spark, hourly_stage_counts(table_stream(spark, root, "web_events"), delay, slide), out, "hourly_counts")
+    state = open_groups(spark, os.path.join(out, "_checkpoint"), "stateStoreSave")
+    return closed.unionByName(state.select("key.window.start", "key.window.end", "key.stage", "value.count").toDF(*closed.columns))
+
+
+def _session_rows(sessions: DataFrame, gap_minutes: int) -> DataFrame:
+    end = F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return sessions.select("user_id", F.col("first").alias("session_start"), end.alias("session_end"), "events", (F.col("bought") == 1).alias("purchased"))
 
 
 def user_sessions(events: DataFrame, gap_minutes: int = 30, delay: str = "6 hours") -> DataFrame:
@@ -55,25 +65,25 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30, delay: str = "6 hour
 
     Spark's session window joins events closer than its gap; a gap one
     microsecond longer also joins events exactly ``gap_minutes`` apart, and the
-    reported end is moved back by that microsecond to last event + gap.
+    reported end is last event + gap.
     """
     ev = _storefront_events(events.where(F.col("user_id").isNotNull()), delay)
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    s = ev.groupBy("user_id", F.session_window("ts", gap)).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"),
-        F.max((F.col("stage") == "purchase").cast("int")).alias("_p"),
-    )
-    return s.select(
-        "user_id", "session_start", (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"), "events",
-        (F.col("_p") == 1).alias("purchased"),
+    sessions = ev.groupBy("user_id", F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.max((F.col("stage") == "purchase").cast("int")).alias("bought"),
     )
+    return _session_rows(sessions, gap_minutes)
 
 
 def stream_user_sessions(spark: SparkSession, root: str, gap_minutes: int = 30, delay: str = "6 hours", out: str | None = None) -> DataFrame:
+    """Sessions per storefront user, those still open when the input ends included."""
     prepare(spark)
-    out = output_dir(spark, out, "stream_user_sessions")
-    result, _ = _run_append(spark, user_sessions(table_stream(spark, root, "web_events"), gap_minutes, delay), out, "sessions")
-    return result
+    out = stream_dir(spark, out, "stream_user_sessions")
+    closed, _ = _run_append(spark, user_sessions(table_stream(spark, root, "web_events"), gap_minutes, delay), out, "sessions")
+    state = open_groups(spark, os.path.join(out, "_checkpoint"), "sessionWindowStateStoreSaveExec")
+    window = "struct<start: timestamp, end: timestamp>"
+    value = F.col("value").cast(f"struct<user_id: string, window: {window}, first: timestamp, last: timestamp, events: bigint, bought: int>")
+    return closed.unionByName(_session_rows(state.select(value.alias("value")).select("value.*"), gap_minutes))
 
 
 def order_attribution(orders: DataFrame, events: DataFrame, customers: DataFrame, within_minutes: int = 30, delay: str = "1 day") -> DataFrame:
@@ -98,7 +108,7 @@ def order_attribution(orders: DataFrame, events: DataFrame, customers: DataFrame
 
 def stream_order_attribution(spark: SparkSession, root: str, within_minutes: int = 30, out: str | None = None) -> DataFrame:
     m = CommerceModel(spark, root)
-    out = output_dir(spark, out, "stream_order_attribution")
+    out = stream_dir(spark, out, "stream_order_attribution")
     customers = m.customers.select("customer_id", "country")
     joined = order_attribution(table_stream(spark, root, "order_extract"), table_stream(spark, root, "web_events"), customers, within_minutes)
     result, _ = _run_append(spark, joined, out, "attribution")
@@ -121,7 +131,7 @@ def stream_inventory(spark: SparkSession, root: str, out: str | None = None, max
     of each key across batches.
     """
     prepare(spark)
-    out = output_dir(spark, out, "stream_inventory")
+    out = stream_dir(spark, out, "stream_inventory")
     changes = os.path.join(out, "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
