@@ -37,6 +37,31 @@ def sales_forecast(spark: SparkSession, root: str, as_of=AS_OF, horizon: int = 3
     return out.select("forecast_date", trend.alias("trend"), (trend + F.coalesce(F.col("effect"), F.lit(0.0))).alias("forecast"))
 
 
+def category_sales_forecast(spark: SparkSession, root: str, as_of=AS_OF, horizon: int = 30) -> DataFrame:
+    """Daily revenue forecast per product category, each from its own trend and weekday effects.
+
+    Lines are summed per category and day first; what follows has at most one row per category and day.
+    """
+    m = CommerceModel(spark, root, as_of)
+    end = F.lit(m.as_of)
+    lines = m.lines.where(F.col("order_date") <= end).join(m.products.select("product_id", "category"), "product_id")
+    daily = lines.groupBy("category", F.col("order_date").alias("day")).agg(F.sum("line_amount").cast("double").alias("revenue"))
+    spine = daily.groupBy("category").agg(F.min("day").alias("first")).select("category", F.explode(F.sequence("first", end)).alias("day"))
+    history = spine.join(daily, ["category", "day"], "left").select(
+        "category", "day", F.datediff("day", end).cast("double").alias("t"), F.coalesce("revenue", F.lit(0.0)).alias("revenue")
+    )
+    slope = F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0))
+    fits = history.groupBy("category").agg(slope.alias("slope"), (F.avg("revenue") - slope * F.avg("t")).alias("level"))
+    residual = F.col("revenue") - F.col("level") - F.col("slope") * F.col("t")
+    effects = history.join(fits, "category").groupBy("category", F.dayofweek("day").alias("weekday")).agg(F.avg(residual).alias("effect"))
+    ahead = fits.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "category", F.date_add(end, F.col("t")).alias("forecast_date"), (F.col("level") + F.col("slope") * F.col("t")).alias("trend")
+    )
+    return ahead.withColumn("weekday", F.dayofweek("forecast_date")).join(effects, ["category", "weekday"], "left").select(
+        "category", "forecast_date", "trend", (F.col("trend") + F.coalesce("effect", F.lit(0.0))).alias("forecast")
+    )
+
+
 # Default scorecard targets: metric, target, warn, higher is better.
 SCORECARD_TARGETS = (
     ("revenue_growth_pct", 10.0, 0.0, True),

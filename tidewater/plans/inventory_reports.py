@@ -127,7 +127,7 @@ def _turnover_parts(m: CommerceModel, by: list[str]) -> tuple[DataFrame, DataFra
     period_start = dt.date(months_back // 12, months_back % 12 + 1, 1)
     lines = m.lines.where(F.col("order_date").between(F.lit(period_start), F.lit(end)))
     lp = lines.join(m.products.select("product_id", "category", "cost"), "product_id")
-    cogs = lp.groupBy(*by).agg(F.sum(F.col("quantity") * F.col("cost")).cast("decimal(38,2)").alias("cogs"))
+    cogs = lp.groupBy(*by).agg(F.sum(F.col("quantity") * F.col("cost")).cast("decimal(38,2)").alias("cogs"), F.sum("quantity").alias("units_sold"))
     stock = month_end_stock(m).where(F.col("month_end") >= F.last_day(F.lit(period_start)))
     value = stock.groupBy(*by, "month_end").agg(F.sum(F.col("stock") * F.col("cost")).alias("_v"))
     avg_value = value.groupBy(*by).agg((F.coalesce(F.sum("_v"), F.lit(0)).cast("double") / 12.0).alias("avg_inventory_value"))
@@ -150,6 +150,23 @@ def inventory_turnover(spark: SparkSession, root: str, target: float = 6.0, as_o
     ).withColumn("status", F.when(F.col("turnover").isNull(), None).when(F.col("turnover") >= F.lit(float(target)), "green").otherwise("red"))
 
 
+def product_turnover(spark: SparkSession, root: str, target: float = 6.0, as_of=AS_OF) -> DataFrame:
+    """Turnover and days of stock of every product over the same twelve months, to find slow movers."""
+    m = CommerceModel(spark, root, as_of)
+    cogs, avg_value = _turnover_parts(m, ["product_id"])
+    turnover, value = F.col("turnover"), F.col("avg_inventory_value")
+    return (
+        m.products.select("product_id", "category").join(cogs, "product_id", "left").join(avg_value, "product_id", "left")
+        .select(
+            "product_id", "category", F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"),
+            F.coalesce("cogs", F.lit(0)).cast("decimal(32,2)").alias("cogs"), F.coalesce(value, F.lit(0.0)).alias("avg_inventory_value"),
+        )
+        .withColumn("turnover", F.when(value != 0, F.col("cogs").cast("double") / value))
+        .withColumn("days_of_stock", F.when(turnover != 0, F.lit(365.0) / turnover))
+        .withColumn("status", F.when(turnover >= F.lit(float(target)), "green").when(turnover.isNotNull(), "red"))
+    )
+
+
 def operational_efficiency(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     m = CommerceModel(spark, root, as_of)
     cogs, avg_value = _turnover_parts(m, [])
