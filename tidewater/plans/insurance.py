@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import lit_date, lit_timestamp
@@ -88,25 +88,26 @@ def top_high_risk_claims(spark: SparkSession, root: str, k: int = 20, as_of=AS_O
 SCALED_FEATURES = ("claim_amount", "coverage_amount", "customer_age", "prior_claims_count", "claims_in_90days")
 
 
-def standardize(df: DataFrame, key: str, cols=SCALED_FEATURES) -> DataFrame:
-    """(f - mean) / sample sd per column over non-null values; sd 0 or undefined gives 0.
-
-    The moments are one aggregate row; its scalars come back to the driver
-    and enter the projection as literals.
-    """
-    moments = df.agg(
+def scaling(df: DataFrame, cols=SCALED_FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and sample standard deviation of each column over its non-null values: one aggregate row, read as scalars."""
+    row = df.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
     ).first()
-    scaled = []
-    for c in cols:
-        v, mean, sd = F.col(c).cast("double"), moments[f"m_{c}"], moments[f"s_{c}"]
-        if mean is None or sd is None or sd != sd or sd == 0:
-            expr = F.when(v.isNotNull(), F.lit(0.0))
-        else:
-            expr = (v - F.lit(float(mean))) / F.lit(float(sd))
-        scaled.append(expr.cast("double").alias(f"scaled_{c}"))
-    return df.select(key, *scaled)
+    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
+
+
+def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
+    """(value - mean) / deviation; a deviation of 0, or an undefined one, gives 0."""
+    value = F.col(name).cast("double")
+    if mean is None or deviation is None or deviation != deviation or deviation == 0:
+        return F.when(value.isNotNull(), F.lit(0.0))
+    return (value - F.lit(float(mean))) / F.lit(float(deviation))
+
+
+def standardize(df: DataFrame, key: str, cols=SCALED_FEATURES) -> DataFrame:
+    """The key and each column scaled to mean 0 and standard deviation 1."""
+    return df.select(key, *[scaled(c, *moments).alias(f"scaled_{c}") for c, moments in scaling(df, cols).items()])
 
 
 def scaled_fraud_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
