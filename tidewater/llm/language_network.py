@@ -22,6 +22,8 @@ from tidewater.sources.tables import table_path
 
 #: Bounds of the training sample: documents per language, and words taken at even distances from each.
 SAMPLE_DOCS, SAMPLE_WORDS = 1000, 40
+#: Groups of scan tasks that choose their part of the sample first.
+SCAN_GROUPS = 256
 #: A longer run of letters is read in pieces of so many bytes.
 LONGEST = 24
 HIDDEN, STEPS, BATCH, RATE = 16, 900, 384, 0.01
@@ -186,9 +188,13 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words:
 
     They are those whose ids have the smallest hashes; each gives at most `sample_words` words. Null languages are left out.
     """
-    by_hash = Window.partitionBy("lang").orderBy("order", "doc_id")
-    chosen = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-    chosen = chosen.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_docs).select("doc_id", "lang")
+    def first(rows: DataFrame, *group: str) -> DataFrame:
+        by_hash = Window.partitionBy("lang", *group).orderBy("order", "doc_id")
+        return rows.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_docs)
+
+    ids = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+    # Every scan task offers `sample_docs` rows of a frequent language, so groups of tasks choose among theirs first.
+    chosen = first(first(ids.withColumn("scan", F.spark_partition_id() % SCAN_GROUPS), "scan")).select("doc_id", "lang")
     rows = docs.select("doc_id", "lang", F.col("text").cast("string").alias("text")).join(chosen.distinct(), ["doc_id", "lang"], "left_semi")
     found = rows.select("text", "lang").mapInArrow(partial(_sample_words, count=sample_words), "word binary, lang string").orderBy("lang", "word").toArrow()
     return fit_network(found["word"].to_pylist(), found["lang"].to_pylist())
