@@ -12,6 +12,7 @@ import duckdb
 RAW = (
     "intake_requests", "policy_events", "claim_events", "claim_outcomes", "order_extract", "order_lines",
     "product_extract", "customer_extract", "inventory_updates", "web_events", "survey_responses", "subscriptions",
+    "acquisition_spend", "markets", "department_targets", "claimant_surveys",
 )
 
 

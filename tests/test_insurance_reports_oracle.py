@@ -1,6 +1,7 @@
 """Insurance dashboard tables against independent DuckDB SQL at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidewater.plans import insurance_reports as R
@@ -23,6 +24,16 @@ def test_matches_reference_sql(spark, sf001, name):
 
 def test_department_scorecard_lights(spark, sf001):
     rows = {r["metric"]: r for r in R.department_scorecard(spark, sf001).collect()}
-    assert set(rows) == {"sla_met_pct", "fraud_cases_detected", "fraud_detection_rate", "cost_per_claim"}
+    assert set(rows) == {"sla_met_pct", "fraud_cases", "nps", "cost_per_claim"}
     for r in rows.values():
-        assert r["status"] in ("green", "yellow", "red")
+        better = 1 if r["higher_is_better"] else -1
+        reached = [better * r["value"] >= better * r[level] for level in ("target", "warn")]
+        assert r["status"] == ("green" if reached[0] else "yellow" if reached[1] else "red")
+
+
+def test_satisfaction_counts_each_claim_once(spark):
+    # Made-up answers: the later one counts, and so does each that names no claim; 11 is no score.
+    answers = [("a", "C1", "2025-01-01", 0), ("b", "C1", "2025-02-01", 10), ("c", None, "2025-01-05", 6), ("d", None, "2025-01-05", 9), ("e", "C2", "2025-03-01", 11), ("f", "C3", "2025-03-01", 8)]
+    surveys = spark.createDataFrame(answers, "response_id string, claim_id string, survey_date string, score int").withColumn("survey_date", F.col("survey_date").cast("date"))
+    assert R.claimant_nps(surveys).first()["nps"] == 25.0
+    assert R.claimant_nps(surveys.where("false")).first()["nps"] is None

@@ -1,22 +1,20 @@
-"""Queries whose targets and inputs are parameters: shapes, lights and the optional spend input."""
+"""Queries whose targets and inputs are parameters: targets, lights and acquisition cost."""
 
 import datetime as dt
-from decimal import Decimal
+import math
 
 from pyspark.sql import functions as F
 
+from tests.oracle import duck
 from tidewater.plans import commerce_planning, subscriptions
 
 
-def test_unit_economics_uses_spend_when_given(spark, sf001):
-    base = subscriptions.unit_economics(spark, sf001)
-    assert base.where("cac IS NOT NULL").count() == 0
-    months = [r.month_end for r in base.where("new_customers > 0").select("month_end").collect()]
-    # Made-up acquisition spend of 100 per month.
-    spend = spark.createDataFrame([(m.replace(day=1), Decimal("100.00")) for m in months], "month date, amount decimal(12,2)")
-    with_spend = subscriptions.unit_economics(spark, sf001, spend=spend)
-    row = with_spend.where(F.col("month_end") == F.lit(months[0])).first()
-    assert row.cac == 100.0 / row.new_customers
+def test_acquisition_cost_is_spend_over_new_customers(spark, sf001):
+    rows = subscriptions.unit_economics(spark, sf001).where("new_customers > 0").collect()
+    spend = dict(duck(sf001).execute("SELECT last_day(month), CAST(sum(amount) AS DOUBLE) FROM acquisition_spend GROUP BY 1").fetchall())
+    assert any(r.cac for r in rows)
+    for r in rows:
+        assert r.cac == (spend[r.month_end] / r.new_customers if spend.get(r.month_end) is not None else None)
 
 
 def test_commerce_scorecard_lights(spark, sf001):
@@ -34,7 +32,13 @@ def test_market_vs_target_covers_all_revenue(spark, sf001):
 
     ytd = commerce_reports.sales_kpis(spark, sf001).first().ytd_revenue
     assert total == ytd
-    assert markets.where("market = 'Other'").count() <= 1
+    rows, targets = {r.market: r for r in markets.collect()}, dict(
+        duck(sf001).execute("SELECT market, CAST(sum(revenue_target) AS DOUBLE) FROM markets GROUP BY 1").fetchall()
+    )
+    assert set(rows) - {"Other"} == set(targets)
+    for market, target in targets.items():
+        assert rows[market].revenue_target == target
+        assert not target or math.isclose(rows[market].revenue_variance_pct, 100 * (float(rows[market].revenue) / target - 1), abs_tol=1e-9)
 
 
 def test_sales_forecast_horizon(spark, sf001):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import as_date, same_day_last_year
 from tidewater.operators import reports
 from tidewater.plans.commerce_model import AS_OF, CommerceModel
+from tidewater.sources.tables import read_raw
 
 
 def sales_forecast(spark: SparkSession, root: str, as_of=AS_OF, horizon: int = 30) -> DataFrame:
@@ -120,44 +121,37 @@ def commerce_scorecard(spark: SparkSession, root: str, as_of=AS_OF, targets: Dat
     )
 
 
-# Default sales markets by shipping country (upper-case, trimmed): country, market.
-DEFAULT_MARKETS = (
-    ("UNITED STATES", "North America"), ("USA", "North America"), ("CANADA", "North America"), ("MEXICO", "Latin America"),
-    ("BRAZIL", "Latin America"), ("UNITED KINGDOM", "Europe"), ("GERMANY", "Europe"), ("FRANCE", "Europe"),
-    ("SPAIN", "Europe"), ("NETHERLANDS", "Europe"), ("INDIA", "Asia Pacific"), ("JAPAN", "Asia Pacific"),
-    ("AUSTRALIA", "Asia Pacific"),
-)
-
+def market_vs_target(spark: SparkSession, root: str, as_of=AS_OF, growth_target_pct: float = 10.0) -> DataFrame:
+    """Year-to-date revenue, orders and growth per market as variance from their targets.
 
-def market_vs_target(
-    spark: SparkSession, root: str, as_of=AS_OF, growth_target_pct: float = 10.0, markets: DataFrame | None = None
-) -> DataFrame:
-    """Year-to-date revenue, orders and growth per market as variance from a growth target.
-
-    A market comes from ``markets`` (country, market), matched on the trimmed
-    upper-case shipping country; unmatched countries form the market
-    ``Other``. The revenue target is last year's same-period revenue grown by
-    ``growth_target_pct``.
+    The table ``markets`` gives each country's market and its targets for the year, which count in proportion to the
+    days gone. Countries match whatever their case and padding; orders from others form the market ``Other``, which has
+    no targets. Markets without orders are listed. Growth compares revenue with the same dates last year.
     """
     m = CommerceModel(spark, root, as_of)
-    if markets is None:
-        markets = spark.createDataFrame(list(DEFAULT_MARKETS), "country string, market string")
-    lookup = markets.select(F.upper(F.trim("country")).alias("_country"), "market").dropDuplicates(["_country"])
     s, e, ls, le = _ytd_bounds(as_of)
-    d = F.col("order_date")
+    d, amount, country = F.col("order_date"), F.col("order_amount"), F.upper(F.trim("country")).alias("country")
     this, last = d.between(F.lit(s), F.lit(e)), d.between(F.lit(ls), F.lit(le))
-    o = m.orders.where(this | last).withColumn("_country", F.upper(F.trim("shipping_country")))
-    j = o.join(lookup, "_country", "left").withColumn("market", F.coalesce("market", F.lit("Other")))
-    per = j.groupBy("market").agg(
-        F.sum(F.when(this, F.col("order_amount"))).cast("decimal(22,2)").alias("revenue"),
-        F.count_if(this).alias("orders"),
-        F.sum(F.when(last, F.col("order_amount"))).cast("decimal(22,2)").alias("last_revenue"),
+    orders = m.orders.where(this | last).groupBy(F.upper(F.trim("shipping_country")).alias("country")).agg(
+        F.sum(F.when(this, amount)).alias("revenue"), F.count_if(this).alias("orders"), F.sum(F.when(last, amount)).alias("last_revenue")
     )
-    target = F.col("last_revenue").cast("double") * (1 + growth_target_pct / 100.0)
+    markets = read_raw(spark, root, "markets").groupBy(country).agg(
+        F.min("market").alias("market"), F.sum("revenue_target").alias("revenue_target"), F.sum("orders_target").alias("orders_target")
+    )
+    gone = e.timetuple().tm_yday / dt.date(e.year, 12, 31).timetuple().tm_yday
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    per = markets.join(orders, "country", "full").groupBy(F.coalesce("market", F.lit("Other")).alias("market")).agg(
+        total("revenue").cast("decimal(22,2)").alias("revenue"), (F.sum("revenue_target").cast("double") * gone).alias("revenue_target"),
+        total("orders").cast("long").alias("orders"), (F.sum("orders_target").cast("double") * gone).alias("orders_target"),
+        total("last_revenue").cast("decimal(22,2)").alias("last_revenue"),
+    )
+
+    def above(value: str, base: str) -> Column:
+        return F.when(F.col(base) != 0, 100.0 * (F.col(value).cast("double") - F.col(base).cast("double")) / F.col(base).cast("double"))
+
+    growth = above("revenue", "last_revenue")
     return per.select(
-        "market", "revenue", "orders", "last_revenue",
-        F.when(F.col("last_revenue") != 0, F.lit(100.0) * (F.col("revenue") - F.col("last_revenue")).cast("double") / F.col("last_revenue").cast("double")).alias("growth_pct"),
-        target.alias("target_revenue"),
-        (F.coalesce(F.col("revenue"), F.lit(0)).cast("double") - target).alias("variance"),
-        F.when(target != 0, F.lit(100.0) * (F.coalesce(F.col("revenue"), F.lit(0)).cast("double") - target) / target).alias("variance_pct"),
+        "market", "revenue", "revenue_target", above("revenue", "revenue_target").alias("revenue_variance_pct"),
+        "orders", "orders_target", above("orders", "orders_target").alias("orders_variance_pct"),
+        "last_revenue", growth.alias("growth_pct"), (growth - growth_target_pct).alias("growth_variance_points"),
     )

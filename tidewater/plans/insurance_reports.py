@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import as_date, lit_date, lit_timestamp, same_day_last_year
 from tidewater.operators import reports
+from tidewater.operators.dedupe import latest_by
 from tidewater.operators.warehouse import APPROVED_STATUSES, HIGH_RISK_SCORE, OPEN_STATUSES
 from tidewater.plans.model import AS_OF, ClaimsModel
+from tidewater.sources.tables import read_raw
 
 STATUSES = ("Filed", "Under Review", "Approved", "Rejected", "Paid")
 RESOLVED_STATUSES = ("Approved", "Rejected", "Paid")
@@ -392,38 +394,40 @@ def regional_fraud_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     return per.withColumn("rate_rank", F.rank().over(Window.partitionBy(F.lit(1)).orderBy(F.col("fraud_rate").desc())).cast("int"))
 
 
+def claimant_nps(surveys: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Net promoter score of claimants as one row: the share scoring 9 or 10 minus the share scoring 0 to 6, times 100.
+
+    Each claim counts with its latest valid answer up to ``as_of``; answers that name no claim count one by one.
+    """
+    valid = surveys.where(F.col("score").between(0, 10) & (F.col("survey_date") <= lit_date(as_of)))
+    answers = latest_by(valid.withColumn("about", F.coalesce("claim_id", "response_id")), ["about"], [F.col("survey_date"), F.col("response_id")])
+    return answers.agg((100 * F.avg(F.when(F.col("score") >= 9, 1.0).when(F.col("score") <= 6, -1.0).otherwise(0.0))).alias("nps"))
+
+
 def department_scorecard(
     spark: SparkSession, root: str, as_of=AS_OF, on_time_days: int = 14, targets: DataFrame | None = None
 ) -> DataFrame:
     """Claims department scorecard: each metric against a target, with a traffic light.
 
-    Metrics: SLA met (share processed within ``on_time_days``), fraud cases
-    detected (confirmed frauds), fraud detection rate, and cost per claim
-    (approved plus processing cost over claims). ``targets`` (metric, target,
-    warn, higher_is_better) overrides the defaults.
+    Metrics: SLA met (share of claims processed within ``on_time_days``), confirmed fraud cases, claimant satisfaction
+    (net promoter score) and cost per claim (approved plus processing cost). ``targets`` (metric, target, warn,
+    higher_is_better) replaces the table ``department_targets``; a metric without a target has no light.
     """
     fw = ClaimsModel(spark, root, as_of, surrogate_keys=False).fact_wide
     n = F.count(F.lit(1)).cast("double")
-    kpi = fw.agg(
-        (F.lit(100.0) * F.count_if(F.col("processing_days") <= on_time_days) / n).alias("sla_met_pct"),
-        F.count_if(F.col("fraud_confirmed")).cast("double").alias("fraud_cases_detected"),
-        (F.lit(100.0) * F.count_if(F.col("fraud_confirmed")) / n).alias("fraud_detection_rate"),
-        ((F.coalesce(F.sum("approved_amount"), F.lit(0)) + F.coalesce(F.sum("processing_cost"), F.lit(0))).cast("double") / n).alias(
-            "cost_per_claim"
-        ),
-    )
-    names = ["sla_met_pct", "fraud_cases_detected", "fraud_detection_rate", "cost_per_claim"]
-    long = kpi.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in names])).alias("m")).select("m.*")
-    if targets is None:
-        targets = spark.createDataFrame(
-            [("sla_met_pct", 90.0, 80.0, True), ("fraud_cases_detected", 100.0, 50.0, True),
-             ("fraud_detection_rate", 5.0, 2.0, True), ("cost_per_claim", 20000.0, 30000.0, False)],
-            "metric string, target double, warn double, higher_is_better boolean",
-        )
-    joined = long.join(targets, "metric", "left")
+    cost = F.coalesce(F.sum("approved_amount"), F.lit(0)) + F.coalesce(F.sum("processing_cost"), F.lit(0))
+    claims = fw.agg(
+        F.try_divide(100.0 * F.count_if(F.col("processing_days") <= on_time_days), n).alias("sla_met_pct"),
+        F.count_if(F.col("fraud_confirmed")).cast("double").alias("fraud_cases"),
+        F.try_divide(cost.cast("double"), n).alias("cost_per_claim"),
+    )
+    kpi = reports.side_by_side(claims, claimant_nps(read_raw(spark, root, "claimant_surveys"), as_of))
+    values = kpi.unpivot([], kpi.columns, "metric", "value")
+    joined = values.join(read_raw(spark, root, "department_targets") if targets is None else targets, "metric", "left")
+    light = reports.traffic_light(F.col("value"), F.col("target"), F.col("warn"), F.col("higher_is_better"))
     return joined.select(
-        "metric", "value", "target", "warn", "higher_is_better",
-        reports.traffic_light(F.col("value"), F.col("target"), F.col("warn"), F.col("higher_is_better")).alias("status"),
+        "metric", "value", F.col("target").cast("double").alias("target"), F.col("warn").cast("double").alias("warn"),
+        "higher_is_better", F.when(F.col("target").isNotNull(), light).alias("status"),
     )
 
 

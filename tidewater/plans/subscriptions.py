@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import lit_date
 from tidewater.operators import reports
 from tidewater.plans.commerce_model import AS_OF, CommerceModel
+from tidewater.sources.tables import read_raw
 
 
 def _active_on(day: Column) -> Column:
@@ -103,8 +104,8 @@ def unit_economics(spark: SparkSession, root: str, as_of=AS_OF, spend: DataFrame
     """Per month end: new paying customers, MRR, revenue per customer, churn, lifetime value and acquisition cost.
 
     ``ltv`` = average MRR per active customer / monthly customer churn;
-    ``cac`` = acquisition spend of the month (``spend``: month date, amount)
-    over new customers, null without a spend input.
+    ``cac`` = acquisition spend of the month, credit notes taken off, over new
+    customers. ``spend`` (month, amount) replaces the table ``acquisition_spend``.
     """
     m = CommerceModel(spark, root, as_of)
     cm, spine = customer_mrr(m)
@@ -118,11 +119,8 @@ def unit_economics(spark: SparkSession, root: str, as_of=AS_OF, spend: DataFrame
     base = prev.groupBy("month_end").agg(F.count(F.lit(1)).alias("_prev"))
     per = paying.groupBy("month_end").agg(F.sum("mrr").alias("_mrr"), F.count(F.lit(1)).alias("_active"))
     j = spine.join(per, "month_end", "left").join(first, "month_end", "left").join(base, "month_end", "left").join(lost, "month_end", "left")
-    if spend is not None:
-        sp = spend.groupBy(F.last_day("month").alias("month_end")).agg(F.sum("amount").alias("_spend"))
-        j = j.join(sp, "month_end", "left")
-    else:
-        j = j.withColumn("_spend", F.lit(None).cast("decimal(22,2)"))
+    spend = read_raw(spark, root, "acquisition_spend") if spend is None else spend
+    j = j.join(spend.groupBy(F.last_day("month").alias("month_end")).agg(F.sum("amount").alias("_spend")), "month_end", "left")
     arpu = F.try_divide(F.col("_mrr").cast("double"), F.col("_active").cast("double"))
     churn = F.try_divide(F.coalesce(F.col("_lost"), F.lit(0)).cast("double"), F.col("_prev").cast("double"))
     return j.select(

@@ -166,6 +166,37 @@ SUBSCRIPTION = T.StructType(
     ]
 )
 
+ACQUISITION_SPEND = T.StructType(
+    [T.StructField("spend_id", S), T.StructField("month", T.DateType()), T.StructField("channel", S), T.StructField("amount", D12)]
+)
+
+MARKET = T.StructType(
+    [
+        T.StructField("country", S),
+        T.StructField("market", S),
+        T.StructField("revenue_target", D12),
+        T.StructField("orders_target", T.LongType()),
+    ]
+)
+
+DEPARTMENT_TARGET = T.StructType(
+    [
+        T.StructField("metric", S),
+        T.StructField("target", D12),
+        T.StructField("warn", D12),
+        T.StructField("higher_is_better", T.BooleanType()),
+    ]
+)
+
+CLAIMANT_SURVEY = T.StructType(
+    [
+        T.StructField("response_id", S),
+        T.StructField("claim_id", S),
+        T.StructField("survey_date", T.DateType()),
+        T.StructField("score", T.IntegerType()),
+    ]
+)
+
 RAW_TABLES = {
     "intake_requests": INTAKE_REQUEST,
     "policy_events": POLICY_EVENT,
@@ -179,4 +210,8 @@ RAW_TABLES = {
     "web_events": WEB_EVENT,
     "survey_responses": SURVEY_RESPONSE,
     "subscriptions": SUBSCRIPTION,
+    "acquisition_spend": ACQUISITION_SPEND,
+    "markets": MARKET,
+    "department_targets": DEPARTMENT_TARGET,
+    "claimant_surveys": CLAIMANT_SURVEY,
 }
