@@ -108,6 +108,14 @@ def test_repeated_passages_are_deleted_where_they_come_later(docs, prose):
     assert line_winnowing.delete_repeats(docs([])).count() == 0
 
 
+def test_a_repeated_long_sentence_is_deleted_whatever_follows_it(docs, prose):
+    sentences = [prose(300 + i, 55).replace(".", "").lower().capitalize() + "." for i in range(16)]
+    rows = [(100 * copy + i, f"{prose(1000 + 100 * copy + i, 30)}\n{s}\n{prose(2000 + 100 * copy + i, 5)}\n{prose(3000 + 100 * copy + i, 30)}") for copy in range(2) for i, s in enumerate(sentences)]
+    found = by_id(line_winnowing.delete_repeats(docs(rows)))
+    assert [found[i].removed_words for i in range(16)] == [0] * 16
+    assert [(found[100 + i].removed_words, found[100 + i].repeats_id) for i in range(16)] == [(55, i) for i in range(16)]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.9])
 def test_benchmark_items_are_found_by_similarity(spark, docs, prose, threshold):
     items = [(i, prose(100 + i, 20 + 5 * i)) for i in range(6)] + [(50, "too short"), (51, None)]

@@ -10,7 +10,7 @@ extends each match both ways as far as the texts agree, and every run that occur
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,30 +71,46 @@ class LineGrams:
         fits = back >= np.repeat(self.lines[:-1], counts)[last - 1]
         self.begin, self.stop = np.concatenate([begin, back[fits]]), np.concatenate([stop, last[fits]])
         order = np.lexsort([self.stop, self.begin])
-        self.begin, self.stop = self.begin[order], self.stop[order]
+        self.begin, self.stop, self.ahead = self.begin[order], self.stop[order], order < len(begin)
         self.first = np.searchsorted(self.begin, self.lines)
         self.hashes = range_hashes(segment_hashes(data, self.starts, self.ends), self.begin, self.stop) & ~np.uint64(1)
 
-    def new_in_text(self) -> np.ndarray:
-        """Which grams haven't occurred earlier in their own text."""
+    @cached_property
+    def equal(self) -> tuple[np.ndarray, np.ndarray]:
+        """The grams ordered so that equal ones of a text stand together, earliest first, and where each such group begins."""
         text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         order = np.lexsort([self.hashes, text])
         new = np.ones(len(order), bool)
-        new[order[1:]] = (self.hashes[order[1:]] != self.hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
+        new[1:] = (self.hashes[order[1:]] != self.hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
+        return order, np.flatnonzero(new)
+
+    def new_in_text(self) -> np.ndarray:
+        """Which grams haven't occurred earlier in their own text."""
+        order, groups = self.equal
+        new = np.zeros(len(order), bool)
+        new[order[groups]] = True
         return new
 
     def fingerprints(self) -> np.ndarray:
-        """Which grams have the smallest hash of those that begin within some WINDOW_WORDS words of one text."""
-        n, place = len(self.begin), np.arange(len(self.begin))
-        at, order = self.words[self.begin], mix(self.hashes)
-        stop = np.minimum(np.searchsorted(at, at + WINDOW_WORDS), np.repeat(self.first[1:], np.diff(self.first)))
-        best, smallest = place, order
-        for k in range(1, 2 * WINDOW_WORDS):
+        """Which grams have the smallest hash of those that begin within some WINDOW_WORDS words of one text.
+
+        Grams added for the end of a line don't compete: they can begin in a repeated run and end behind it, and would
+        then hide the run's own fingerprint. A gram that is a fingerprint at one place of a text is one at all of them.
+        """
+        begin, hashes = self.begin[self.ahead], mix(self.hashes[self.ahead])
+        n, place, at = len(begin), np.arange(len(begin)), self.words[begin]
+        text_end = self.lines[np.searchsorted(self.lines, begin, "right")]
+        stop = np.minimum(np.searchsorted(at, at + WINDOW_WORDS), np.searchsorted(begin, text_end))
+        best, smallest = place, hashes
+        for k in range(1, WINDOW_WORDS):
             other = np.minimum(place + k, n - 1)
-            better = (place + k < stop) & (order[other] < smallest)
-            best, smallest = np.where(better, other, best), np.where(better, order[other], smallest)
-        chosen = np.zeros(n, bool)
-        chosen[best] = True
+            better = (place + k < stop) & (hashes[other] < smallest)
+            best, smallest = np.where(better, other, best), np.where(better, hashes[other], smallest)
+        chosen = np.zeros(len(self.begin), bool)
+        chosen[np.flatnonzero(self.ahead)[best]] = True
+        order, groups = self.equal
+        if len(order):
+            chosen[order] = np.repeat(np.logical_or.reduceat(chosen[order], groups), np.diff(groups, append=len(order)))
         return chosen
 
 
