@@ -116,6 +116,18 @@ def test_a_repeated_long_sentence_is_deleted_whatever_follows_it(docs, prose):
     assert [(found[100 + i].removed_words, found[100 + i].repeats_id) for i in range(16)] == [(55, i) for i in range(16)]
 
 
+def test_passages_are_found_in_text_without_marks_and_cut_anywhere(docs, prose):
+    plain = lambda seed, words: prose(seed, words).replace(".", "").lower()
+    passages = [plain(300 + i, 40 + i) for i in range(21)]
+    rows = [(100 * copy + i, f"{plain(1000 + 100 * copy + i, 90)} begins{copy} {p} ends{copy} {plain(2000 + 100 * copy + i, 90)}") for copy in range(2) for i, p in enumerate(passages)]
+    rows += [(300, f"{prose(5000, 30)} {prose(5001, 90)}"), (301, f"{prose(5002, 30)} {' '.join(prose(5001, 90).split()[17:68])} {prose(5003, 30)}")]
+    found = by_id(line_winnowing.delete_repeats(docs(rows)))
+    for i, passage in enumerate(passages):
+        assert found[i].removed_words == 0
+        assert (found[100 + i].text, found[100 + i].removed_words) == (dict(rows)[100 + i].replace(f"{passage} ", ""), 40 + i)
+    assert found[301].text == f"{prose(5002, 30)} {prose(5003, 30)}" and found[301].repeats_id == 300
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.9])
 def test_benchmark_items_are_found_by_similarity(spark, docs, prose, threshold):
     items = [(i, prose(100 + i, 20 + 5 * i)) for i in range(6)] + [(50, "too short"), (51, None)]

@@ -1,10 +1,10 @@
-"""Removal of repeated passages by winnowing over line hashes.
+"""Removal of repeated passages by winnowing over word hashes.
 
-A line ends at a line break, after a sentence, or before a capitalised word, so a passage pasted into other text keeps
-its lines. Every run of lines of at least GRAM_WORDS words is a gram; of the grams that begin within WINDOW_WORDS words
-the one with the smallest hash is a fingerprint. Two documents that share a longer passage therefore share a
-fingerprint. Documents with a fingerprint that occurs again are joined on the positions of all their grams, which
-extends each match both ways as far as the texts agree, and every run that occurred earlier is deleted if it is long.
+Every run of GRAM_WORDS words is a gram; of each WINDOW_WORDS neighbouring grams the one with the smallest hash is a
+fingerprint. Two documents that share a longer passage therefore share a fingerprint, wherever the passage is cut and
+however it is punctuated. Documents with a fingerprint that occurs again are joined on all their grams, which extends
+each match both ways to the last equal word, and every run that occurred earlier is deleted if it is long. Words are
+what white space separates.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.textarrays import mix, range_hashes, segment_hashes, text_chunks
+from tidewater.llm.textarrays import mix, range_hashes, segment_hashes, text_chunks, word_bounds
 from tidewater.sources.tables import table_path
 
 GRAM_WORDS = 16
@@ -27,61 +28,30 @@ WINDOW_WORDS = 12
 MIN_WORDS = 40
 
 
-def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every line that is not empty, and for each text where its lines begin (one more than texts).
+_IN_WORD = np.array([chr(b) not in " \t\n\r" for b in range(256)])
 
-    The space or line break between two lines belongs to neither.
-    """
-    padded = np.concatenate([data, np.zeros(2, np.uint8)])
-    before = np.concatenate([np.zeros(1, np.uint8), data])[:-1]
-    after, second = padded[1:-1], padded[2:]
-    ends_sentence = (before == ord(".")) | (before == ord("!")) | (before == ord("?"))
-    capital = (after >= ord("A")) & (after <= ord("Z")) & (second >= ord("a")) | (after == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    split = (data == ord("\n")) | (data == ord(" ")) & (ends_sentence | capital & ~((before >= ord("A")) & (before <= ord("Z"))))
-    at = np.flatnonzero(split)
-    starts = np.concatenate([offsets[:-1], at + 1])
-    ends = np.concatenate([at, offsets[1:]])
-    starts.sort()
-    ends.sort()
-    some = ends > starts
-    starts, ends = starts[some], ends[some]
-    return starts, ends, np.searchsorted(starts, offsets)
-
-
-class LineGrams:
-    """The lines of some texts and their grams, in text order.
-
-    Each line begins a gram of as few lines as have GRAM_WORDS words. Where no gram ends with a line, one more is added
-    that does, so the grams of a repeated run cover it up to both its ends. `lines` and `first` tell where each text's
-    lines and grams begin.
+
+class WordGrams:
+    """The words of some texts and their grams, in text order: each word begins one, if GRAM_WORDS words are left.
+
+    `first_word` and `first` tell where each text's words and grams begin, and `begin` each gram's first word.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.starts, self.ends, self.lines = line_bounds(data, offsets)
-        spaces = np.concatenate([[0], np.cumsum(data == ord(" "))])
-        self.words = words = np.concatenate([[0], np.cumsum(spaces[self.ends] - spaces[self.starts] + 1)])
-        n, counts = len(self.starts), np.diff(self.lines)
-        begin, stop = np.arange(n), np.searchsorted(words, words[:-1] + GRAM_WORDS)
-        whole = stop <= np.repeat(self.lines[1:], counts)
-        begin, stop = begin[whole], stop[whole]
-        ended = np.zeros(n + 1, bool)
-        ended[stop] = True
-        last = np.flatnonzero(~ended[1:]) + 1
-        back = np.searchsorted(words, words[last] - GRAM_WORDS, "right") - 1
-        fits = back >= np.repeat(self.lines[:-1], counts)[last - 1]
-        self.begin, self.stop = np.concatenate([begin, back[fits]]), np.concatenate([stop, last[fits]])
-        order = np.lexsort([self.stop, self.begin])
-        self.begin, self.stop, self.ahead = self.begin[order], self.stop[order], order < len(begin)
-        self.first = np.searchsorted(self.begin, self.lines)
-        self.hashes = range_hashes(segment_hashes(data, self.starts, self.ends), self.begin, self.stop) & ~np.uint64(1)
+        self.starts, self.ends, self.first_word = word_bounds(data, offsets, _IN_WORD)
+        counts = np.maximum(np.diff(self.first_word) - GRAM_WORDS + 1, 0)
+        self.first = np.concatenate([[0], np.cumsum(counts)])
+        self.text = np.repeat(np.arange(len(counts)), counts)
+        self.begin = np.arange(self.first[-1]) + (self.first_word - self.first)[self.text]
+        self.hashes = range_hashes(segment_hashes(data, self.starts, self.ends), self.begin, self.begin + GRAM_WORDS) & ~np.uint64(1)
 
     @cached_property
     def equal(self) -> tuple[np.ndarray, np.ndarray]:
         """The grams ordered so that equal ones of a text stand together, earliest first, and where each such group begins."""
-        text = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        order = np.lexsort([self.hashes, text])
+        keys = self.hashes ^ mix(self.text.astype(np.uint64) + np.uint64(1))
+        order = np.argsort(keys, kind="stable")
         new = np.ones(len(order), bool)
-        new[1:] = (self.hashes[order[1:]] != self.hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
+        new[1:] = keys[order[1:]] != keys[order[:-1]]
         return order, np.flatnonzero(new)
 
     def new_in_text(self) -> np.ndarray:
@@ -92,34 +62,31 @@ class LineGrams:
         return new
 
     def fingerprints(self) -> np.ndarray:
-        """Which grams have the smallest hash of those that begin within some WINDOW_WORDS words of one text.
+        """Which grams have the smallest hash of some WINDOW_WORDS neighbouring ones of their text.
 
-        Grams added for the end of a line don't compete: they can begin in a repeated run and end behind it, and would
-        then hide the run's own fingerprint. A gram that is a fingerprint at one place of a text is one at all of them.
+        A gram that is a fingerprint at one place of a text is one at all of them.
         """
-        begin, hashes = self.begin[self.ahead], mix(self.hashes[self.ahead])
-        n, place, at = len(begin), np.arange(len(begin)), self.words[begin]
-        text_end = self.lines[np.searchsorted(self.lines, begin, "right")]
-        stop = np.minimum(np.searchsorted(at, at + WINDOW_WORDS), np.searchsorted(begin, text_end))
+        n, hashes = len(self.begin), mix(self.hashes)
+        place, stop = np.arange(n), self.first[1:][self.text]
         best, smallest = place, hashes
         for k in range(1, WINDOW_WORDS):
             other = np.minimum(place + k, n - 1)
             better = (place + k < stop) & (hashes[other] < smallest)
             best, smallest = np.where(better, other, best), np.where(better, hashes[other], smallest)
-        chosen = np.zeros(len(self.begin), bool)
-        chosen[np.flatnonzero(self.ahead)[best]] = True
+        chosen = np.zeros(n, bool)
+        chosen[best] = True
         order, groups = self.equal
-        if len(order):
-            chosen[order] = np.repeat(np.logical_or.reduceat(chosen[order], groups), np.diff(groups, append=len(order)))
+        if n:
+            chosen[order] = np.repeat(np.logical_or.reduceat(chosen[order], groups), np.diff(groups, append=n))
         return chosen
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different grams of each text in order; the lowest bit of a gram tells whether it is a fingerprint."""
     for batch in batches:
         hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for _, _, data, offsets in text_chunks(batch["text"]):
-            grams = LineGrams(data, offsets)
+            grams = WordGrams(data, offsets)
             new = grams.new_in_text()
             hashes.append((grams.hashes | grams.fingerprints().astype(np.uint64))[new])
             counts.append(np.diff(np.concatenate([[0], np.cumsum(new)])[grams.first]))
@@ -128,22 +95,22 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], batch["document"], lists], ["id", "document", "grams"])
 
 
-def _long_runs(grams: LineGrams, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(text, first line, line after the last) of the runs that repeated grams cover, if they are long."""
+def _long_runs(grams: WordGrams, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """(text, first word, word after the last) of the runs that repeated grams cover, if they are long."""
     change = np.zeros(len(grams.starts) + 1, np.int64)
     np.add.at(change, grams.begin[repeated], 1)
-    np.add.at(change, grams.stop[repeated], -1)
+    np.add.at(change, grams.begin[repeated] + GRAM_WORDS, -1)
     covered = np.cumsum(change)[:-1] > 0
-    for text in np.unique(np.searchsorted(grams.lines, grams.begin[repeated], "right") - 1):
-        first, last = grams.lines[text], grams.lines[text + 1]
+    for text in np.unique(grams.text[repeated]):
+        first, last = grams.first_word[text], grams.first_word[text + 1]
         edge = np.diff(np.concatenate([[0], covered[first:last].astype(np.int8), [0]]))
         for a, b in zip(first + np.flatnonzero(edge == 1), first + np.flatnonzero(edge == -1), strict=True):
-            if grams.words[b] - grams.words[a] >= min_words:
+            if b - a >= min_words:
                 yield int(text), int(a), int(b)
 
 
 def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Take out the lines covered by repeated grams.
+    """Take out the words covered by repeated grams.
 
     `places` has the grams that occur in an earlier text, by their number among the text's different grams, and the id
     of that text. Grams that occur again in their own text are found here.
@@ -151,26 +118,28 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
     for batch in batches:
         texts, removed, sources = batch["text"].to_pylist(), np.zeros(len(batch), np.int64), [None] * len(batch)
         for row, end, data, offsets in text_chunks(batch["text"]):
-            grams = LineGrams(data, offsets)
+            grams = WordGrams(data, offsets)
             new = grams.new_in_text()
             repeated, different = ~new, np.flatnonzero(new)
             before = np.concatenate([[0], np.cumsum(new)])[grams.first]
-            origin: dict[int, int | None] = {}
-            for text, places in enumerate(batch["places"][row:end]):
-                for place in places.as_py() or ():
-                    gram = different[before[text] + place["gram_no"]]
-                    repeated[gram] = True
-                    origin[int(gram)] = place["source"]
+            lists = batch["places"].slice(row, end - row)
+            places = lists.flatten()
+            text_of = np.repeat(np.arange(end - row), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            at = different[before[text_of] + pc.struct_field(places, "gram_no").to_numpy()]
+            repeated[at] = True
+            origin = np.full(len(new), -1)
+            origin[at] = np.arange(len(at))
             kept: dict[int, list[bytes]] = {}
             done: dict[int, int] = {}
             for text, a, b in _long_runs(grams, repeated, min_words):
                 if text not in kept:
                     kept[text], done[text] = [], offsets[text]
-                    inside = range(*np.searchsorted(grams.begin, [a, b]))
-                    sources[row + text] = next((origin[g] for g in inside if g in origin), batch["id"][row + text].as_py())
+                    inside = origin[slice(*np.searchsorted(grams.begin, [a, b]))]
+                    known = inside[inside >= 0]
+                    sources[row + text] = places[int(known[0])]["source"].as_py() if len(known) else batch["id"][row + text].as_py()
                 kept[text].append(data[done[text] : grams.starts[a]].tobytes())
                 done[text] = min(grams.ends[b - 1] + 1, offsets[text + 1])
-                removed[row + text] += grams.words[b] - grams.words[a]
+                removed[row + text] += b - a
             for text, parts in kept.items():
                 texts[row + text] = b"".join([*parts, data[done[text] : offsets[text + 1]].tobytes()]).decode()
         names = [c for c in batch.schema.names if c not in ("text", "places")]
@@ -181,14 +150,14 @@ def _delete_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[
 def _repeated_places(docs: DataFrame) -> DataFrame:
     """(document, places) of the documents (columns id, document, text) with grams that an earlier one has.
 
-    Texts are hashed anew for each use, since storing a hash for every line would take more disk than it saves time. The
+    Texts are hashed anew for each use, since storing a hash for every word would take more disk than it saves time. The
     joins use the inverted grams as a new key, so both sides are shuffled for them and a very common gram is split.
     """
-    hashed = docs.select("id", "document", "text").mapInArrow(_hash_lines, "id bigint, document bigint, grams array<bigint>")
-    prints = hashed.select("document", F.explode("grams").alias("print")).where("print & 1 = 1")
+    docs, hashes = docs.select("id", "document", "text"), "id bigint, document bigint, grams array<bigint>"
+    prints = docs.mapInArrow(_hash_words, hashes).select("document", F.explode("grams").alias("print")).where("print & 1 = 1")
     again = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("print").alias("spot"))
     suspects = prints.select("document", F.bitwise_not("print").alias("spot")).join(again, "spot", "left_semi").select("document").distinct()
-    grams = hashed.join(suspects, "document", "left_semi").select("id", "document", F.posexplode("grams").alias("gram_no", "gram"))
+    grams = docs.join(suspects, "document", "left_semi").mapInArrow(_hash_words, hashes).select("id", "document", F.posexplode("grams").alias("gram_no", "gram"))
     first = grams.groupBy(F.expr("gram >> 1 as gram")).agg(F.min(F.struct("id", "document")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     first = first.select(F.bitwise_not("gram").alias("spot"), F.col("first.id").alias("source"), F.col("first.document").alias("owner"))
     later = grams.select("document", "gram_no", F.expr("~(gram >> 1) as spot")).join(first, "spot").where("document != owner")
@@ -207,7 +176,7 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int, *more:
 
 
 def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete every run of lines of at least `min_words` words that occurred earlier.
+    """Delete every run of words of at least `min_words` words that occurred earlier.
 
     Earlier means in a row with a smaller id (null ids come first), or further up in the same text. Returns one row per
     input row: its id, the remaining text, removed_words, and repeats_id, the row that has the first deleted run. Null

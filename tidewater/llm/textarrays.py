@@ -79,10 +79,13 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text where its words begin (one more entry than texts)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = _WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text where its words begin (one more entry than texts).
+
+    `word_byte` tells for each of the 256 bytes whether it belongs to words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _WORD_BYTE[data]
+    inside[:-1] = word_byte[data]
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
     edges = offsets[1:-1]
