@@ -36,6 +36,17 @@ def test_articles_without_what_surrounds_them(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_an_article_in_several_areas_stays_whole(spark):
+    parts = lambda i: (f"Headline {i}", f"Lead {i}", f"Body {i} " + "long text " * 40 + "end", f"Closing {i}")
+    inner = "<h1>{}</h1><div class=lead><p>{}</p></div><div class=body><p>{}</p></div><section><p>{}</p></section>"
+    rows = [(i, "https://one.example.com/", page("", extra=inner.format(*parts(i)))) for i in range(6)]
+    rows += [(10 + i, "https://two.example.com/", f"<p>Before {i}</p><article><p>{'inside ' * 40}{i}</p></article>") for i in range(6)]
+    found = {r.page_id: r for r in template_extraction.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(6):
+        assert found[i].text == "\n".join(parts(i)) and found[i].slot.endswith(">article")
+        assert found[10 + i].text == f"Before {i}\n{'inside ' * 40}{i}"
+
+
 def test_derived_records_refer_to_their_response(spark):
     """The responses are made up for the test."""
     html = "<html><body><a href='/next'>Next</a><p>Grüße</p></body></html>".encode()

@@ -2,8 +2,9 @@
 
 Tokens are the elements of a page, told apart by their path. Tokens with the same occurrence vector, that is as often on
 every page of a host, form an equivalence class. A class on most pages whose tokens occur once and lie inside each other
-is valid and nests into the host's template. The slot that holds the article is the innermost template element with most
-of the host's text outside menus, adverts and the like; its text is extracted.
+is valid and nests into the host's template. The slot that holds the article is the innermost template element with all
+of the host's text outside menus, adverts and the like; its text is extracted. So an article that is divided into areas,
+such as lead, body and closing section, stays whole.
 
 An occurrence vector is kept as one number, the exclusive or of a hash for each page, so hosts of any size aggregate in
 parallel.
@@ -32,8 +33,8 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Share of a host's pages that a template element is on, and of the article text that it holds.
-MOST_PAGES, MOST_TEXT = 0.5, 0.8
+#: Share of a host's pages that a template element is on.
+MOST_PAGES = 0.5
 
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|head|title|select|button|textarea|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>")
@@ -78,7 +79,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
 
 
 def _areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and path: how often the area begins, and the length of the article text in it."""
+    """Per page and path: how often the area begins, and the length of the article text in it. The empty path is the page."""
     schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("times", pa.int64()), ("chars", pa.int64())])
     for batch in batches:
         rows = []
@@ -87,9 +88,9 @@ def _areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before: tuple[str, ...] = ()
             for path, aside, line in blocks(html):
                 same = next((i for i, (a, b) in enumerate(zip(path, before, strict=False)) if a != b), min(len(path), len(before)))
-                for depth in range(1, len(path) + 1):
+                for depth in range(len(path) + 1):
                     area = found[path[:depth]]
-                    area[0] += depth > same
+                    area[0] = area[0] + (depth > same) if depth else 1
                     area[1] += 0 if aside else len(line)
                 before = path
             rows += [(host, page, ">".join(path), times, chars) for path, (times, chars) in found.items()]
@@ -118,7 +119,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         classes.withColumns({"all_pages": F.max("pages").over(every), "all_chars": F.max(F.array_max(F.transform("members", lambda m: m["chars"]))).over(every)})
         .where((F.col("most") == 1) & (F.col("pages") >= MOST_PAGES * F.col("all_pages")))
         .select("host", "all_chars", F.explode("members").alias("member"))
-        .where(F.col("member.chars") >= MOST_TEXT * F.col("all_chars"))
+        .where((F.col("member.path") != "") & (F.col("member.chars") == F.col("all_chars")))
     )
     depth = F.size(F.split("member.path", ">"))
     return template.groupBy("host").agg(F.max(F.struct(depth.alias("depth"), F.col("member.path").alias("path")))["path"].alias("slot"))
