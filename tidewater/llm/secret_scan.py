@@ -168,6 +168,14 @@ def worth_reading(texts: pa.Array) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of the documents in which a pattern matches."""
+    for batch in batches:
+        some = pa.array(worth_reading(batch["text"]))
+        keys, texts = batch["key"].filter(some), batch["text"].filter(some).to_pylist()
+        yield pa.RecordBatch.from_arrays([keys.filter(pa.array([bool(pattern_spans(t or "")) for t in texts], pa.bool_()))], ["key"])
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of the sample with the tags that the patterns give them."""
     for batch in batches:
@@ -216,13 +224,15 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     `spans` lists kind:start:end in characters, by start; the kind of what only the field finds is `tagged`.
     `base_sha256` is the SHA-256 of the same list of the patterns' matches alone. The field is fitted on at most
-    `sample` documents, those whose ids have the smallest hashes; if these have no match, it adds nothing. Null and
-    empty texts have no spans. Repeated rows and rows without an id are scanned like others, other columns are ignored,
+    `sample` different documents, half of them chosen among those with a match, by hash; if no document has one, it adds
+    nothing. Null and empty texts have no spans. Repeated rows and rows without an id are scanned like others, other columns are ignored,
     and an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chosen = rows.where("id is not null").select("id").orderBy(F.xxhash64("id")).limit(sample).distinct()
-    found = rows.join(F.broadcast(chosen), "id", "left_semi").select("text").mapInArrow(_examples, "features array<double>, tags array<int>").orderBy("features").toArrow()
+    keyed = rows.select(F.xxhash64("id", "text").alias("key"), "text")
+    some = lambda keys, most: keys.select("key").distinct().orderBy("key").limit(most)
+    chosen = some(keyed.mapInArrow(_matched, "key bigint"), sample - sample // 2).union(some(keyed, sample // 2)).distinct()
+    found = keyed.join(F.broadcast(chosen), "key", "left_semi").select("text").mapInArrow(_examples, "features array<double>, tags array<int>").orderBy("features").toArrow()
     examples = zip(found["features"].to_pylist(), found["tags"].to_pylist(), strict=True)
     field = fit_field([(np.array(features).reshape(-1, FEATURES), np.array(tags)) for features, tags in examples])
     kind = rows.schema["id"].dataType.simpleString()
