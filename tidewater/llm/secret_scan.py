@@ -1,22 +1,24 @@
 """Secrets in documents: three fixed patterns, and a linear-chain conditional random field for what they miss.
 
 The field tags tokens as the beginning of a secret, its inside, or outside, from a token's shape, the words before it
-and features of the whole file, and is decoded by Viterbi. Only tokens of at least MIN_TOKEN characters with a digit can
-be part of a secret, all others are outside; so a text falls apart into short chains, and most texts have none. The
-weights are learnt from the patterns' own matches, half of them with the words before them hidden, so that the shape of
-a secret is recognised where no pattern applies.
+and features of the whole file, and is decoded by Viterbi. It reads every token near a keyword or behind a colon or equals
+sign, and elsewhere those of at least MIN_TOKEN characters with a digit; all others are outside, so a text falls apart
+into short chains, and most texts have none. The weights are learnt from the patterns' own matches, also with the words
+before them hidden and with their shape hidden, so that a secret is recognised by either where no pattern applies.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,19 @@ MIN_TOKEN = 12
 STEPS, RATE, RIDGE = 150, 0.2, 1e-3
 
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_TOKEN)
-_KEYWORD = re.compile(r"passw|passphrase|pwd|secret|token|api_?key|auth|bearer|credential|private|access", re.I)
+#: What stands behind a colon or equals sign, with quotes around it left out.
+_VALUE = re.compile(r"""[:=][ \t]*["']?([^\s"']+)""")
+_WORD = re.compile(r"""[^\s"':=]+""")
+_KEYWORD = re.compile(r"passw|passphrase|pwd|secret|token|api_?key|auth|bearer|credential|private|access", re.I | re.A)
+_ASSIGNED = re.compile(r"""(?:passw\w*|passphrase|pwd|secret|token|(?:api|private|access)[_ ]?key|auth|bearer|credentials?)["']?[ \t]*[:=][ \t]*["']?$""", re.I | re.A)
+#: Characters before a token in which a keyword counts as near, and the shortest value of a keyword that may be a secret.
+NEAR, MIN_VALUE = 40, 8
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _HEX = np.array([chr(b) in "0123456789abcdef" for b in range(256)])
-#: Features of a token: a constant, then its shape, the words before it, and the file.
-FEATURES = 14
+#: Features of a token: a constant, then its shape, the words before it, the file, and whether it is a keyword's long or
+#: short value.
+FEATURES = 16
+CONTEXT, LONG_VALUE = [9, 10, 14, 15], 14
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 
@@ -57,29 +67,45 @@ def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
     return pattern.finditer(text)
 
 
+def tokens(text: str) -> list[tuple[int, int]]:
+    """Spans of the tokens that may be secrets, in order; none overlap.
+
+    The value of a keyword is one token whatever characters it has. Elsewhere long tokens with a digit go first.
+    """
+    values, others = [], [m.span() for m in _LONG_TOKEN.finditer(text) if any(map(m[0].__contains__, "0123456789"))]
+    for m in _VALUE.finditer(text):
+        span = m.start(1), m.start(1) + len(m[1].rstrip(".,;)"))
+        (values if _ASSIGNED.search(text, max(0, span[0] - NEAR), span[0]) else others).append(span)
+    for m in _KEYWORD.finditer(text):
+        others += [w.span() for w in _WORD.finditer(text, m.end(), m.end() + NEAR) if text[w.start() - 1] in " \t\n\"'" and w.end() < m.end() + NEAR]
+    found: list[tuple[int, int]] = []
+    for start, end in [*values, *dict.fromkeys(others)]:
+        at = bisect(found, (start, end))
+        if start < end and (not at or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+            found.insert(at, (start, end))
+    return found
+
+
 def chains(text: str) -> list[tuple[list[tuple[int, int]], np.ndarray]]:
     """Runs of neighbouring tokens that may be secrets: their spans and features."""
     out: list[tuple[list[tuple[int, int]], list[np.ndarray]]] = []
     digits_in_file = sum(map(text.count, "0123456789")) / max(len(text), 1)
     code = min(1.0, 20 * sum(map(text.count, "{};=")) / max(len(text), 1))
-    for m in _LONG_TOKEN.finditer(text):
-        token = m[0]
-        digits = sum(map(token.count, "0123456789"))
-        if not digits:
-            continue
-        before = text[max(0, m.start() - 40) : m.start()]
+    for start, end in tokens(text):
+        token, before = text[start:end], text[max(0, start - NEAR) : start]
+        digits, value = sum(map(token.count, "0123456789")), bool(_ASSIGNED.search(before))
         lower, upper = any(c.islower() for c in token), any(c.isupper() for c in token)
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
         features = np.array([
             1, digits == len(token), lower and not upper, upper and not lower, lower and upper, digits / len(token), min(1.0, changes / len(token) * 2), min(1.0, len(token) / 40),
-            len(set(token)) / len(token), bool(_KEYWORD.search(before)), before.rstrip(" \"'")[-1:] in (":", "="), text[m.end() : m.end() + 1] == "@" or before[-1:] in ("@", ".", "/"),
-            digits_in_file, code,
+            len(set(token)) / len(token), bool(_KEYWORD.search(before)), not value and before.rstrip(" \"'")[-1:] in (":", "="), text[end : end + 1] == "@" or before[-1:] in ("@", ".", "/"),
+            digits_in_file, code, value and len(token) >= MIN_VALUE, value and len(token) < MIN_VALUE,
         ], np.float64)
-        if out and text[out[-1][0][-1][1] : m.start()] in (".", ":", ",", "~"):
-            out[-1][0].append(m.span())
+        if out and text[out[-1][0][-1][1] : start] in (".", ":", ",", "~"):
+            out[-1][0].append((start, end))
             out[-1][1].append(features)
         else:
-            out.append(([m.span()], [features]))
+            out.append(([(start, end)], [features]))
     return [(spans, np.array(features)) for spans, features in out]
 
 
@@ -153,7 +179,7 @@ def fit_field(examples: list[tuple[np.ndarray, np.ndarray]]) -> SecretField | No
 
 
 def worth_reading(texts: pa.Array) -> np.ndarray:
-    """Which texts may hold a pattern's match or a token with a digit; the others surely have no secret."""
+    """Which texts may hold a pattern's match or a token for the field; the others surely have no secret."""
     parts = [np.zeros(0, bool)]
     for _, _, data, offsets in text_chunks(texts):
         flags = _DIGIT[data] | (data == ord(":")) | (data == ord("="))
@@ -165,7 +191,8 @@ def worth_reading(texts: pa.Array) -> np.ndarray:
             flags[:] = True
         total = np.concatenate([[0], np.cumsum(flags)])[offsets]
         parts.append(np.diff(total) > 0)
-    return np.concatenate(parts)
+    near = pc.match_substring_regex(texts, _KEYWORD.pattern, ignore_case=True)
+    return np.concatenate(parts) | pc.fill_null(near, False).to_numpy(zero_copy_only=False)
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +213,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = [next((i for i, (a, b, _) in enumerate(spans) if a < end and start < b), -1) for start, end in places]
                 marks = [OUTSIDE if i < 0 else INSIDE if t and own[t - 1] == i else BEGIN for t, i in enumerate(own)]
                 marks, features = marks[:LONGEST_CHAIN], features[:LONGEST_CHAIN]
-                rows.append(features.ravel().tolist())
-                tags.append(marks)
-                if marks != [OUTSIDE] * len(marks):
-                    hidden = features.copy()
-                    hidden[:, [9, 10]] = 0
-                    rows.append(hidden.ravel().tolist())
+                if any(f[LONG_VALUE] and mark == OUTSIDE for f, mark in zip(features, marks, strict=True)):
+                    continue  # perhaps a secret that the patterns lack
+                no_context, no_shape = features.copy(), np.zeros_like(features)
+                no_context[:, CONTEXT] = 0
+                no_shape[:, [0, *CONTEXT]] = features[:, [0, *CONTEXT]]
+                secret = marks != [OUTSIDE] * len(marks)
+                for seen in [features, *[no_context] * secret, *[no_shape] * (secret and bool(features[:, LONG_VALUE].any()))]:
+                    rows.append(seen.ravel().tolist())
                     tags.append(marks)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
 
