@@ -143,3 +143,13 @@ def test_benchmark_items_are_found_by_similarity(spark, docs, prose, threshold):
     clean = benchmark_search.without_items(docs(list(enumerate(texts))).withColumn("item_id", F.lit(1)), frame, threshold)
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {doc for doc, _ in found}
     assert benchmark_search.search_items(docs([(1, "a")]), frame.limit(0)).count() == 0
+
+
+def test_a_benchmark_item_cut_short_is_found(spark, docs, prose):
+    item = prose(400, 42)
+    words = item.split()
+    texts = [" ".join(words[:40]), " ".join(words[4:]), " ".join(words[:30]), " ".join(words[:3])]
+    frame = spark.createDataFrame([(1, item), (2, prose(401, 90))], "item_id bigint, text string")
+    found = {r.doc_id: r for r in benchmark_search.search_items(docs(list(enumerate(texts))), frame).collect()}
+    assert {i: (r.item_id, r.first_word, r.words, round(r.similarity, 6)) for i, r in found.items()} == {0: (1, 0, 40, round(36 / 38, 6)), 1: (1, 0, 38, round(34 / 38, 6))}
+    assert sorted(r.doc_id for r in benchmark_search.without_items(docs(list(enumerate(texts))), frame).collect()) == [2, 3]

@@ -1,6 +1,6 @@
 """Benchmark passages in documents, found by SimHash over windows of each item's size.
 
-A document's words are read in windows as long as a benchmark item. Windows whose 5-word shingles cannot reach the
+A document's words are read in windows as long as a benchmark item, or all at once if there are fewer. Windows whose 5-word shingles cannot reach the
 similarity, since too few of them occur in any item, are left out; the others get a SimHash fingerprint. Fingerprints
 are cut into one block more than the search radius, so any two within the radius agree on a block: a lookup per block
 finds them all. Each candidate is then verified by the exact weighted Jaccard similarity of its shingles.
@@ -113,21 +113,22 @@ class ItemIndex:
         hits = np.concatenate([[0], np.cumsum(hit)])
         best: dict[int, tuple[float, int, int]] = {}
         for size, (numbers, prints, tables) in self.blocks.items():
-            least = 2 * size * self.threshold / (1 + self.threshold) - 1e-9
-            if size > len(grams) or hits[-1] < least:
+            window = min(size, len(grams))  # a text shorter than the item is one window
+            least = (window + size) * self.threshold / (1 + self.threshold) - 1e-9
+            if hits[-1] < least:
                 continue
-            starts = np.flatnonzero(hits[size:] - hits[:-size] >= least)
+            starts = np.flatnonzero(hits[window:] - hits[:-window] >= least)
             if not len(starts):
                 continue
-            near = grams[starts[0] : starts[-1] + size]
-            own = simhashes(near, starts - starts[0], size)
+            near = grams[starts[0] : starts[-1] + window]
+            own = simhashes(near, starts - starts[0], window)
             values = np.stack([_block(own, block) for block in _BLOCKS], axis=1)
             for start, fingerprint, keys in zip(starts, own, values, strict=True):
                 places = np.array(sorted({p for table, key in zip(tables, keys, strict=True) for p in table.get(int(key), ())}), np.int64)
                 for p in places[np.bitwise_count(prints[places] ^ fingerprint) <= RADIUS]:
-                    similarity = weighted_similarity(grams[start : start + size], self.grams[numbers[p]])
+                    similarity = weighted_similarity(grams[start : start + window], self.grams[numbers[p]])
                     if similarity >= self.threshold - 1e-9 and similarity > best.get(int(numbers[p]), (0.0,))[0]:
-                        best[int(numbers[p])] = similarity, begin + int(start), size + SHINGLE - 1
+                        best[int(numbers[p])] = similarity, begin + int(start), window + SHINGLE - 1
         return [(number, start, words, similarity) for number, (similarity, start, words) in sorted(best.items())]
 
     def search_all(self, texts: pa.Array) -> Iterator[list[tuple[int, int, int, float]]]:
