@@ -68,7 +68,6 @@ def test_derived_records_refer_to_their_response(spark):
 def test_words_give_the_ids_of_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole, words, chance = Tokenizer.from_file(path), sequence_packing.encoder(path), np.random.default_rng(4)
-    whole.encode_special_tokens = True
     letters = list(" \n\t  aáßZ9'sx.!\0　\x85€") + ["<|endoftext|>", "don't", " the"]
     for _ in range(3000):
         text = "".join(chance.choice(letters, chance.integers(1, 14)))

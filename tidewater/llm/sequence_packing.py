@@ -36,8 +36,8 @@ SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 class WordEncoder(dict):
     """Token ids of text, looked up word by word.
 
-    The tokenizer never merges across the start of a space that a word follows, so a text's ids are those of its words.
-    The dictionary maps words to their place in `flat`.
+    Added tokens such as the end of a text are found first. The tokenizer never merges across the start of a space that a
+    word follows, so the ids of the rest are those of its words. The dictionary maps words to their place in `flat`.
     """
 
     def __init__(self, path: str):
@@ -45,11 +45,12 @@ class WordEncoder(dict):
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {token["content"] for token in spec["added_tokens"]}
+        self.added = {token["content"]: np.array([token["id"]], np.uint32) for token in spec["added_tokens"]}
+        self.around_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
         others = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.added}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.forget()
 
@@ -71,7 +72,14 @@ class WordEncoder(dict):
         return place
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, as unsigned 32-bit integers."""
+        """The ids of a text, as unsigned 32-bit integers. The tokens added to the vocabulary have their own ids in it."""
+        parts, done = [], 0
+        for m in self.around_added.finditer(text):
+            parts += [self._encode_plain(text[done : m.start()]), self.added[m[0]]]
+            done = m.end()
+        return np.concatenate([*parts, self._encode_plain(text[done:])]) if parts else self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         if "\0" in text or re.search(r" \s", text):
             words = re.split(r"(?= \S)", text)
         else:
