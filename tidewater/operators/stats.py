@@ -1,102 +1,41 @@
-"""Exact quantiles in bounded memory.
+"""Exact quantiles over any number of tasks.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, which fails for a group that holds a large share of all rows. Here an
-approximate sketch (mergeable, bounded memory) first brackets each target
-rank; the rank of the bracket's lower edge is counted exactly, and only the
-rows inside the bracket, a small slice of each group, are sorted to read
-off the exact order statistics. Interpolation is linear between the two
-order statistics around (n - 1) x q, as in the usual continuous quantile.
+Spark's exact ``percentile`` keeps every distinct value of a group in one task, which fails for a group that holds a
+large share of all rows. Here rows are counted per value first, so equal values are one row however many they are, and
+running totals of these counts over range partitions tell which ranks each value takes. Interpolation is linear between
+the two order statistics around (n - 1) x q, as in the usual continuous quantile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import join_null_safe
-from tidewater.session import checkpoint_root
+from tidewater.operators.running import running_totals
 
+#: Accuracy of approximate quantiles: the rank error is one part in this many.
 ACCURACY = 10000
-_MARGIN = 3.0 / ACCURACY
-
-
-def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group: Sequence[str] = ()) -> DataFrame:
-    """Exact linear-interpolated quantiles of ``value`` per ``group``.
-
-    Returns ``group..., q, n, quantile`` (double), one row per group and q,
-    with null ``value`` rows ignored.
-    """
-    checkpoint_root(df.sparkSession)
-    keys = list(group) or ["_g"]
-    v = F.col(value).cast("double")
-    rows = df.select(*(group or [F.lit(0).alias("_g")]), v.alias("_v")).where(F.col("_v").isNotNull())
-    k = len(qs)
-    sketch = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [max(0.0, q - _MARGIN) for q in qs], ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", [min(1.0, q + _MARGIN) for q in qs], ACCURACY).alias("_hi"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    sketch = sketch.checkpoint()
-    found = _order_statistics(rows, sketch, keys, qs).checkpoint()
-    missing = F.exists(F.col("_stats"), lambda x: x["v0"].isNull() | x["v1"].isNull())
-    stats = found
-    if not found.where(missing).isEmpty():
-        # A bracket that missed its ranks (possible only if the sketch broke its
-        # error bound) is retried over the whole value range: exact, just slower.
-        wide = join_null_safe(sketch, found.where(missing).select(*keys), keys, "left_semi").withColumns(
-            {"_lo": F.array_repeat(F.col("_min"), k), "_hi": F.array_repeat(F.col("_max"), k)}
-        )
-        stats = found.where(~missing).unionByName(_order_statistics(rows, wide, keys, qs))
-    out = stats.select(*keys, "n", F.posexplode("_stats").alias("_i", "_s"))
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    h = (F.col("n") - 1).cast("double") * F.element_at(qarr, F.col("_i") + 1)
-    frac = h - F.floor(h)
-    quantile = F.col("_s.v0") + (F.col("_s.v1") - F.col("_s.v0")) * frac
-    return out.select(*group, F.element_at(qarr, F.col("_i") + 1).alias("q"), "n", quantile.alias("quantile"))
-
-
-def _order_statistics(rows: DataFrame, sketch: DataFrame, keys: list[str], qs: Sequence[float]) -> DataFrame:
-    """Per group: for each q, the order statistics at floor and ceil of (n - 1) q, read inside [lo, hi]."""
-    k = len(qs)
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    withb = join_null_safe(rows, sketch.select(*keys, "n", "_lo", "_hi"), keys)
-    below = withb.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(k)]
-    )
-    idx = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]))
-    inside = withb.select(*keys, "_v", F.explode(idx).alias("_i"))
-    ranked = inside.withColumn("_rk", F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v")) - 1)
-    base = join_null_safe(sketch.select(*keys, "n"), below, keys, "left")
-    b_at = F.element_at(F.array(*[F.coalesce(F.col(f"_b{i}"), F.lit(0)) for i in range(k)]), F.col("_i") + 1)
-    h = (F.col("n") - 1).cast("double") * F.element_at(qarr, F.col("_i") + 1)
-    picks = join_null_safe(ranked, base, keys).withColumn("_rank", F.col("_rk") + b_at)
-    per_q = picks.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_rank") == F.floor(h), F.col("_v"))).alias("v0"),
-        F.max(F.when(F.col("_rank") == F.ceil(h), F.col("_v"))).alias("v1"),
-    )
-    slots = base.select(*keys, "n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
-    filled = join_null_safe(slots, per_q, [*keys, "_i"], "left")
-    return filled.groupBy(*keys, "n").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "v0", "v1"))), lambda x: F.struct(x["v0"].alias("v0"), x["v1"].alias("v1"))).alias("_stats")
-    )
 
 
 def quantile_columns(df: DataFrame, value: str, named: dict[str, float], group: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles as columns: one row per group with a column per name."""
-    long = exact_quantiles(df, value, list(named.values()), group)
-    exprs = [F.max(F.when(F.col("q") == float(q), F.col("quantile"))).alias(name) for name, q in named.items()]
-    return long.groupBy(*group).agg(F.max("n").alias("n"), *exprs)
-
-
-def median_of_ints(df: DataFrame, value: str) -> Column:
-    """Exact median aggregate for an integer-valued column with a small value domain.
+    """Exact quantiles of ``value`` as columns: one row per group with ``n`` and a double column per name.
 
-    Spark's ``percentile`` keeps a count per distinct value, so memory is
-    bounded by the domain (days, order counts), not by the row count.
+    Null values are ignored. A null group value is a group of its own.
     """
-    return F.percentile(F.col(value), 0.5)
+    keys = list(group) or ["_all"]
+    rows = df.select(*(group or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v")).where("_v is not null")
+    counts = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_totals(counts, ["_v"], "_n", "_upto", keys)
+    ranked = join_null_safe(placed, placed.groupBy(*keys).agg(F.max("_upto").alias("n")), keys)
+    columns = []
+    for name, q in named.items():
+        place = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        at = lambda rank: F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_n") <= rank), F.col("_v")))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        columns.append((low + (high - low) * part).alias(name))
+    found = ranked.groupBy(*keys).agg(F.max("n").alias("n"), *columns)
+    return found.select(*group, "n", *named)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import as_date, lit_date, same_day_last_year
 from tidewater.operators import reports
+from tidewater.operators.running import ranks
 from tidewater.operators.stats import quantile_columns
 from tidewater.plans.commerce_model import AS_OF, CommerceModel
 from tidewater.plans.publish import output_dir, publish_table
@@ -414,9 +415,9 @@ def product_mart(spark: SparkSession, root: str, as_of=AS_OF, out: str | None =
         _money(F.sum("line_amount")).alias("revenue"),
         F.sum(F.col("quantity") * F.col("cost")).cast("decimal(32,2)").alias("cost"),
     )
-    ranked = per.select(
+    ranked = ranks(per, "revenue", "category_rank", ["category"], descending=True, dense=True).select(
         "product_id", "category", "units", "revenue", "cost", (F.col("revenue") - F.col("cost")).cast("decimal(33,2)").alias("margin"),
-        F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc())).cast("int").alias("category_rank"),
+        F.col("category_rank").cast("int"),
     )
     return publish_table(spark, ranked, output_dir(spark, out, "product_mart"), "product_mart", "gold")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import as_date, lit_date, lit_timestamp, same_day_last_year
 from tidewater.operators import reports
 from tidewater.operators.dedupe import latest_by
+from tidewater.operators.running import ranks
 from tidewater.operators.warehouse import APPROVED_STATUSES, HIGH_RISK_SCORE, OPEN_STATUSES
 from tidewater.plans.model import AS_OF, ClaimsModel
 from tidewater.sources.tables import read_raw
@@ -391,7 +392,7 @@ def regional_fraud_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
         F.count(F.lit(1)).alias("claim_count"),
         (F.lit(100.0) * F.count_if(F.col("fraud_confirmed")) / F.count(F.lit(1))).alias("fraud_rate"),
     )
-    return per.withColumn("rate_rank", F.rank().over(Window.partitionBy(F.lit(1)).orderBy(F.col("fraud_rate").desc())).cast("int"))
+    return ranks(per, "fraud_rate", "rate_rank", descending=True).withColumn("rate_rank", F.col("rate_rank").cast("int"))
 
 
 def claimant_nps(surveys: DataFrame, as_of=AS_OF) -> DataFrame:
