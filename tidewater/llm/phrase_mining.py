@@ -5,9 +5,9 @@ shuffled and counted, each with a pointer to one place where it occurs; the word
 has proved frequent, and hashed again to make sure that the place holds this phrase. A second, independent fingerprint
 keeps phrases apart whose first ones collide.
 
-A frequent phrase has frequent parts. So single words are counted first, then pairs of frequent words, then longer runs of
-frequent pairs. What is frequent travels as a bitmap of fixed size: phrases that share a bit with a frequent one are
-counted needlessly, but none is missed.
+A frequent phrase has frequent parts. So bare fingerprints of single words are counted first, then those of pairs of
+frequent words, and pointers are shuffled only for phrases made of frequent pairs. What is frequent travels as a bitmap of
+fixed size: phrases that share a bit with a frequent one are counted needlessly, but none is missed.
 """
 
 from __future__ import annotations
@@ -43,21 +43,23 @@ _WORD = re.compile(f"[^{re.escape(BREAKS)} \t]+".encode())
 _SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _VALUES = [mix(np.arange(1, 257, dtype=np.uint64) * seed) for seed in _SEEDS]
 
-COUNTS = "print bigint, check bigint, n bigint, document bigint, place bigint"
+BARE_COUNTS = "print bigint, n bigint"
+COUNTS = f"{BARE_COUNTS}, check bigint, document bigint, place bigint"
 
 
 class Phrases:
     """The words of some texts, in lower case, and the fingerprints of all phrases of a given number of words.
 
-    `spaces` has a number for each text; equal phrases of texts with different numbers are different phrases.
+    `spaces` has a number for each text; equal phrases of texts with different numbers are different phrases. Without
+    `checked` there are only the first fingerprints.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray, checked: bool = True):
         data = _LOWER[data]
         self.starts, ends, self.first = word_bounds(data, offsets, _IN_WORD)
         self.text = np.repeat(np.arange(len(spaces)), np.diff(self.first))
         self.spaces = spaces.view(np.uint64)
-        self.words = [range_hashes(values[data], self.starts, ends) for values in _VALUES]
+        self.words = [range_hashes(values[data], self.starts, ends) for values in _VALUES[: 1 + checked]]
         piece = np.cumsum(_IS_BREAK[data])[self.starts] + self.text
         edges = np.flatnonzero(np.diff(piece)) + 1
         self.stop = np.repeat([*edges, len(piece)], np.diff([0, *edges, len(piece)]))
@@ -68,8 +70,8 @@ class Phrases:
         return at[at + size <= self.stop]
 
     def prints(self, begins: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> list[np.ndarray]:
-        """Both fingerprints of the phrases between the given words of the given texts."""
-        return [mix(range_hashes(words, begins, ends) + self.spaces[texts] * seed) for words, seed in zip(self.words, _SEEDS, strict=True)]
+        """The fingerprints of the phrases between the given words of the given texts."""
+        return [mix(range_hashes(words, begins, ends) + self.spaces[texts] * seed) for words, seed in zip(self.words, _SEEDS, strict=False)]
 
 
 def _is_frequent(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -77,42 +79,44 @@ def _is_frequent(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
     return (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _totals(prints: list[np.ndarray], n: np.ndarray, document: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def _totals(prints: list[np.ndarray], n: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
     """Equal phrases as one row, with one of their places. Phrases that differ in the second fingerprint stay apart."""
     order = np.argsort(prints[0])
-    first, second = prints[0][order], prints[1][order]
-    new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])[: len(order)])
+    ordered = [p[order] for p in prints]
+    new = np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([p[1:] != p[:-1] for p in ordered])])[: len(order)])
+    first, *second = (p[new].view(np.int64) for p in ordered)
     sums = np.add.reduceat(n[order], new) if len(new) else n
-    some = order[new]
-    columns = [first[new].view(np.int64), second[new].view(np.int64), sums, document[some], place[some]]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in COUNTS.split(", ")])
+    columns = [first, sums, *second, *(p[order[new]] for p in places)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in COUNTS.split(", ")[: len(columns)]])
 
 
-def _count(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], known: np.ndarray | None, known_size: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of the given sizes, of those longer than `known_size` only the ones whose parts are all `known`.
+def _count(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], known: dict[int, np.ndarray], pointers: bool) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of the given sizes whose parts are all frequent.
 
-    The phrase of no words stands before every word, so its count is the number of words. A place is the byte where a
-    phrase begins, times 8, plus its number of words.
+    `known` has bitmaps of frequent phrases by their size; a phrase is judged by its parts of the largest such size. The
+    phrase of no words stands before every word, so its count is the number of words. A place is the byte where a phrase
+    begins, times 8, plus its number of words.
     """
     for batch in batches:
         documents, spaces = batch["document"].to_numpy(), batch["space"].to_numpy()
         for row, end, data, offsets in text_chunks(batch["text"], limit=CHUNK):
-            phrases = Phrases(data, offsets, spaces[row:end])
-            if known is not None:
-                at = phrases.begins(known_size)
-                frequent = np.zeros(len(phrases.starts) + 1, bool)
-                frequent[at] = _is_frequent(phrases.prints(at, at + known_size, phrases.text[at])[0], known)
+            phrases = Phrases(data, offsets, spaces[row:end], pointers)
+            frequent = {size: np.zeros(len(phrases.starts), bool) for size in known}
+            for size, bits in known.items():
+                at = phrases.begins(size)
+                frequent[size][at] = _is_frequent(phrases.prints(at, at + size, phrases.text[at])[0], bits)
             for size in sizes:
                 if size:
                     at = phrases.begins(size)
-                    for part in range(size - known_size + 1 if known is not None else 0):
-                        at = at[frequent[at + part]]
+                    part = max((k for k in known if k <= size), default=0)
+                    for step in range(size - part + 1 if part else 0):
+                        at = at[frequent[part][at + step]]
                     texts, n = phrases.text[at], np.ones(len(at), np.int64)
                     place = (phrases.starts[at] - offsets[texts]) * 8 + size
                 else:
                     at, texts, n = phrases.first[:-1], np.arange(end - row), np.diff(phrases.first)
                     place = np.zeros(len(at), np.int64)
-                yield _totals(phrases.prints(at, at + size, texts), n, documents[row + texts], place)
+                yield _totals(phrases.prints(at, at + size, texts), n, *([documents[row + texts], place] if pointers else []))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,14 +162,16 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     spark, path = docs.sparkSession, work_path(docs.sparkSession, "phrases")
     lang, text = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(lang.alias("lang"), text.alias("text"), F.xxhash64(lang).alias("space"), F.xxhash64(F.col(id_col), lang, text).alias("document"))
-    known, known_size = None, 0
-    for sizes in ([0, 1], [2], range(3, max_words + 1)):
-        counted = keyed.select("document", "space", "text").mapInArrow(partial(_count, sizes=sizes, known=known, known_size=known_size), COUNTS)
-        totals = counted.groupBy("print", "check").agg(F.sum("n").alias("n"), F.min_by("place", "document").alias("place"), F.min("document").alias("document"))
-        totals.where(F.col("n") >= min_count).write.parquet(level := f"{path}/{max(sizes, default=0)}-words")
-        found = spark.read.parquet(level)
-        pointers = found if known is None else pointers.union(found)
-        known, known_size = _bitmap(found.where("place & 7 > 0")), max(sizes, default=0)
+    counted = lambda sizes, known, pointers: keyed.select("document", "space", "text").mapInArrow(
+        partial(_count, sizes=sizes, known=known, pointers=pointers), COUNTS if pointers else BARE_COUNTS
+    )
+    known = {}
+    for size in (1, 2):
+        counted([size], known, False).groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("print").write.parquet(f"{path}/{size}")
+        known = known | {size: _bitmap(spark.read.parquet(f"{path}/{size}"))}
+    pointers = counted(range(max_words + 1), known, True).groupBy("print", "check").agg(F.sum("n").alias("n"), F.min_by("place", "document").alias("place"), F.min("document").alias("document"))
+    pointers.where(F.col("n") >= min_count).write.parquet(f"{path}/places")
+    pointers = spark.read.parquet(f"{path}/places")
     places = pointers.groupBy("document").agg(F.collect_list(F.struct("print", "check", "n", "place")).alias("places"))
     # Pointers lead to the document with the smallest hash, so most texts need not be moved.
     last = pointers.agg(F.max("document")).first()[0]
