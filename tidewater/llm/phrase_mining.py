@@ -31,7 +31,7 @@ BREAKS = ".,;:!?\n\v\f\r"
 #: Bits of the map of frequent phrases, as a power of two: 16 MB.
 MAP_BITS = 27
 #: Text hashed at once, in bytes.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 #: Parts in which the phrases of one language are ranked first.
 RANK_PARTS = 256
 
