@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import intake as intake_ops
 from tidewater.plans import commerce, insurance
 from tidewater.sources.tables import read_raw
-from tidewater.streaming import claims_stream, intake_stream, storefront
+from tidewater.streaming import claims_stream, intake_stream, live_table, storefront
 
 
 def _rows(df, cols):
@@ -69,6 +69,28 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     assert _rows(got, cols) == _rows(insurance.claim_fraud_scores(spark, sf001, out=os.path.join(work, "batch")), cols)
 
 
+def test_gold_scores_over_many_batches_restarts_and_replays(spark, sf001):
+    """Twenty batches in two calls: few batches wait at any time, and the gold table ends up equal to the batch job."""
+    work = tempfile.mkdtemp(prefix="score-many-")
+    files = _split_table(spark, sf001, "claim_events", "ingestion_timestamp", 20, work)
+    folder, out = os.path.join(work, "claims", "claim_events.parquet"), os.path.join(work, "out")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(sf001, "policy_events.parquet"), os.path.join(work, "claims"))
+    assert claims_stream.stream_score_claims(spark, os.path.join(work, "claims"), out=out).count() == 0
+    for part in (files[:9], files[9:]):
+        for f in part:
+            shutil.copy(f, os.path.join(folder, f"{files.index(f):02d}.parquet"))
+        got = claims_stream.stream_score_claims(spark, os.path.join(work, "claims"), out=out)
+    history, scores = claims_stream.claim_tables(spark, out)
+    assert len(history._waiting()) < live_table.MERGE_EVERY and not scores._waiting()
+    assert scores.has(0) and scores.has(19) and history.rows().count() == read_raw(spark, sf001, "claim_events").count()
+    expected = insurance.claim_fraud_scores(spark, sf001, out=os.path.join(work, "batch"))
+    assert _rows(spark.table("gold.live_claim_scores"), got.columns) == _rows(got, got.columns) == _rows(expected, got.columns)
+    spark.sql("DROP TABLE gold.live_claim_scores")  # as in a new session without a shared catalog
+    _, rebuilt = claims_stream.claim_tables(spark, out)
+    assert _rows(rebuilt.rows(), got.columns) == _rows(expected, got.columns)
+
+
 def test_stream_inventory_equals_silver(spark, sf001):
     got = storefront.stream_inventory(spark, sf001, out=tempfile.mkdtemp(prefix="inv-stream-"))
     cols = ["product_id", "warehouse_id", "quantity", "last_updated"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
-def _check_name(name: str) -> str:
+def check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
     return name
@@ -59,7 +59,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     Dropping an external table removes only its catalog entry. A managed table
     of the same name (whose data the catalog owns) is left alone and raises.
     """
-    name = _check_name(name)
+    name = check_name(name)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
     if spark.catalog.tableExists(name):
@@ -74,7 +74,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 def tag_table(spark: SparkSession, name: str, props: dict[str, str]) -> None:
     """Record table properties such as the data owner, update time and checks applied."""
-    name = _check_name(name)
+    name = check_name(name)
     items = ", ".join(f"'{k}' = '{str(v).replace(chr(39), '')}'" for k, v in props.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({items})")
 
