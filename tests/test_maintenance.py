@@ -57,8 +57,14 @@ def test_incremental_upsert_equals_full_silver(spark, sf001):
 
 
 def test_refresh_equals_full_daily_metrics(spark, sf001):
-    got = maintenance.refresh_daily_claim_metrics(spark, sf001, out=tempfile.mkdtemp(prefix="refresh-"))
+    out = tempfile.mkdtemp(prefix="refresh-")
+    got = maintenance.refresh_daily_claim_metrics(spark, sf001, cutoff="2025-12-20 00:00:00", out=out)
     assert_same(got, insurance_sql.FACT_CLAIMS_DAILY_SQL, sf001)
+    run = glob.glob(os.path.join(out, "*"))[0]
+    first, second = ({int(f.split("=")[1]) for f in os.listdir(os.path.join(run, "daily", v)) if "=" in f} for v in ("v1", "v2"))
+    touched = {r.date_key for r in spark.read.parquet(os.path.join(run, "refreshed_dates")).where("date_key is not null").collect()}
+    assert second == touched & {r.date_key for r in got.select("date_key").collect()}
+    assert 0 < len(second) < len(first)
 
 
 def test_daily_batch_run_writes_every_table(spark, sf001):

@@ -16,6 +16,7 @@ from tidewater.plans.commerce_model import CommerceModel
 from tidewater.plans.model import AS_OF, CUTOFF, ClaimsModel
 from tidewater.plans.publish import output_dir
 from tidewater.sources import sinks
+from tidewater.sources.partitions import open_table, replace_partitions
 
 # ---------------------------------------------------------------- layouts
 
@@ -133,53 +134,55 @@ def rescore_for_changes(m: ClaimsModel, all_events: DataFrame, new_events: DataF
     return rows, replaced
 
 
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Fact rows with the month they are stored under; those without a date share one."""
+    return fact.withColumn("month", F.coalesce(F.floor(F.col("claim_date_key") / 100), F.lit(0)).cast("int"))
+
+
 def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, as_of=AS_OF, out: str | None = None) -> DataFrame:
     """Recompute the daily claim metrics only for dates touched by claim events ingested at or after ``cutoff``.
 
-    The stored state (fact rows and daily metrics from events before the
-    cutoff) is written first; the refresh rescoring the touched policies,
-    finds the dates whose rows changed, rebuilds those dates from the updated
-    fact and keeps every other stored date as it is. Refreshed dates are
-    recorded beside the result.
+    The stored state (fact rows by month and daily metrics by date, from events before the cutoff) is written first. The
+    refresh rescores the touched policies, finds the dates whose rows changed, and replaces just these dates' partitions
+    of ``gold.daily_claim_metrics``; a date that lost all claims loses its partition. Refreshed dates are recorded beside
+    the tables.
     """
     m_all = ClaimsModel(spark, root, as_of)
     base = output_dir(spark, out, "refresh_daily_claim_metrics")
     events = m_all.claim_events
     before = events.where(_ingested_before(cutoff))
     m_before = ClaimsModel(spark, root, as_of, claim_events=before)
-    fact_v1 = os.path.join(base, "fact_v1")
-    daily_fact_rows(m_before.features, m_before.outcomes_now).write.mode("errorifexists").parquet(fact_v1)
-    stored_fact = spark.read.parquet(fact_v1)
-    daily_v1 = os.path.join(base, "daily_v1")
-    warehouse.fact_claims_daily(stored_fact).write.mode("errorifexists").parquet(daily_v1)
-    stored_daily = spark.read.parquet(daily_v1)
+    fact_name, daily_name = "silver.scored_claims_by_month", "gold.daily_claim_metrics"
+    fact = _by_month(daily_fact_rows(m_before.features, m_before.outcomes_now))
+    open_table(spark, fact_name, fact.schema, "month", os.path.join(base, "fact"))
+    replace_partitions(spark, fact_name, fact, "month", os.path.join(base, "fact", "v1"))
+    stored_fact = spark.table(fact_name)
+    daily = warehouse.fact_claims_daily(stored_fact)
+    columns = daily.columns
+    open_table(spark, daily_name, daily.schema, "date_key", os.path.join(base, "daily"))
+    replace_partitions(spark, daily_name, daily.repartitionByRange("date_key"), "date_key", os.path.join(base, "daily", "v1"))
 
     new_events = events.where(~_ingested_before(cutoff))
     rows_new, replaced = rescore_for_changes(m_all, events, new_events, stored_fact)
-    rows_new = rows_new.persist()
+    rows_new = _by_month(rows_new).persist()
     old_rows = stored_fact.join(replaced, "claim_id", "left_semi")
-    cols = [c for c in DAILY_FACT_COLUMNS if c not in ("claim_id", "policy_id")]
     a, b = old_rows.alias("a"), rows_new.alias("b")
     changed = F.lit(False)
-    for c in cols:
+    for c in [c for c in DAILY_FACT_COLUMNS if c != "claim_id"]:
         changed = changed | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
     diff = a.join(b, F.col("a.claim_id") == F.col("b.claim_id"), "full_outer").where(
         changed | F.col("a.claim_id").isNull() | F.col("b.claim_id").isNull()
     )
-    touched = (
-        diff.select(F.col("a.claim_date_key").alias("date_key")).unionByName(diff.select(F.col("b.claim_date_key").alias("date_key")))
-        .where(F.col("date_key").isNotNull()).distinct()
-    )
-    fact_v2 = stored_fact.join(replaced, "claim_id", "left_anti").unionByName(rows_new.select(*stored_fact.columns))
-    fact_v2_path = os.path.join(base, "fact_v2")
-    fact_v2.write.mode("errorifexists").parquet(fact_v2_path)
-    fact_v2 = spark.read.parquet(fact_v2_path)
-    touched_path = os.path.join(base, "refreshed_dates")
-    touched.write.mode("errorifexists").parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
-    recomputed = warehouse.fact_claims_daily(fact_v2.join(touched.select(F.col("date_key").alias("claim_date_key")), "claim_date_key", "left_semi"))
-    kept = stored_daily.join(touched, "date_key", "left_anti")
-    daily_v2 = os.path.join(base, "daily_v2")
-    kept.unionByName(recomputed).write.mode("errorifexists").parquet(daily_v2)
+    both = F.explode(F.array(*[F.struct(*[F.col(f"{side}.{c}").alias(c) for c in ("claim_id", "claim_date_key", "month")]) for side in "ab"]))
+    dates = diff.select(both.alias("row")).where("row.claim_id is not null").select(F.col("row.claim_date_key").alias("date_key"), "row.month").distinct()
+    dates_path = os.path.join(base, "refreshed_dates")
+    dates.write.mode("errorifexists").parquet(dates_path)
+    dates = spark.read.parquet(dates_path)
+    days, months = [sorted(r[0] for r in dates.select(c).where(F.col(c).isNotNull()).distinct().collect()) for c in ("date_key", "month")]
+
+    fact_now = stored_fact.where(F.col("month").isin(months)).join(replaced, "claim_id", "left_anti").unionByName(rows_new.where(F.col("month").isin(months)))
+    replace_partitions(spark, fact_name, fact_now, "month", os.path.join(base, "fact", "v2"), emptied=months)
     rows_new.unpersist()
-    return spark.read.parquet(daily_v2)
+    touched = spark.table(fact_name).where(F.col("month").isin(months) & F.col("claim_date_key").isin(days))
+    replace_partitions(spark, daily_name, warehouse.fact_claims_daily(touched).repartitionByRange("date_key"), "date_key", os.path.join(base, "daily", "v2"), emptied=days)
+    return spark.table(daily_name).select(*columns)
