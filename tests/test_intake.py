@@ -45,7 +45,7 @@ def test_landed_events_carry_all_fields_and_stamps(spark):
     assert landed["extra"] == {"k": 1} and landed["claim_amount"] is None
     assert landed["ingestion_timestamp"] == "2025-01-02T03:04:09.000000"
     out = tempfile.mkdtemp(prefix="intake-out-")
-    intake.write_intake_outputs(processed, out)
+    intake.write_events(processed, out)
     files = [os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "landed")) for f in fs if f.endswith(".txt")]
     assert any("route=claims" in f and "hour=03" in f for f in files)
     q = spark.read.parquet(os.path.join(out, "quarantine"))
@@ -66,7 +66,7 @@ def test_landed_events_reach_silver_through_files(spark, sf001):
     out = tempfile.mkdtemp(prefix="landed-")
     raw = __import__("tidewater.sources.tables", fromlist=["x"]).read_raw(spark, sf001, "intake_requests")
     processed = ops.process_requests(raw)
-    intake.write_intake_outputs(processed, out)
+    intake.write_events(processed, out)
     landed = os.path.join(out, "landed")
     claims = read_json_tree(spark, os.path.join(landed, "route=claims"), CLAIM_EVENT)
     accepted_claims = processed.where("status_code = 202 AND route = 'claims'").count()
@@ -88,3 +88,30 @@ def test_bodies_are_one_whole_object_and_numbers_keep_their_text(spark):
     assert [r.status_code for r in got] == [500, 500, 202, 202]
     assert got[2].route == "b"
     assert got[3].event_hash == hashlib.md5(b"1.501.50None").hexdigest()
+
+
+def test_a_number_is_hashed_as_its_own_field_writes_it(spark):
+    # Made-up requests whose nested objects, texts and repeated names hold other forms of the same number.
+    bodies = {
+        '{"event_type":"a","policy_id":1.50,"x":{"policy_id":1.5}}': b"1.50NoneNone",
+        '{"x":[{"policy_id":1.5}],"event_type":"a","policy_id" : 1.500 }': b"1.500NoneNone",
+        '{"event_type":"a","policy_id":1.50,"policy_id":1.5,"x":"\\"policy_id\\":1.500 } ["}': b"1.5NoneNone",
+        '{"event_type":"a","policy_id":1e2,"claim_id":"1.0","timestamp":7}': b"1e21.07",
+        '{"event_type":"a","policy_id":true,"claim_id":null}': b"trueNoneNone",
+    }
+    rows = spark.createDataFrame([(str(i), "ingest-policy", b) for i, b in enumerate(bodies)], "request_id string, endpoint string, body string")
+    got = ops.process_requests(rows.withColumn("received_at", F.lit("2025-01-01").cast("timestamp"))).orderBy("request_id").collect()
+    assert [r.event_hash for r in got] == [hashlib.md5(text).hexdigest() for text in bodies.values()]
+
+
+def test_receipts_of_each_run_are_appended_once(spark):
+    out, root = tempfile.mkdtemp(prefix="receipts-"), tempfile.mkdtemp(prefix="requests-")
+    requests = [("r1", "ingest-policy", '{"event_type":"a"}'), ("r2", "ingest-claim", "{}"), ("r3", "other", "x")]
+    spark.createDataFrame(requests, "request_id string, endpoint string, body string").withColumn("received_at", F.lit("2025-01-01").cast("timestamp")).write.parquet(f"{root}/intake_requests.parquet")
+    for run in ("monday", "monday", "tues'day", None):
+        assert sorted(r.request_id for r in intake.intake_events(spark, root, out=out, run_id=run).collect()) == ["r1", "r2", "r3"]
+    count = lambda: sorted(r["count"] for r in spark.table(intake.RECEIPTS_TABLE).groupBy("run_id").count().collect())
+    assert count() == [3, 3, 3]
+    spark.sql(f"DROP TABLE {intake.RECEIPTS_TABLE}")  # as in a new session without a shared catalog
+    intake.intake_events(spark, root, out=out, run_id="tues'day")
+    assert count() == [3, 3, 3]

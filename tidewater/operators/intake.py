@@ -63,14 +63,20 @@ def _text(x: Column) -> Column:
 def _as_written(body: Column, v: Column, field: str) -> Column:
     """A field's text as ``_text`` gives it, but a number the way the body writes it (1.50 stays 1.50).
 
-    Parsing normalises numbers, so their text is looked up in the body: the last number behind the field's name that
-    has the parsed value.
+    Parsing normalises numbers, so their text is looked up in the body: the number behind the field's name outside all
+    nested objects and arrays. Of a repeated name the last one counts.
     """
     value = F.try_variant_get(v, _path(field), "variant")
-    text = _text(value)
-    numbers = F.regexp_extract_all(body, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
-    return F.coalesce(F.when(F.schema_of_variant(value) != "STRING", F.try_element_at(same, F.lit(-1))), text)
+    named = rf'"{field}"\s*:\s*-?[0-9][0-9.eE+-]*'
+    unescaped = F.regexp_replace(body, r"\\.", "")
+    tokens = F.regexp_extract_all(unescaped, F.lit(rf'{named}|"[^"]*"|[{{}}\[\]]'), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+    follow = lambda state, token: F.struct(
+        (state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+        F.when((state["depth"] == 1) & token.rlike(rf"^{named}$"), token).otherwise(state["found"]).alias("found"),
+    )
+    number = F.aggregate(tokens, start, follow, lambda state: F.regexp_extract(state["found"], r"[-0-9][0-9.eE+-]*$", 0))
+    return F.coalesce(F.when(F.schema_of_variant(value).rlike("INT|DECIMAL|DOUBLE|FLOAT"), number), _text(value))
 
 
 def event_fingerprint(body: Column, v: Column, fields=FINGERPRINT_FIELDS) -> Column:

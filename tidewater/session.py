@@ -68,9 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for a job's own outputs."""
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A folder under the checkpoint root that all runs share."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "tidewater-work", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(root, "tidewater-work", name)
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder under the checkpoint root for a job's own outputs."""
+    return shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
