@@ -189,3 +189,22 @@ def test_truncated_average_option(spark):
     types = dim_claim_type(spark)
     assert claims_by_risk_category(fact, types).first().avg_fraud_score == 12.5
     assert claims_by_risk_category(fact, types, truncate_avg=True).first().avg_fraud_score == 12.0
+
+
+def test_constraints_of_small_tables(spark):
+    from tidewater.operators.quality import audit_constraints
+
+    tables = {
+        "parent": spark.createDataFrame([(1, "a"), (2, "b"), (2, "toolong"), (None, None), (None, "b")], "id int, name string"),
+        "child": spark.createDataFrame([(1,), (3,), (3,), (None,)], "parent_id int"),
+        "empty": spark.createDataFrame([], "id int"),
+    }
+    rules = {
+        "parent": {"not_null": {"id": None}, "unique": {"id": None, "name": None}, "max_length": {"name": 3}},
+        "child": {"foreign_key": {"parent_id": ("parent", "id")}}, "empty": {"unique": {"id": None}},
+    }
+    report = audit_constraints(tables, rules)
+    assert {tuple(r) for r in report.collect()} == {
+        ("parent", "not_null", "id", 2, 5), ("parent", "unique", "id", 2, 5), ("parent", "unique", "name", 2, 5), ("parent", "max_length", "name", 1, 5),
+        ("child", "foreign_key", "parent_id", 2, 4), ("empty", "unique", "id", 0, 0),
+    }

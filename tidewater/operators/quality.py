@@ -7,6 +7,7 @@ counts in one aggregate, unpivoted to ``(entity, check_name, violations, total)`
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,39 +75,37 @@ def customer_checks() -> dict[str, Column]:
     }
 
 
-def check_not_null(df: DataFrame, table: str, cols) -> DataFrame:
-    return _audit_rows(df, table, "not_null", {c: F.col(c).isNull() for c in cols})
+def audit_constraints(tables: Mapping[str, DataFrame], constraints: Mapping[str, Mapping[str, Mapping]]) -> DataFrame:
+    """Violations of the declared constraints of several tables: table_name, check_name, column_name, violations, total.
 
+    ``constraints`` has, per table and check, the columns with what the check needs: ``not_null`` and ``unique`` nothing,
+    ``max_length`` a number of characters, ``foreign_key`` the table and column referred to. For ``unique`` all rows count
+    whose value occurs more than once; a null value is neither repeated nor an orphan.
 
-def check_max_length(df: DataFrame, table: str, limits: Mapping[str, int]) -> DataFrame:
-    return _audit_rows(df, table, "max_length", {c: F.char_length(F.col(c)) > n for c, n in limits.items()})
-
-
-def _audit_rows(df: DataFrame, table: str, check: str, conds: Mapping[str, Column]) -> DataFrame:
-    counted = count_violations(df, table, conds)
-    return counted.select(
-        F.col("entity").alias("table_name"), F.lit(check).alias("check_name"), F.col("check_name").alias("column_name"),
-        "violations", "total",
-    )
-
-
-def check_unique(df: DataFrame, table: str, col: str) -> DataFrame:
-    """Rows whose non-null value occurs more than once."""
-    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    dup = F.when(F.col(col).isNotNull() & (F.col("n") > 1), F.col("n"))
-    return per_value.agg(
-        F.coalesce(F.sum(dup), F.lit(0)).cast("long").alias("violations"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total")
-    ).select(F.lit(table).alias("table_name"), F.lit("unique").alias("check_name"), F.lit(col).alias("column_name"), "violations", "total")
-
-
-def check_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-null key has no parent row; a null key is not an orphan."""
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    matched = child.select(col).join(keys, col, "left")
-    return matched.agg(
-        F.count_if(F.col(col).isNotNull() & F.col("_hit").isNull()).cast("long").alias("violations"),
-        F.count(F.lit(1)).cast("long").alias("total"),
-    ).select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"), F.lit(col).alias("column_name"), "violations", "total")
+    Each table is read once. Its rows give one item per constraint, tagged with the constraint's number, and a single
+    aggregation by constraint and value counts items in every scan task before it shuffles them.
+    """
+    checks = [(table, check, column, need) for table, own in constraints.items() for check, columns in own.items() for column, need in columns.items()]
+    none, one, text = F.lit(0).cast("long"), F.lit(1).cast("long"), F.lit(None).cast("string")
+    item = lambda no, value, rows, parents, bad: F.struct(F.lit(no).alias("no"), value.alias("value"), rows.alias("rows"), parents.alias("parents"), bad.cast("long").alias("bad"))
+    items: dict[str, list[Column]] = {}
+    for no, (table, check, column, need) in enumerate(checks):
+        value, own = F.col(column), items.setdefault(table, [])
+        if check == "not_null":
+            own.append(item(no, text, one, none, value.isNull()))
+        elif check == "max_length":
+            own.append(item(no, text, one, none, F.coalesce(F.char_length(value) > need, F.lit(False))))
+        else:
+            own.append(item(no, value.cast("string"), one, none, none))
+        if check == "foreign_key":
+            items.setdefault(need[0], []).append(item(no, F.col(need[1]).cast("string"), none, one, none))
+    tagged = reduce(DataFrame.unionByName, [tables[table].select(F.explode(F.array(*own)).alias("item")).select("item.*") for table, own in items.items()])
+    counted = tagged.groupBy("no", "value").agg(*[F.sum(c).alias(c) for c in ("rows", "parents", "bad")])
+    of = lambda check: F.col("no").isin([no for no, row in enumerate(checks) if row[1] == check]) & F.col("value").isNotNull()
+    violations = F.when(of("unique"), F.when(F.col("rows") > 1, F.col("rows"))).when(of("foreign_key"), F.when(F.col("parents") == 0, F.col("rows"))).otherwise(F.col("bad"))
+    found = counted.groupBy("no").agg(F.sum(violations).alias("violations"), F.sum("rows").alias("total"))
+    names = tagged.sparkSession.createDataFrame([(no, *row[:3]) for no, row in enumerate(checks)], "no int, table_name string, check_name string, column_name string")
+    return names.join(found, "no", "left").select("table_name", "check_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("violations", "total")])
 
 
 def check_range(df: DataFrame, name: str, cond: Column) -> DataFrame:

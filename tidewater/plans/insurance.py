@@ -252,6 +252,8 @@ def warehouse_objects(m: ClaimsModel) -> dict[str, DataFrame]:
 def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None, database: str = "dw_insurance") -> DataFrame:
     """Write the six star tables as named tables, create the three views, report each object's size.
 
+    The tables change only when they are loaded, so each view reads the rows computed for it by this load.
+
     Surrogate keys of natural keys that ``database`` already holds are kept;
     new natural keys are numbered after them.
     """
@@ -267,70 +269,47 @@ def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
         sinks.register_table(spark, f"{database}.{name}", path)
         written[name] = spark.read.parquet(path)
         rows.append((name, "table", written[name].count()))
-    fact, dims = written["fact_claims"], written
     views = {
-        "vw_claims_by_risk_category": warehouse.claims_by_risk_category(fact, dims["dim_claim_type"]),
-        "vw_customer_claim_history": warehouse.customer_claim_history(dims["dim_customer"], fact),
-        "vw_monthly_claims_trend": warehouse.monthly_claims_trend(fact, dims["dim_date"]),
-    }
-    view_sql = {
-        "vw_claims_by_risk_category": f"""
-            SELECT f.fraud_risk_category, f.claim_type_key, FIRST(t.claim_type) AS claim_type, COUNT(*) AS claim_count,
-                   CAST(SUM(f.claim_amount) AS DECIMAL(22,2)) AS total_amount, AVG(CAST(f.fraud_score AS DOUBLE)) AS avg_fraud_score,
-                   COUNT_IF(f.fraud_confirmed) AS confirmed_fraud_count
-            FROM {database}.fact_claims f JOIN {database}.dim_claim_type t ON f.claim_type_key = t.claim_type_key
-            GROUP BY f.fraud_risk_category, f.claim_type_key""",
-        "vw_customer_claim_history": f"""
-            SELECT c.customer_key, c.customer_id, c.customer_name, COUNT(f.claim_key) AS total_claims,
-                   CAST(SUM(f.claim_amount) AS DECIMAL(22,2)) AS total_claim_amount, COUNT_IF(f.fraud_confirmed) AS fraud_count,
-                   AVG(CAST(f.fraud_score AS DOUBLE)) AS avg_fraud_score
-            FROM {database}.dim_customer c LEFT JOIN {database}.fact_claims f ON c.customer_key = f.customer_key
-            GROUP BY c.customer_key, c.customer_id, c.customer_name""",
-        "vw_monthly_claims_trend": f"""
-            SELECT d.year, d.month, COUNT(*) AS claim_count, CAST(SUM(f.claim_amount) AS DECIMAL(22,2)) AS total_amount,
-                   AVG(CAST(f.fraud_score AS DOUBLE)) AS avg_fraud_score
-            FROM {database}.fact_claims f JOIN {database}.dim_date d ON f.claim_date_key = d.date_key
-            GROUP BY d.year, d.month""",
+        "vw_claims_by_risk_category": warehouse.claims_by_risk_category(written["fact_claims"], written["dim_claim_type"]),
+        "vw_customer_claim_history": warehouse.customer_claim_history(written["dim_customer"], written["fact_claims"]),
+        "vw_monthly_claims_trend": warehouse.monthly_claims_trend(written["fact_claims"], written["dim_date"]),
     }
-    for name, sql in view_sql.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
-        rows.append((name, "view", views[name].count()))
+    for name, rows_of_view in views.items():
+        path = os.path.join(out, name, stamp)
+        sinks.write_layer(rows_of_view, path)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+        rows.append((name, "view", spark.table(f"{database}.{name}").count()))
     return spark.createDataFrame(rows, "object_name string, object_kind string, row_count bigint")
 
 
+#: What the star's tables declare, by table, check and column.
+STAR_CONSTRAINTS = {
+    "dim_customer": {
+        "not_null": {"customer_key": None, "customer_id": None}, "unique": {"customer_key": None, "customer_id": None},
+        "max_length": {"customer_id": 50, "customer_name": 255, "location": 255},
+    },
+    "dim_policy": {
+        "not_null": {"policy_key": None, "policy_id": None}, "unique": {"policy_key": None, "policy_id": None},
+        "max_length": {"policy_id": 50, "policy_number": 100},
+    },
+    "dim_claim_type": {
+        "not_null": {"claim_type_key": None, "claim_type": None}, "unique": {"claim_type_key": None, "claim_type": None},
+        "max_length": {"claim_type": 50},
+    },
+    "dim_date": {"not_null": {"date_key": None, "full_date": None}, "unique": {"date_key": None, "full_date": None}},
+    "fact_claims": {
+        "not_null": {"claim_key": None, "claim_id": None}, "unique": {"claim_key": None, "claim_id": None},
+        "foreign_key": {
+            "policy_key": ("dim_policy", "policy_key"), "customer_key": ("dim_customer", "customer_key"), "claim_type_key": ("dim_claim_type", "claim_type_key"),
+            "claim_date_key": ("dim_date", "date_key"), "processing_date_key": ("dim_date", "date_key"),
+        },
+    },
+}
+
+
 def key_integrity_audit(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Constraint audit of the star as a violation report."""
-    m = ClaimsModel(spark, root, as_of)
-    t = warehouse_objects(m)
-    parts = [
-        quality.check_not_null(t["dim_customer"], "dim_customer", ["customer_key", "customer_id"]),
-        quality.check_not_null(t["dim_policy"], "dim_policy", ["policy_key", "policy_id"]),
-        quality.check_not_null(t["dim_claim_type"], "dim_claim_type", ["claim_type_key", "claim_type"]),
-        quality.check_not_null(t["dim_date"], "dim_date", ["date_key", "full_date"]),
-        quality.check_not_null(t["fact_claims"], "fact_claims", ["claim_key", "claim_id"]),
-    ]
-    for table, col in [
-        ("dim_customer", "customer_key"), ("dim_customer", "customer_id"), ("dim_policy", "policy_key"),
-        ("dim_policy", "policy_id"), ("dim_claim_type", "claim_type_key"), ("dim_claim_type", "claim_type"),
-        ("dim_date", "date_key"), ("dim_date", "full_date"), ("fact_claims", "claim_key"), ("fact_claims", "claim_id"),
-    ]:
-        parts.append(quality.check_unique(t[table], table, col))
-    fact = t["fact_claims"]
-    for col, parent, pcol in [
-        ("policy_key", "dim_policy", "policy_key"), ("customer_key", "dim_customer", "customer_key"),
-        ("claim_type_key", "dim_claim_type", "claim_type_key"), ("claim_date_key", "dim_date", "date_key"),
-        ("processing_date_key", "dim_date", "date_key"),
-    ]:
-        parts.append(quality.check_foreign_key(fact, "fact_claims", col, t[parent], pcol))
-    parts += [
-        quality.check_max_length(t["dim_customer"], "dim_customer", {"customer_id": 50, "customer_name": 255, "location": 255}),
-        quality.check_max_length(t["dim_policy"], "dim_policy", {"policy_id": 50, "policy_number": 100}),
-        quality.check_max_length(t["dim_claim_type"], "dim_claim_type", {"claim_type": 50}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.audit_constraints(warehouse_objects(ClaimsModel(spark, root, as_of)), STAR_CONSTRAINTS)
 
 
 def assign_policy_keys(spark: SparkSession, root: str, cutoff=CUTOFF, as_of=AS_OF, out: str | None = None) -> DataFrame:
