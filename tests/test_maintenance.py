@@ -76,6 +76,20 @@ def test_daily_batch_run_writes_every_table(spark, sf001):
     assert rows["claim_fraud_scores"].row_count == insurance.fraud_score_summary(spark, sf001).agg(F.sum("claim_count")).first()[0]
     again = {r.table_name: r.row_count for r in batch.daily_batch_run(spark, sf001, out=out).collect()}
     assert again == {k: v.row_count for k, v in rows.items()}
+    assert spark.table("dw_insurance.vw_monthly_claims_trend").count() > 0
+    assert glob.glob(os.path.join(out, "*", "policies_silver*", "policies_quality"))
+
+
+def test_a_failed_step_is_reported_with_its_error(spark, sf001):
+    from tidewater.plans import batch
+
+    root, out = tempfile.mkdtemp(prefix="partial-"), tempfile.mkdtemp(prefix="batch-")
+    for name in ("order_extract", "product_extract", "customer_extract", "inventory_updates", "policy_events"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    status = {r.table_name: r.status for r in batch.daily_batch_run(spark, root, out=out).collect()}
+    assert {n for n, s in status.items() if s == "SUCCESS"} == {"policies_silver", "orders_silver", "products_silver", "customers_silver", "inventory_silver"}
+    errors = {r.table_name: r.error for r in spark.read.parquet(os.path.join(out, "run_audit")).collect()}
+    assert "claim_events" in errors["claims_silver"] and "claims_silver" in errors["claim_fraud_scores"] and errors["orders_silver"] is None
 
 
 def test_reload_keeps_surrogate_keys(spark, sf001):

@@ -6,76 +6,62 @@ import os
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import warehouse
-from tidewater.plans.commerce_model import CommerceModel
-from tidewater.plans.model import AS_OF, ClaimsModel, stored_keys
+from tidewater.plans import commerce, insurance
+from tidewater.plans.model import AS_OF
 from tidewater.plans.publish import output_dir
-from tidewater.sources import sinks
 
-
-def _write_counted(spark: SparkSession, df: DataFrame, path: str, table: str) -> tuple[int, int, bool]:
-    """Write ``df`` while counting its rows in the same pass; verify the count read back from storage."""
-    obs = Observation(f"rows_{table.replace('.', '_')}_{int(time.time() * 1e6)}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    written = int(obs.get["rows"])
-    back = spark.read.parquet(path)
-    sinks.register_table(spark, table, path)
-    return written, len(back.columns), back.count() == written
+WAREHOUSE = "dw_insurance"
+STAR_TABLES = ("dim_customer", "dim_policy", "dim_claim_type", "dim_date", "fact_claims", "fact_claims_daily")
 
 
 def daily_batch_run(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
     """Run all silver, gold and warehouse jobs in order and report each written table.
 
-    Gold reads the silver tables just written, and the warehouse reads gold.
-    A failed step is reported as FAILED and its dependants are skipped as
-    FAILED too; unrelated steps still run. The summary is appended to an
-    audit table beside the outputs.
+    Gold and warehouse read the silver tables just written. A step that fails, or needs one that did, is reported as
+    FAILED; unrelated steps still run. The summary is appended to an audit table beside the outputs, with the error of
+    each failed step.
     """
     base = output_dir(spark, out, "daily_batch_run")
     stamp = str(int(time.time() * 1000))
-    results: list[tuple[str, int, int, str]] = []
-    written: dict[str, DataFrame] = {}
+    results: list[tuple[str, int, int, str, str | None]] = []
+    done: set[str] = set()
 
-    def step(name: str, table: str, build: Callable[[], DataFrame], needs: tuple[str, ...] = ()) -> None:
-        if any(n not in written for n in needs):
-            results.append((name, 0, 0, "FAILED"))
-            return
+    def step(tables: dict[str, str], job: Callable[[], dict[str, int]], needs: tuple[str, ...] = ()) -> None:
+        """Run a job that returns the rows it wrote, by reported name, and read them back from the `tables` it registered."""
         try:
-            path = os.path.join(base, name, stamp)
-            rows, cols, ok = _write_counted(spark, build(), path, table)
-            written[name] = spark.read.parquet(path)
-            results.append((name, rows, cols, "SUCCESS" if ok else "FAILED"))
-        except Exception:
-            results.append((name, 0, 0, "FAILED"))
+            if missing := [n for n in needs if n not in done]:
+                raise RuntimeError(f"not run, since these steps failed: {', '.join(missing)}")
+            written = job()
+            for name, table in tables.items():
+                back = spark.table(table)
+                same = back.count() == written[name]
+                results.append((name, written[name], len(back.columns), "SUCCESS" if same else "FAILED", None if same else "the table read back has other rows"))
+                done.update([name] if same else [])
+        except Exception as error:
+            known = {r[0] for r in results}
+            results.extend((name, 0, 0, "FAILED", f"{type(error).__name__}: {error}"[:2000]) for name in tables if name not in known)
+
+    def single(name: str, table: str, job: Callable[..., DataFrame], needs: tuple[str, ...] = (), **options) -> None:
+        step({name: table}, lambda: {name: job(spark, root, out=base, **options).count()}, needs)
 
-    claims = ClaimsModel(spark, root, as_of)
-    shop = CommerceModel(spark, root, as_of)
-    step("policies_silver", "silver.policies", lambda: claims.silver_policies)
-    step("claims_silver", "silver.claims", lambda: claims.silver_claims)
-    step("orders_silver", "silver.orders", lambda: shop.orders)
-    step("products_silver", "silver.products", lambda: shop.products)
-    step("customers_silver", "silver.customers", lambda: shop.customers)
-    step("inventory_silver", "silver.inventory", lambda: shop.inventory)
-    gold = None
-    if "policies_silver" in written and "claims_silver" in written:
-        gold = ClaimsModel(spark, root, as_of, silver_policies=written["policies_silver"], silver_claims=written["claims_silver"], known_keys=stored_keys(spark, "dw_insurance"))
-    step("claim_fraud_scores", "gold.claims_fraud_scores", lambda: gold.scores, ("policies_silver", "claims_silver"))
-    objects = ["dim_customer", "dim_policy", "dim_claim_type", "dim_date", "fact_claims", "fact_claims_daily"]
-    builders = {
-        "dim_customer": lambda: gold.dim_customer,
-        "dim_policy": lambda: gold.dim_policy,
-        "dim_claim_type": lambda: gold.dim_claim_type,
-        "dim_date": lambda: gold.dim_date,
-        "fact_claims": lambda: gold.fact,
-        "fact_claims_daily": lambda: warehouse.fact_claims_daily(written["fact_claims"]),
-    }
-    for name in objects:
-        needs = ("claim_fraud_scores",) + (("fact_claims",) if name == "fact_claims_daily" else ())
-        step(name, f"dw_insurance.{name}", builders[name], needs)
-    summary = spark.createDataFrame(results, "table_name string, row_count bigint, column_count int, status string")
+    single("policies_silver", "silver.policies", insurance.policies_silver, as_of=as_of)
+    single("claims_silver", "silver.claims", insurance.claims_silver, as_of=as_of)
+    single("orders_silver", "silver.orders", commerce.orders_silver, as_of=as_of)
+    single("products_silver", "silver.products", commerce.products_silver)
+    single("customers_silver", "silver.customers", commerce.customers_silver)
+    single("inventory_silver", "silver.inventory", commerce.inventory_silver, as_of=as_of)
+    silver = ("policies_silver", "claims_silver")
+    layers = {"silver_policies": spark.table("silver.policies"), "silver_claims": spark.table("silver.claims")} if done.issuperset(silver) else {}
+    single("claim_fraud_scores", "gold.claims_fraud_scores", insurance.claim_fraud_scores, silver, as_of=as_of, **layers)
+    step(
+        {name: f"{WAREHOUSE}.{name}" for name in STAR_TABLES},
+        lambda: {r.object_name: r.row_count for r in insurance.warehouse_load(spark, root, as_of, base, WAREHOUSE, **layers).collect()},
+        ("claim_fraud_scores",),
+    )
+    summary = spark.createDataFrame(results, "table_name string, row_count bigint, column_count int, status string, error string")
     audit = os.path.join(out, "run_audit") if out else os.path.join(base, "run_audit")
     summary.withColumn("run_started", F.lit(stamp)).write.mode("append").parquet(audit)
-    return summary
+    return summary.drop("error")

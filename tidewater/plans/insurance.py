@@ -58,10 +58,10 @@ def insurance_quality_checks(spark: SparkSession, root: str, as_of=AS_OF) -> Dat
 # ---------------------------------------------------------------- fraud
 
 
-def claim_fraud_scores(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+def claim_fraud_scores(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None, **layers: DataFrame) -> DataFrame:
     """Gold fraud scores, one row per current claim; written, registered as ``gold.claims_fraud_scores``,
-    with the per-category summary written beside it."""
-    m = ClaimsModel(spark, root, as_of)
+    with the per-category summary written beside it. ``layers`` replaces layers of the model, such as stored silver tables."""
+    m = ClaimsModel(spark, root, as_of, **layers)
     out = output_dir(spark, out, "claim_fraud_scores")
     table = publish_table(spark, m.scores, out, "claims_fraud_scores", "gold", checks=["fraud_rules_v1"])
     sinks.write_layer(fraud.fraud_summary(table), os.path.join(out, "fraud_summary"))
@@ -249,15 +249,16 @@ def warehouse_objects(m: ClaimsModel) -> dict[str, DataFrame]:
     }
 
 
-def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None, database: str = "dw_insurance") -> DataFrame:
+def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None, database: str = "dw_insurance", **layers: DataFrame) -> DataFrame:
     """Write the six star tables as named tables, create the three views, report each object's size.
 
-    The tables change only when they are loaded, so each view reads the rows computed for it by this load.
+    The tables change only when they are loaded, so each view reads the rows computed for it by this load. ``layers``
+    replaces layers of the model, such as stored silver tables.
 
     Surrogate keys of natural keys that ``database`` already holds are kept;
     new natural keys are numbered after them.
     """
-    m = ClaimsModel(spark, root, as_of, known_keys=stored_keys(spark, database))
+    m = ClaimsModel(spark, root, as_of, known_keys=stored_keys(spark, database), **layers)
     out = output_dir(spark, out, "warehouse_load")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []
