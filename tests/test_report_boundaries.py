@@ -1,5 +1,7 @@
 """Cases at the edges of reports, table registration and stream sources."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tidewater.operators import keys
@@ -45,3 +47,24 @@ def test_orders_without_status_count_as_new_revenue(spark, sf001, tmp_path):
         orders.withColumn("OrderStatus", F.lit(status).cast("string")).write.parquet(f"{root}/order_extract.parquet")
         steps[status] = [(r.step, r.amount) for r in commerce_reports.revenue_waterfall(spark, root).collect()]
     assert steps[None] == steps["Delivered"]
+
+
+def test_furthest_stages_of_random_users(spark):
+    """One user has a third of all events; many share a time."""
+    import random
+
+    from tidewater.plans.commerce_reports import FUNNEL_STAGES, furthest_stages
+
+    chance, start = random.Random(3), dt.datetime(2025, 1, 1)
+    user = lambda: "hot" if chance.random() < 0.33 else f"u{chance.randrange(60)}"
+    rows = [(user(), start + dt.timedelta(minutes=20 * chance.randrange(400)), chance.choice([" Visit", "CART", "checkout", "purchase", "other"])) for _ in range(700)]
+    found = {r.user_id: r.reached for r in furthest_stages(spark.createDataFrame([*rows, *rows[:50], (None, start, "visit")], "user_id string, ts timestamp, stage string")).collect()}
+    for name in {u for u, _, stage in rows if stage != "other"}:
+        since, reached = dt.datetime.min, 0
+        for stage in FUNNEL_STAGES:
+            times = [t for u, t, s in rows if u == name and s.strip().lower() == stage and t >= since]
+            if not times:
+                break
+            since, reached = min(times), reached + 1
+        assert found.pop(name) == reached
+    assert not found

@@ -234,35 +234,31 @@ def repeat_rate_trend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 FUNNEL_STAGES = ("visit", "cart", "checkout", "purchase")
 
 
-def acquisition_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Users reaching each stage in order: each stage at or after the first time the previous one was reached.
+def furthest_stages(events: DataFrame, stages: tuple[str, ...] = FUNNEL_STAGES) -> DataFrame:
+    """(user_id, reached): how many stages each user has gone through in order, each at or after the one before.
 
-    Per user, the first visit is a ``min``; each later stage joins its events
-    to the one-row-per-user time of the previous stage and takes the ``min`` of
-    the events at or after it. Every step is a join against one row per user
-    and a combining aggregate, so no user's events are gathered in one place.
+    The events of one hour are a step that leads from each stage a user may have reached before to the one reached after.
+    Steps are combined in order of time, so a very active user's events are dealt out by the hour and only their steps
+    meet. Repeated events change nothing.
     """
-    ev = CommerceModel(spark, root, as_of).web_events
-    ev = ev.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"]).select(
-        "user_id", "ts", F.lower(F.trim("stage")).alias("stage")
-    ).where(F.col("stage").isin(*FUNNEL_STAGES))
-    reached = ev.where(F.col("stage") == FUNNEL_STAGES[0]).groupBy("user_id").agg(F.min("ts").alias("t"))
-    counts = [reached.select(F.lit(1).alias("stage_order"), F.lit(FUNNEL_STAGES[0]).alias("stage"), F.col("user_id"))]
-    for i, stage in enumerate(FUNNEL_STAGES[1:], start=2):
-        nxt = ev.where(F.col("stage") == stage).join(reached.withColumnRenamed("t", "_prev"), "user_id").where(F.col("ts") >= F.col("_prev"))
-        reached = nxt.groupBy("user_id").agg(F.min("ts").alias("t"))
-        counts.append(reached.select(F.lit(i).alias("stage_order"), F.lit(stage).alias("stage"), F.col("user_id")))
-    users = counts[0]
-    for c in counts[1:]:
-        users = users.unionByName(c)
-    per = users.groupBy("stage_order", "stage").agg(F.count(F.lit(1)).alias("users"))
-    spine = spark.createDataFrame([(i + 1, st) for i, st in enumerate(FUNNEL_STAGES)], "stage_order int, stage string")
-    rows = spine.join(per, ["stage_order", "stage"], "left").select("stage_order", "stage", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+    number = F.array_position(F.array(*map(F.lit, stages)), F.lower(F.trim("stage"))).cast("int")
+    known = events.where(F.col("user_id").isNotNull()).select("user_id", "ts", number.alias("no")).where("no > 0")
+    hours = known.groupBy("user_id", F.date_trunc("hour", "ts").alias("hour")).agg(F.array_sort(F.collect_set(F.struct("ts", "no"))).alias("events"))
+    advance = lambda leads, event: F.transform(leads, lambda stage: F.when(stage == event["no"] - 1, event["no"]).otherwise(stage))
+    steps = hours.select("user_id", "hour", F.aggregate("events", F.array(*map(F.lit, range(len(stages) + 1))), advance).alias("leads"))
+    ordered = F.array_sort(F.collect_list(F.struct("hour", "leads")))
+    return steps.groupBy("user_id").agg(F.aggregate(ordered, F.lit(0), lambda stage, step: F.element_at(step["leads"], stage + 1)).alias("reached"))
+
+
+def acquisition_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Users reaching each storefront stage in order, with the drop-off from stage to stage."""
+    users = furthest_stages(CommerceModel(spark, root, as_of).web_events)
+    stages = range(1, len(FUNNEL_STAGES) + 1)
+    row = lambda i: F.struct(F.lit(i).alias("stage_order"), F.lit(FUNNEL_STAGES[i - 1]).alias("stage"), F.count_if(F.col("reached") >= i).alias("users"))
+    rows = users.agg(F.array(*map(row, stages)).alias("rows")).select(F.explode("rows").alias("row")).select("row.*")
     prev_users = F.lag("users").over(Window.partitionBy(F.lit(1)).orderBy("stage_order"))
     pct = F.when(prev_users > 0, F.lit(100.0) * F.col("users") / prev_users)
-    return rows.select(F.col("stage_order").cast("int"), "stage", "users", pct.alias("pct_of_previous")).withColumn(
-        "drop_off_pct", F.lit(100.0) - F.col("pct_of_previous")
-    )
+    return rows.select("stage_order", "stage", "users", pct.alias("pct_of_previous")).withColumn("drop_off_pct", F.lit(100.0) - F.col("pct_of_previous"))
 
 
 def customer_geography(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
