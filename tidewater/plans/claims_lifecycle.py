@@ -15,20 +15,25 @@ POLICY_TERMS = ["policy_type", "coverage_amount", "premium_amount", "start_date"
 DAY_MICROS = 86_400_000_000
 
 
-def policy_history(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
-    """Every change of a policy's terms with its validity period, registered as ``dw_insurance.policy_history``.
-
-    Claims can be read against the terms that were in force when they were made. Events that repeat the terms before
-    them start no new period, so the periods of a policy have neither gaps nor overlaps.
-    """
+def terms_in_force(policies: DataFrame) -> DataFrame:
+    """Every change of a policy's terms (columns of silver policies) with its version and validity period."""
     order = Window.partitionBy("policy_id").orderBy("ingestion_timestamp", "event_hash")
     terms = F.struct(*POLICY_TERMS)
     repeats = F.lag(F.lit(True)).over(order).isNotNull() & F.lag(terms).over(order).eqNullSafe(terms)
-    changes = ClaimsModel(spark, root, as_of).silver_policies.withColumn("repeats", repeats).where(~F.col("repeats"))
-    history = changes.select(
+    changes = policies.withColumn("repeats", repeats).where(~F.col("repeats"))
+    return changes.select(
         "policy_id", F.row_number().over(order).alias("version"), F.col("ingestion_timestamp").alias("valid_from"),
         F.lead("ingestion_timestamp").over(order).alias("valid_to"), F.lead(F.lit(True)).over(order).isNull().alias("is_current"), *POLICY_TERMS,
     )
+
+
+def policy_history(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Every change of a policy's terms with its validity period, registered as ``dw_insurance.policy_history``.
+
+    Claims can be read against the terms that were in force when they were made. Events that repeat the terms before
+    them start no new period, so the periods of a policy have neither gaps nor overlaps.
+    """
+    history = terms_in_force(ClaimsModel(spark, root, as_of).silver_policies)
     return publish_table(spark, history, output_dir(spark, out, "policy_history"), "policy_history", "dw_insurance")
 
 
