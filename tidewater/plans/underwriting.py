@@ -65,13 +65,13 @@ def claims_backlog(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     their running totals are the standing claims, so no claim is repeated for the months it stands.
     """
     events = ClaimsModel(spark, root, as_of).typed_claims.where("claim_id is not null and ingestion_timestamp is not null")
-    month, state = F.trunc("ingestion_timestamp", "month").alias("month"), F.struct("claim_status", F.coalesce("claim_amount", F.lit(0)).alias("amount"))
+    month, state = F.trunc("ingestion_timestamp", "month").alias("month"), F.struct("ingestion_timestamp", "event_hash", "claim_status", F.coalesce("claim_amount", F.lit(0)).alias("amount"))
     monthly = events.groupBy("claim_id", month).agg(
-        F.max_by(state, F.struct("ingestion_timestamp", "event_hash")).alias("state"), F.min(F.to_date("ingestion_timestamp")).alias("first_day")
+        F.max(state).alias("state"), F.min(F.to_date("ingestion_timestamp")).alias("first_day")
     )
     claim = Window.partitionBy("claim_id").orderBy("month")
     first = F.unix_date(F.first("first_day").over(claim))
-    stays = monthly.select("state.*", first.alias("day"), "month", F.lead("month").over(claim).alias("until"))
+    stays = monthly.select("state.claim_status", "state.amount", first.alias("day"), "month", F.lead("month").over(claim).alias("until"))
     change = lambda month, sign: F.struct(F.col(month).alias("month"), F.lit(sign).alias("claims"), (F.col("amount") * sign).cast("decimal(13,2)").alias("amount"), (F.col("day") * sign).cast("bigint").alias("days"))
     changes = stays.select("claim_status", F.explode(F.array(change("month", 1), change("until", -1))).alias("change")).select("claim_status", "change.*")
     changes = changes.where(F.col("month") <= lit_date(as_of)).groupBy("claim_status", "month").agg(*[F.sum(c).alias(c) for c in ("claims", "amount", "days")])
