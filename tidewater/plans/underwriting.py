@@ -65,7 +65,7 @@ def claims_backlog(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     their running totals are the standing claims, so no claim is repeated for the months it stands.
     """
     events = ClaimsModel(spark, root, as_of).typed_claims.where("claim_id is not null and ingestion_timestamp is not null")
-    month, state = F.trunc("ingestion_timestamp", "month").alias("month"), F.struct("ingestion_timestamp", "event_hash", "claim_status", F.coalesce("claim_amount", F.lit(0)).alias("amount"))
+    month, state = F.trunc("ingestion_timestamp", "month").alias("month"), F.struct("ingestion_timestamp", "event_hash", F.isnull("claim_status").alias("unknown"), "claim_status", F.coalesce("claim_amount", F.lit(0)).alias("amount"))
     monthly = events.groupBy("claim_id", month).agg(
         F.max(state).alias("state"), F.min(F.to_date("ingestion_timestamp")).alias("first_day")
     )
