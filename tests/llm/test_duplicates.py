@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 import uuid
 
@@ -128,6 +129,28 @@ def test_passages_are_found_in_text_without_marks_and_cut_anywhere(docs, prose):
     assert found[301].text == f"{prose(5002, 30)} {prose(5003, 30)}" and found[301].repeats_id == 300
 
 
+def test_every_long_repeat_equals_brute_force(docs):
+    """Passages of 25 to 70 words from a small vocabulary, in random texts and up to three times in one text."""
+    chance = random.Random(6)
+    words = [f"w{i}" for i in range(400)]
+    write = lambda n: chance.choices(words, k=n)
+    passages, rows = [write(25 + i) for i in range(46)], []
+    for i in range(120):
+        parts = [write(chance.randrange(60))]
+        for passage in chance.choices(passages, k=chance.randrange(4)):
+            parts += [passage, [f"end{i}-{len(parts)}"], write(chance.randrange(40))]
+        rows.append((i, " ".join(itertools.chain(*parts))))
+    found, seen = by_id(line_winnowing.delete_repeats(docs(rows))), set()
+    for i, text in rows:
+        own, repeated = text.split(), set()
+        for at in range(len(own) - 39):
+            run = tuple(own[at : at + 40])
+            repeated |= set(range(at, at + 40)) if run in seen else set()
+            seen.add(run)
+        assert found[i].text.split() == [w for at, w in enumerate(own) if at not in repeated]
+        assert found[i].removed_words == len(repeated)
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.9])
 def test_benchmark_items_are_found_by_similarity(spark, docs, prose, threshold):
     items = [(i, prose(100 + i, 20 + 5 * i)) for i in range(6)] + [(50, "too short"), (51, None)]

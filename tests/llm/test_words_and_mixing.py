@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import phrase_mining, source_mixing, spelling_variants
+from tidewater.llm import hash_filter, phrase_mining, source_mixing, spelling_variants
 
 LETTERS = "abcdeéßstuvz"
 
@@ -107,8 +107,7 @@ def plain_collocations(rows, min_count, top):
 
 @pytest.mark.parametrize("bits", [27, 7])
 def test_collocations_equal_brute_force(spark, monkeypatch, bits):
-    monkeypatch.setattr(phrase_mining, "MAP_BITS", bits)  # with few bits nearly everything passes for frequent
-    monkeypatch.setattr(phrase_mining, "CHUNK", 3000)
+    monkeypatch.setattr(hash_filter, "MAP_BITS", bits)  # with few bits nearly everything passes for frequent
     chance = random.Random(bits)
     words = ["New", "york", "CITY", "a", "a", "b", "École", "x y", "of", "the", "rare", "red\x00"]
     joins = [" "] * 12 + ["  ", "\t", ". ", ",", "\n", "\r\n", " ;", " - "]

@@ -22,14 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.hash_filter import bitmap, may_contain
 from tidewater.llm.textarrays import mix, range_hashes, text_chunks, word_bounds
 from tidewater.session import work_path
 from tidewater.sources.tables import table_path
 
 #: Characters between which a phrase can't reach.
 BREAKS = ".,;:!?\n\v\f\r"
-#: Bits of the map of frequent phrases, as a power of two: 16 MB.
-MAP_BITS = 27
 #: Text hashed at once, in bytes.
 CHUNK = 1 << 20
 #: Parts in which the phrases of one language are ranked first.
@@ -74,11 +73,6 @@ class Phrases:
         return [mix(range_hashes(words, begins, ends) + self.spaces[texts] * seed) for words, seed in zip(self.words, _SEEDS, strict=False)]
 
 
-def _is_frequent(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
-    bit = prints >> np.uint64(65 - (64 * len(known)).bit_length())
-    return (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _totals(prints: list[np.ndarray], n: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
     """Equal phrases as one row, with one of their places. Phrases that differ in the second fingerprint stay apart."""
     order = np.argsort(prints[0])
@@ -104,7 +98,7 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], known: dict[
             frequent = {size: np.zeros(len(phrases.starts), bool) for size in known}
             for size, bits in known.items():
                 at = phrases.begins(size)
-                frequent[size][at] = _is_frequent(phrases.prints(at, at + size, phrases.text[at])[0], bits)
+                frequent[size][at] = may_contain(bits, phrases.prints(at, at + size, phrases.text[at])[0])
             for size in sizes:
                 if size:
                     at = phrases.begins(size)
@@ -143,15 +137,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([lang, names, size, pc.struct_field(places, "n")], ["lang", "phrase", "size", "n"]).filter(pa.array(right))
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """The first MAP_BITS bits of the fingerprints as a bitmap of 64-bit blocks; its size doesn't depend on the data."""
-    bit = F.shiftrightunsigned("print", 64 - MAP_BITS)
-    blocks = frequent.groupBy(F.shiftrightunsigned(bit, 6).alias("block")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((print >>> {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    known = np.zeros(1 << (MAP_BITS - 6), np.uint64)
-    known[blocks["block"].to_numpy()] = blocks["bits"].to_numpy().view(np.uint64)
-    return known
-
-
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", min_count: int = 100, max_words: int = 5) -> DataFrame:
     """(lang, phrase, size, n): the phrases of up to `max_words` (at most 7) words with at least `min_count` occurrences.
 
@@ -168,7 +153,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     known = {}
     for size in (1, 2):
         counted([size], known, False).groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("print").write.parquet(f"{path}/{size}")
-        known = known | {size: _bitmap(spark.read.parquet(f"{path}/{size}"))}
+        known = known | {size: bitmap(spark.read.parquet(f"{path}/{size}"), "print")}
     pointers = counted(range(max_words + 1), known, True).groupBy("print", "check").agg(F.sum("n").alias("n"), F.min_by("place", "document").alias("place"), F.min("document").alias("document"))
     pointers.where(F.col("n") >= min_count).write.parquet(f"{path}/places")
     pointers = spark.read.parquet(f"{path}/places")
