@@ -1,5 +1,6 @@
 """Main text, WARC records and token sequences, by exact comparison and round trips."""
 
+import gzip
 import os
 import zlib
 from collections import defaultdict
@@ -47,6 +48,47 @@ def test_an_article_in_several_areas_stays_whole(spark):
         assert found[10 + i].text == f"Before {i}\n{'inside ' * 40}{i}"
 
 
+def test_templates_without_telling_names(spark):
+    """Menus and footers are known by their repetition alone, and two pages of the host are copies of each other."""
+    menu, foot = "<div class=c1><a href=/>Home</a><div>Products</div><div>Jobs</div></div>", "<div class=c3><p>All rights reserved</p></div>"
+    story = lambda i: f"<div class=c2><p>Story {i} begins</p><div class=x><p>Products</p></div><p>and ends {i}</p></div>"
+    rows = [(i, "https://one.example.com/", f"<html><head><title>T</title><body>{menu}{story(min(i, 8))}{foot}") for i in range(10)]
+    rows += [(20 + i, "https://two.example.com/", f"{menu}{story(i)}{foot}") for i in range(2)]
+    found = {r.page_id: r for r in template_extraction.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(10):
+        # "Products" in the story has another path than in the menu, but is on every page, as a heading of a template is.
+        assert found[i].text == f"Story {min(i, 8)} begins\nand ends {min(i, 8)}"
+    assert found[20].text == "Home\nProducts\nJobs\nStory 0 begins\nProducts\nand ends 0\nAll rights reserved"
+
+
+def test_nothing_inside_an_article_is_lost_to_its_name(spark):
+    inner = "<p>One</p><div class='elementor-widget'><p>Two</p></div><section id=related-work><p>Three</p></section><div class=widget>Four</div><div class='ad big'>Buy</div>"
+    rows = [(i, "https://one.example.com/", f"<html><head><meta charset=utf-8><title>T</title><article>{inner}</article>") for i in range(6)]
+    found = template_extraction.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.text for r in found} == {"One\nTwo\nThree\nFour"}
+    assert template_extraction.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_text_of_chunked_and_compressed_bodies(spark):
+    """The responses are made up for the test."""
+    html = "<html><body><p>Grüße aus dem Archiv</p></body></html>".encode() * 3
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(html[:50]) + gzip.compress(html[50:]), "deflate": zlib.compress(html), "Deflate": raw.compress(html) + raw.flush()}
+    chunked = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(data[i : i + 40]), data[i : i + 40]) for i in range(0, len(data), 40)) + b"0\r\n\r\n"
+    bodies = [("", html), ("Content-Encoding: gzip\r\n", html), ("Transfer-Encoding: chunked\r\n", html), ("Content-Encoding: br\r\n", b"\x8b\x05\x80binary")]
+    bodies += [(f"Content-Encoding: {name}\r\n", data) for name, data in packed.items()]
+    bodies += [(f"Transfer-Encoding: chunked\r\nContent-Encoding: {name}\r\n", chunked(data)) for name, data in packed.items()] + [("Transfer-Encoding: chunked\r\n", chunked(html))]
+    rows = []
+    for i, (headers, body) in enumerate(bodies):
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{headers}\r\n".encode() + body
+        rows.append((f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n",))
+    found = warc_derivatives.build_derivatives(spark.createDataFrame(rows, "record binary")).collect()
+    texts = {int(r.refers_to[10:-1]): r.block for r in found if r.warc_type == "conversion"}
+    assert texts == {i: "\n".join(["Grüße aus dem Archiv"] * 3) for i in range(len(bodies)) if i != 3}
+    digests = {int(r.refers_to[10:-1]): r.source_payload_digest for r in found}
+    assert digests == {i: warc_derivatives.digest(body) for i, (_, body) in enumerate(bodies)}
+
+
 def test_derived_records_refer_to_their_response(spark):
     """The responses are made up for the test."""
     html = "<html><body><a href='/next'>Next</a><p>Grüße</p></body></html>".encode()

@@ -11,6 +11,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,6 +53,52 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def _unchunked(payload: bytes) -> bytes:
+    """The body of a message sent in chunks; what doesn't follow the format is given as it is."""
+    parts, at = [], 0
+    while True:
+        end = payload.find(b"\r\n", at)
+        size = payload[at:end].partition(b";")[0].strip() if end >= 0 else b""
+        if not re.fullmatch(rb"[0-9a-fA-F]{1,12}", size):
+            return b"".join(parts) if parts else payload
+        if not int(size, 16):
+            return b"".join(parts)
+        parts.append(payload[end + 2 : end + 2 + int(size, 16)])
+        at = end + 4 + int(size, 16)
+
+
+def _inflated(payload: bytes, windows: tuple[int, ...]) -> bytes | None:
+    """Undo gzip or deflate, also of a body that is cut off; None if it is neither."""
+    for window in windows:
+        parts, rest = [], payload
+        try:
+            while rest:
+                unpack = zlib.decompressobj(window)
+                parts.append(unpack.decompress(rest))
+                rest = unpack.unused_data
+        except zlib.error:
+            if not parts:
+                continue
+        return b"".join(parts)
+    return None
+
+
+def plain_body(payload: bytes, http: dict[str, str]) -> bytes | None:
+    """The body of an HTTP message without chunk sizes and compression; None if it is compressed in another way.
+
+    Some archives store bodies already decoded but keep their headers, so a body that isn't what they say is left as it is.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = _unchunked(payload)
+    for coding in reversed([c.strip().lower() for c in http.get("content-encoding", "").split(",")]):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            unpacked = _inflated(payload, (31,) if "gzip" in coding else (15, -15))
+            payload = payload if unpacked is None else unpacked
+        elif coding not in ("", "identity") and b"<" not in payload[:200]:
+            return None
+    return payload
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload[:1024])
     try:
@@ -74,7 +121,8 @@ def derive_records(record: bytes) -> Iterator[tuple]:
     status, http, payload = message
     content_type = http.get("content-type", "")
     markup = "html" in content_type.lower() or not content_type
-    text = _decoded(payload, content_type) if markup or content_type.lower().startswith("text/") else ""
+    body = plain_body(payload, http) if markup or content_type.lower().startswith("text/") else None
+    text = _decoded(body, content_type) if body else ""
     digests = source.get("warc-payload-digest") or digest(payload), source.get("warc-block-digest") or digest(block)
     fields = [f"source-status: {status}", *(f"source-header-{name}: {value}" for name, value in http.items()), f"source-payload-digest: {digests[0]}", f"source-block-digest: {digests[1]}"]
     fields += [f"outlink: {(a or b).strip()}" for a, b in _LINK.findall(text)] if markup else []
@@ -111,6 +159,7 @@ def build_derivatives(records: DataFrame, record_col: str = "record") -> DataFra
 
     `record` is the derived record as bytes, ready to be written to a WARC file, and `block` its content. Digests that
     the source lacks are computed. Null values, records that are no responses or have no id, and cut-off headers give no
-    rows; a response without text gives metadata only. Repeated records give repeated rows. Other columns are ignored.
+    rows; a response without text gives metadata only. Chunked, gzip and deflate bodies are decoded for their text and links,
+    while digests are of the body as it was sent; bodies in other encodings give metadata only. Repeated records give repeated rows. Other columns are ignored.
     """
     return records.where(F.col(record_col).isNotNull()).select(F.col(record_col).alias("record")).mapInArrow(_derive, DERIVED)
