@@ -33,9 +33,10 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     rows = digests.groupBy("id", "digest").agg(F.count(F.lit(1)).alias("copies"))
     groups = rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
     fresh = groups.select("digest", "keep_id")
-    if spark.catalog.tableExists(index):
-        fresh = fresh.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    fresh.repartition(buckets, "digest").write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(index)
+    add = lambda rows: rows.write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(index)
+    if not spark.catalog.tableExists(index):
+        add(fresh.limit(0))
+    add(fresh.join(spark.table(index).hint("merge"), "digest", "left_anti").repartition(buckets, "digest"))
     known = groups.drop("keep_id").join(spark.table(index).hint("merge"), "digest")
     copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
     return (
@@ -49,7 +50,10 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     )
 
 
-def deduplicate_documents(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
-    """Deduplicate all documents below `root` against an index table, by default a new one."""
+def deduplicate_documents(spark: SparkSession, root: str, index: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Deduplicate all documents below `root` against the index table `index`, which stays for later batches.
+
+    Without a name the documents are a corpus of their own and get a new index.
+    """
     index = index or f"document_digests_{uuid.uuid4().hex}"
-    return deduplicate(spark.read.parquet(table_path(root, "documents")), index)
+    return deduplicate(spark.read.parquet(table_path(root, "documents")), index, buckets=buckets)
