@@ -6,6 +6,8 @@ import random
 import re
 import uuid
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,16 @@ def test_digest_index_keeps_the_largest_id_and_remembers_batches(spark, docs):
     assert digest_index.deduplicate(docs([]), f"digests_{uuid.uuid4().hex}").count() == 0
 
 
+def test_a_second_folder_is_deduplicated_against_the_first(spark, docs, tmp_path):
+    index = f"digests_{uuid.uuid4().hex}"
+    for name, rows in (("one", [(1, "a"), (2, "b")]), ("two", [(3, "b"), (4, "c"), (5, "c")])):
+        docs(rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    first, second = (by_id(digest_index.deduplicate_documents(spark, f"{tmp_path}/{name}", index, buckets=3)) for name in ("one", "two"))
+    assert all(r.kept for r in first.values())
+    assert {i: (r.kept, r.keep_id) for i, r in second.items()} == {3: (False, 2), 4: (False, 5), 5: (True, 5)}
+    assert spark.table(index).count() == 3
+
+
 def test_near_duplicates_equal_brute_force(docs, prose, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 7)  # so that one bucket is dealt out over several cells
     base = prose(1, 120)
@@ -151,7 +163,7 @@ def test_every_long_repeat_equals_brute_force(docs):
         assert found[i].removed_words == len(repeated)
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.9])
+@pytest.mark.parametrize("threshold", [0.5, 0.65, 0.8, 0.9])
 def test_benchmark_items_are_found_by_similarity(spark, docs, prose, threshold):
     items = [(i, prose(100 + i, 20 + 5 * i)) for i in range(6)] + [(50, "too short"), (51, None)]
     other = [prose(s, 70) for s in range(200, 206)]
@@ -176,3 +188,26 @@ def test_a_benchmark_item_cut_short_is_found(spark, docs, prose):
     found = {r.doc_id: r for r in benchmark_search.search_items(docs(list(enumerate(texts))), frame).collect()}
     assert {i: (r.item_id, r.first_word, r.words, round(r.similarity, 6)) for i, r in found.items()} == {0: (1, 0, 40, round(36 / 38, 6)), 1: (1, 0, 38, round(34 / 38, 6))}
     assert sorted(r.doc_id for r in benchmark_search.without_items(docs(list(enumerate(texts))), frame).collect()) == [2, 3]
+
+
+def test_recall_of_the_search_radius():
+    """Fingerprints of random bags of shingles that share a given part, for every threshold from 0.5 to 0.9."""
+    chance = np.random.default_rng(5)
+    for threshold in (0.5, 0.6, 0.7, 0.8, 0.9):
+        size, radius, near = 60, benchmark_search.radius_for(threshold), 0
+        same = round(2 * threshold * size / (1 + threshold))
+        for _ in range(400):
+            a, b = chance.integers(0, np.iinfo(np.uint64).max, (2, size), np.uint64)
+            b[:same] = a[:same]
+            prints = [benchmark_search.simhashes(x, np.zeros(1, np.int64), size)[0] for x in (a, b)]
+            near += int(np.bitwise_count(prints[0] ^ prints[1])) <= radius
+        assert near >= 0.99 * 400
+
+
+def test_items_in_a_very_long_text(prose, monkeypatch):
+    monkeypatch.setattr(benchmark_search, "SLICE", 100)
+    items = [(i, prose(500 + i, 40)) for i in range(3)]
+    text = " ".join([prose(600, 3000), items[0][1], prose(601, 5000), items[1][1], items[2][1], prose(602, 900)])
+    index = benchmark_search.ItemIndex(items, 0.8)
+    (found,) = index.search_all(pa.array([text]))
+    assert [(n, start, round(s, 6)) for n, start, _, s in found] == [(0, 3000, 1.0), (1, 8040, 1.0), (2, 8080, 1.0)]

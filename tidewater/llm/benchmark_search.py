@@ -1,8 +1,8 @@
 """Benchmark passages in documents, found by SimHash over windows of each item's size.
 
-A document's words are read in windows as long as a benchmark item, or all at once if there are fewer. Windows whose 5-word shingles cannot reach the
-similarity, since too few of them occur in any item, are left out; the others get a SimHash fingerprint. Fingerprints
-are cut into one block more than the search radius, so any two within the radius agree on a block: a lookup per block
+A document's words are read in windows as long as a benchmark item, or all at once if there are fewer. Windows whose
+5-word shingles cannot reach the similarity, since too few of them occur in any item, are left out; the others get a
+SimHash fingerprint. How far fingerprints may differ follows from the similarity and the wanted recall. Fingerprints are cut into one block more than the search radius, so any two within the radius agree on a block: a lookup per block
 finds them all. Each candidate is then verified by the exact weighted Jaccard similarity of its shingles.
 
 Items are searched in groups of bounded number and size; each group is sent to the tasks whole.
@@ -10,6 +10,7 @@ Items are searched in groups of bounded number and size; each group is sent to t
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -23,16 +24,32 @@ from tidewater.llm.textarrays import segment_hashes, shingles, text_chunks, word
 from tidewater.sources.tables import table_path
 
 SHINGLE = 5
-#: Fingerprint bits that may differ. At a similarity of 0.8 about 10 of 64 do; more than 19 happen once in 2,000 times.
-RADIUS = 19
+BITS = 64
+#: Share of the windows at the threshold whose fingerprint lies within the search radius.
+RECALL = 0.9995
+#: Shingles fingerprinted at once, besides the length of an item; bounds memory for long texts.
+SLICE = 1 << 15
 #: Items and characters of text that are sent to the tasks at once.
 GROUP_ITEMS, GROUP_CHARS = 20_000, 16_000_000
 
-_BLOCKS = np.array_split(np.arange(64), RADIUS + 1)
-_BITS = np.arange(64, dtype=np.uint64)
+_BITS = np.arange(BITS, dtype=np.uint64)
 FOUND = "doc_id bigint, item_id bigint, first_word bigint, words bigint, similarity double"
 
 
+def radius_for(threshold: float, recall: float = RECALL) -> int:
+    """The fingerprint bits that may differ so that windows of this similarity are found with the given probability.
+
+    A bit differs with the angle between two bags of shingles, as a share of half a turn. Equally large bags of Jaccard
+    similarity s have the cosine 2s / (1 + s).
+    """
+    differs = math.acos(min(1.0, 2 * threshold / (1 + threshold))) / math.pi
+    reached, radius = 0.0, -1
+    while reached < recall and radius < BITS - 1:
+        radius += 1
+        reached += math.comb(BITS, radius) * differs**radius * (1 - differs) ** (BITS - radius)
+    return radius
+
+
 def _word_shingles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Shingle hashes, where each text's shingles begin, and its number of words, for runs of texts."""
     for _, _, data, offsets in text_chunks(texts, lower=True):
@@ -60,10 +77,11 @@ class ItemIndex:
     """A group of benchmark items, looked up by the blocks of their fingerprints."""
 
     def __init__(self, items: list[tuple[int, str]], threshold: float):
-        self.items, self.threshold = items, threshold
+        self.items, self.threshold, self.radius = items, threshold, radius_for(threshold)
+        self.bits = np.array_split(np.arange(BITS), self.radius + 1)
 
     def __getstate__(self) -> dict:
-        return {"items": self.items, "threshold": self.threshold}
+        return {"items": self.items, "threshold": self.threshold, "radius": self.radius, "bits": self.bits}
 
     @cached_property
     def grams(self) -> list[np.ndarray]:
@@ -88,8 +106,8 @@ class ItemIndex:
         out = {}
         for size, numbers in sizes.items():
             prints = np.concatenate([simhashes(self.grams[i], np.zeros(1, np.int64), size) for i in numbers])
-            tables: list[dict[int, list[int]]] = [defaultdict(list) for _ in _BLOCKS]
-            for table, block in zip(tables, _BLOCKS, strict=True):
+            tables: list[dict[int, list[int]]] = [defaultdict(list) for _ in self.bits]
+            for table, block in zip(tables, self.bits, strict=True):
                 for place, value in enumerate(_block(prints, block)):
                     table[int(value)].append(place)
             out[size] = np.array(numbers), prints, tables
@@ -120,12 +138,12 @@ class ItemIndex:
             starts = np.flatnonzero(hits[window:] - hits[:-window] >= least)
             if not len(starts):
                 continue
-            near = grams[starts[0] : starts[-1] + window]
-            own = simhashes(near, starts - starts[0], window)
-            values = np.stack([_block(own, block) for block in _BLOCKS], axis=1)
+            slices = np.split(starts, np.flatnonzero(np.diff(starts // SLICE)) + 1)
+            own = np.concatenate([simhashes(grams[part[0] : part[-1] + window], part - part[0], window) for part in slices])
+            values = np.stack([_block(own, block) for block in self.bits], axis=1)
             for start, fingerprint, keys in zip(starts, own, values, strict=True):
                 places = np.array(sorted({p for table, key in zip(tables, keys, strict=True) for p in table.get(int(key), ())}), np.int64)
-                for p in places[np.bitwise_count(prints[places] ^ fingerprint) <= RADIUS]:
+                for p in places[np.bitwise_count(prints[places] ^ fingerprint) <= self.radius]:
                     similarity = weighted_similarity(grams[start : start + window], self.grams[numbers[p]])
                     if similarity >= self.threshold - 1e-9 and similarity > best.get(int(numbers[p]), (0.0,))[0]:
                         best[int(numbers[p])] = similarity, begin + int(start), window + SHINGLE - 1

@@ -168,7 +168,8 @@ def _text_classes(docs: DataFrame, threshold: float, size: int, recall: float) -
     meets = signed.select("text_key", F.posexplode("bands").alias("band", "bucket"))
     sizes = meets.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     cells = meets.join(sizes, "bucket").groupBy("text_key").agg(F.collect_list(F.struct("band", "bucket", "texts")).alias("cells"))
-    sets = docs.select("text_key", "text").join(signed.join(cells, "text_key"), "text_key").dropDuplicates(["text_key"])
+    # Copies are dropped in the scan tasks, before their texts are shuffled.
+    sets = docs.select("text_key", "text").dropDuplicates(["text_key"]).join(signed.join(cells, "text_key"), "text_key")
     sets = sets.select("text_key", "text", "bands", "cells").mapInArrow(
         partial(_ngram_sets, size=size), "text_key binary, bands array<bigint>, cells array<struct<band:int,bucket:bigint,texts:bigint>>, grams binary"
     )
