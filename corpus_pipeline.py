@@ -15,12 +15,13 @@ from tidewater.llm.language_network import with_known_language
 from tidewater.llm.line_winnowing import without_repeats
 from tidewater.llm.ngram_join import without_near_duplicates
 from tidewater.llm.sequence_packing import pack
-from tidewater.session import work_path
+from tidewater.session import prepare, work_path
 from tidewater.sources.tables import table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents whose language can't be told."""
+    """Drop the documents whose language can't be told. The session gets the settings that all stages rely on."""
+    prepare(spark)
     return with_known_language(docs)
 
 
