@@ -15,6 +15,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Texts can be long, and each Python worker holds a whole batch of them.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Of a repeated field name in a JSON object the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
