@@ -7,10 +7,11 @@ import uuid
 
 import pytest
 
+from tidewater.operators.cleaning import union_policy_events
 from tidewater.plans import insurance
 from tidewater.sources import sinks
 from tidewater.sources.schemas import POLICY_EVENT
-from tidewater.sources.tables import read_json_tree
+from tidewater.sources.tables import read_extract, read_json_tree, read_layer, read_raw
 
 
 def test_json_tree_reads_lines_or_documents(spark):
@@ -51,3 +52,16 @@ def test_register_refuses_a_managed_table(spark):
     with pytest.raises(ValueError):
         sinks.register_table(spark, name, tempfile.mkdtemp())
     assert spark.table(name).count() == 1
+
+
+def test_extracts_and_layers_by_name_and_path(spark, sf001):
+    orders = read_extract(spark, sf001, "orders")
+    assert orders.columns == read_raw(spark, sf001, "order_extract").columns and orders.count() > 0
+    path = tempfile.mkdtemp(prefix="layer-") + "/orders"
+    sinks.write_layer(orders.select("OrderID"), path)
+    assert read_layer(spark, path).count() == orders.count()
+
+
+def test_union_of_policy_events_keeps_columns_of_either_side(spark):
+    both = union_policy_events(spark.createDataFrame([("a", 1)], "policy_id string, n int"), spark.createDataFrame([("b", "x"), ("b", "x")], "policy_id string, note string"))
+    assert sorted(map(tuple, both.collect()), key=str) == [("a", 1, None), ("b", None, "x"), ("b", None, "x")]

@@ -7,8 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same
 from tidewater.operators import intake as intake_ops
-from tidewater.plans import commerce, insurance
+from tidewater.plans import commerce, insurance, maintenance_sql
 from tidewater.sources.tables import read_raw
 from tidewater.streaming import claims_stream, intake_stream, live_table, storefront
 
@@ -180,3 +181,21 @@ def test_user_sessions_match_brute_force(spark, sf001):
     assert len(rows) == len(expected)
     for r in rows:
         assert expected[(r.user_id, r.session_start)] == (r.events, r.purchased)
+
+
+def test_orders_meet_purchases_near_in_time(spark, sf001):
+    """The purchases are made up for the test, some too early or too late, since the given events have none near an order."""
+    root = tempfile.mkdtemp(prefix="attribution-")
+    for name in ("order_extract", "customer_extract", "product_extract", "inventory_updates", "order_lines"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    minutes = F.explode(F.array(*map(F.lit, (-31, -30, 5, 30, 31)))).alias("minutes")
+    orders = read_raw(spark, sf001, "order_extract").where("OrderID is not null and CustomerID is not null and crc32(OrderID) % 5 = 0").select("OrderID", "CustomerID", "CreatedDate", minutes)
+    events = orders.select(
+        F.concat_ws("/", "OrderID", "CreatedDate", "minutes").alias("event_id"), F.col("CustomerID").alias("user_id"), F.lit("s").alias("session_id"),
+        F.timestamp_micros(F.unix_micros("CreatedDate") + F.col("minutes") * 60_000_000).alias("ts"), F.lit(" Purchase").alias("stage"), F.lit("/").alias("page_url"),
+    )
+    events.coalesce(1).write.parquet(os.path.join(root, "staging"))
+    shutil.copy(next(f.path for f in os.scandir(os.path.join(root, "staging")) if f.name.endswith(".parquet")), os.path.join(root, "web_events.parquet"))
+    got = storefront.stream_order_attribution(spark, root, out=tempfile.mkdtemp(prefix="attribution-out-"))
+    assert got.count() >= 3 * orders.select("OrderID", "CreatedDate").distinct().count() > 0
+    assert_same(got, maintenance_sql.STREAM_ORDER_ATTRIBUTION_SQL, root)

@@ -65,18 +65,6 @@ def date_spine(spark: SparkSession, start, end, name: str = "d") -> DataFrame:
     return spark.range(max(days, 0)).select(F.date_add(lit_date(s), F.col("id").cast("int")).alias(name))
 
 
-def date_spine_between(bounds: DataFrame, lo: str, hi: str, name: str, step: str = "day") -> DataFrame:
-    """A spine from a one-row frame of bounds, computed on the cluster.
-
-    ``step`` is ``day`` or ``month``; months are given as month starts.
-    """
-    if step == "month":
-        seq = F.sequence(F.col(lo), F.col(hi), F.expr("interval 1 month"))
-    else:
-        seq = F.sequence(F.col(lo), F.col(hi))
-    return bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(F.explode(seq).alias(name))
-
-
 def month_spine(spark: SparkSession, start, end, name: str = "month_start") -> DataFrame:
     """Month starts from ``start``'s month to ``end``'s month inclusive."""
     s, e = as_date(start).replace(day=1), as_date(end).replace(day=1)

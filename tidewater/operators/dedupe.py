@@ -25,8 +25,3 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     """
     w = Window.partitionBy(*keys).orderBy(*[o.desc_nulls_last() for o in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Drop repeated rows; with ``keys``, rows equal on the keys are copies of each other."""
-    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()

@@ -141,8 +141,10 @@ def claims_by_risk_category(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 
 
 def customer_claim_history(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = ClaimsModel(spark, root, as_of)
-    return warehouse.customer_claim_history(m.dim_customer, m.fact)
+    """Per insurance customer, claims and their amounts, frauds and scores. Only customers are numbered; all else joins on natural ids."""
+    m = ClaimsModel(spark, root, as_of, surrogate_keys=False)
+    history = warehouse.customer_claim_history(m.dim_customer, m.fact)
+    return history.drop("customer_key").join(dense_keys(m.dim_customer, "customer_id", "customer_key"), "customer_id").select(*history.columns)
 
 
 def monthly_claims_trend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
