@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import benchmark_search, digest_index, line_winnowing, ngram_join
-from tidewater.llm.components import component_roots
+from tidewater.operators.graph import component_roots
 
 
 def grams(text):

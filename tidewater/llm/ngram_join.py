@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import component_roots
 from tidewater.llm.textarrays import mix, segment_hashes, shingles, text_chunks, word_bounds
+from tidewater.operators.graph import component_roots
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import table_path
 
