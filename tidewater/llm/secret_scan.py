@@ -1,16 +1,17 @@
 """Secrets in documents: three fixed patterns, and a linear-chain conditional random field for what they miss.
 
-The field tags tokens as the beginning of a secret, its inside, or outside, from a token's shape, the words before it
+The field tags tokens as the beginning of a secret, its inside, or outside, from a token's shape, the words around it
 and features of the whole file, and is decoded by Viterbi. It reads every token near a keyword or behind a colon or equals
 sign, and elsewhere those of at least MIN_TOKEN characters with a digit; all others are outside, so a text falls apart
 into short chains, and most texts have none. The weights are learnt from the patterns' own matches, also with the words
-before them hidden and with their shape hidden, so that a secret is recognised by either where no pattern applies.
+around them hidden and with their shape hidden, so that a secret is recognised by either where no pattern applies.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ TAGGED = "tagged"
 SAMPLE, LONGEST_CHAIN = 20_000, 6
 MIN_TOKEN = 12
 STEPS, RATE, RIDGE = 150, 0.2, 1e-3
+#: Penalty on the weights of neighbouring words, so that no word counts for what a few examples show.
+WORD_RIDGE = 1e-2
 
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_TOKEN)
 #: What stands behind a colon or equals sign, with quotes around it left out.
@@ -47,10 +50,12 @@ _ASSIGNED = re.compile(r"""(?:passw\w*|passphrase|pwd|secret|token|(?:api|privat
 NEAR, MIN_VALUE = 40, 8
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _HEX = np.array([chr(b) in "0123456789abcdef" for b in range(256)])
-#: Features of a token: a constant, then its shape, the words before it, the file, and whether it is a keyword's long or
-#: short value.
-FEATURES = 16
-CONTEXT, LONG_VALUE = [9, 10, 14, 15], 14
+_LETTERS = re.compile(r"(?<!\w)[^\W\d_]{2,}(?!\w)")
+#: Features of a token: a constant, then its shape, keywords before it, the file, whether it is a keyword's long or short
+#: value, and last the neighbouring words, each hashed with its place to one of WORDS features.
+WORDS = 128
+FEATURES = 16 + WORDS
+CONTEXT, LONG_VALUE, NEIGHBOURS = [9, 10, 14, 15], 14, slice(16, None)
 BEGIN, INSIDE, OUTSIDE = range(3)
 
 
@@ -86,6 +91,14 @@ def tokens(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def neighbours(before: str, after: str) -> np.ndarray:
+    """Features of the two words before a token and the one after it, whatever their case."""
+    found = np.zeros(WORDS)
+    near = [*enumerate(reversed(_LETTERS.findall(before)[-2:])), *((2, word) for word in _LETTERS.findall(after)[:1])]
+    found[[zlib.crc32(f"{place} {word.lower()}".encode()) % WORDS for place, word in near]] = 1
+    return found
+
+
 def chains(text: str) -> list[tuple[list[tuple[int, int]], np.ndarray]]:
     """Runs of neighbouring tokens that may be secrets: their spans and features."""
     out: list[tuple[list[tuple[int, int]], list[np.ndarray]]] = []
@@ -99,7 +112,7 @@ def chains(text: str) -> list[tuple[list[tuple[int, int]], np.ndarray]]:
         features = np.array([
             1, digits == len(token), lower and not upper, upper and not lower, lower and upper, digits / len(token), min(1.0, changes / len(token) * 2), min(1.0, len(token) / 40),
             len(set(token)) / len(token), bool(_KEYWORD.search(before)), not value and before.rstrip(" \"'")[-1:] in (":", "="), text[end : end + 1] == "@" or before[-1:] in ("@", ".", "/"),
-            digits_in_file, code, value and len(token) >= MIN_VALUE, value and len(token) < MIN_VALUE,
+            digits_in_file, code, value and len(token) >= MIN_VALUE, value and len(token) < MIN_VALUE, *neighbours(before, text[end : end + NEAR]),
         ], np.float64)
         if out and text[out[-1][0][-1][1] : start] in (".", ":", ",", "~"):
             out[-1][0].append((start, end))
@@ -169,10 +182,12 @@ def fit_field(examples: list[tuple[np.ndarray, np.ndarray]]) -> SecretField | No
     groups = [tuple(np.stack([e[i] for e in examples if len(e[1]) == n]) for i in range(2)) for n in lengths]
     field, count = SecretField(np.zeros((FEATURES, 3)), np.zeros((3, 3))), len(examples)
     speeds = np.full((FEATURES, 3), 1e-8), np.full((3, 3), 1e-8)
+    ridges = np.full((FEATURES, 1), RIDGE), RIDGE
+    ridges[0][NEIGHBOURS] = WORD_RIDGE
     for _ in range(STEPS):
         found = [field.slopes(*group) for group in groups]
-        for weights, slope, speed in zip((field.emission, field.transition), map(sum, zip(*found, strict=True)), speeds, strict=True):
-            slope = slope / count - RIDGE * weights
+        for weights, slope, speed, ridge in zip((field.emission, field.transition), map(sum, zip(*found, strict=True)), speeds, ridges, strict=True):
+            slope = slope / count - ridge * weights
             speed += slope**2
             weights += RATE * slope / np.sqrt(speed)
     return field
@@ -215,14 +230,17 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 marks, features = marks[:LONGEST_CHAIN], features[:LONGEST_CHAIN]
                 if any(f[LONG_VALUE] and mark == OUTSIDE for f, mark in zip(features, marks, strict=True)):
                     continue  # perhaps a secret that the patterns lack
-                no_context, no_shape = features.copy(), np.zeros_like(features)
+                plain, words = features.copy(), np.zeros_like(features)
+                plain[:, NEIGHBOURS] = 0
+                words[:, NEIGHBOURS] = features[:, NEIGHBOURS]
+                no_context, no_shape = plain.copy(), np.zeros_like(features)
                 no_context[:, CONTEXT] = 0
                 no_shape[:, [0, *CONTEXT]] = features[:, [0, *CONTEXT]]
                 secret = marks != [OUTSIDE] * len(marks)
-                for seen in [features, *[no_context] * secret, *[no_shape] * (secret and bool(features[:, LONG_VALUE].any()))]:
-                    rows.append(seen.ravel().tolist())
+                for seen in [features, plain, words, *[no_context] * secret, *[no_shape] * (secret and bool(features[:, LONG_VALUE].any()))]:
+                    rows.append(seen.ravel().astype(np.float32))
                     tags.append(marks)
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32())), pa.array(tags, pa.list_(pa.int32()))], ["features", "tags"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], field: SecretField | None) -> Iterator[pa.RecordBatch]:
@@ -261,9 +279,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keyed = rows.select(F.xxhash64("id", "text").alias("key"), "text")
     some = lambda keys, most: keys.select("key").distinct().orderBy("key").limit(most)
     chosen = some(keyed.mapInArrow(_matched, "key bigint"), sample - sample // 2).union(some(keyed, sample // 2)).distinct()
-    found = keyed.join(F.broadcast(chosen), "key", "left_semi").select("text").mapInArrow(_examples, "features array<double>, tags array<int>").orderBy("features").toArrow()
-    examples = zip(found["features"].to_pylist(), found["tags"].to_pylist(), strict=True)
-    field = fit_field([(np.array(features).reshape(-1, FEATURES), np.array(tags)) for features, tags in examples])
+    found = keyed.join(F.broadcast(chosen), "key", "left_semi").select("text").mapInArrow(_examples, "features array<float>, tags array<int>").orderBy("features").toArrow()
+    examples = zip(found["features"], found["tags"], strict=True)
+    field = fit_field([(features.values.to_numpy().reshape(-1, FEATURES), tags.values.to_numpy()) for features, tags in examples])
     kind = rows.schema["id"].dataType.simpleString()
     scanned = rows.mapInArrow(partial(_scan, field=field), f"id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string")
     return scanned.withColumnRenamed("id", id_col)
