@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.oracle import assert_same
 from tidewater.operators import intake as intake_ops
@@ -117,6 +118,22 @@ def test_stream_dedupe_laws(spark, sf001):
     assert first.join(kept, ["claim_id", "event_hash"]).where(~F.col("first_ts").eqNullSafe(F.col("out_first"))).count() == 0
 
 
+def test_deduplication_follows_each_key_over_batches(spark):
+    """Made-up events, in hours: copies up to 72 hours after the last one kept are left out, also those of earlier batches."""
+    schema = "claim_id string, event_hash string, ingestion_timestamp timestamp, claim_status string, claim_amount string"
+    at = lambda claim, *hours: [(claim, None if claim == "b" else "h", h) for h in hours]
+    frame = lambda rows: spark.createDataFrame(rows, "claim_id string, event_hash string, hours int").select(
+        "claim_id", "event_hash", F.timestamp_seconds(F.col("hours") * 3600).alias("ingestion_timestamp"), F.lit("Filed").alias("claim_status"), F.lit("1").alias("claim_amount")
+    )
+    kept = claims_stream.first_within(frame([*at("a", 80, 10, 10, 82, 83, 155, 156), *at("b", 5, 78), *at("c", None, None), *at("d", None, 7)]))
+    assert kept.schema.simpleString() == T.StructType.fromDDL(schema).simpleString()
+    hours = lambda df: sorted((r.claim_id, r.h) for r in df.select("claim_id", (F.unix_seconds("ingestion_timestamp") / 3600).cast("int").alias("h")).collect())
+    assert hours(kept.where("claim_id <> 'c'")) == [("a", 10), ("a", 83), ("a", 156), ("b", 5), ("b", 78), ("d", 7)] and kept.where("claim_id = 'c'").count() == 1
+    later = claims_stream.first_within(frame([*at("a", 200, 229), *at("b", 150, 151), *at("d", None), *at("e", 1)]), kept)
+    assert hours(later) == [("a", 229), ("b", 151), ("e", 1)]
+    assert "Python" not in later._jdf.queryExecution().toString() and "Pandas" not in later._jdf.queryExecution().toString()
+
+
 def test_hourly_counts_cover_every_event_that_is_not_late(spark, sf001):
     out = tempfile.mkdtemp(prefix="hourly-")
     got = storefront.stream_hourly_stage_counts(spark, sf001, out=out)
