@@ -123,9 +123,12 @@ def current_stock_updates(readings: DataFrame) -> DataFrame:
     ).select("product_id", "warehouse_id", F.col("r.quantity").alias("quantity"), F.col("r.last_updated").alias("last_updated"))
 
 
-def stream_inventory(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_inventory(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current stock per product and warehouse from the reading stream, in update mode.
 
+    Each micro-batch has every task report on its state to the driver. Unless ``max_files_per_trigger`` is given, all
+    waiting readings are therefore taken in at once.
+
     Each micro-batch writes the keys it changed to a new attempt folder under
     its batch id (skipped on replay once finished); the table is the newest row
     of each key across batches.
