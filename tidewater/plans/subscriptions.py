@@ -42,7 +42,9 @@ def active_month_ends(m: CommerceModel) -> tuple[DataFrame, DataFrame]:
     # The last month end before end_date: the day before end_date's month starts.
     last_me = F.when(F.col("end_date").isNull(), F.last_day(F.lit(m.as_of))).otherwise(F.date_sub(F.trunc("end_date", "month"), 1))
     last_me = F.least(last_me, F.last_day(F.lit(m.as_of)))
-    valid = m.subscriptions.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    # Each subscription becomes a row for every month, so they are dealt over a fixed number of tasks before. Later groups by customer stay where they are.
+    tasks = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+    valid = m.subscriptions.where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))).repartition(tasks, "customer_id")
     n_months = F.months_between(F.trunc(last_me, "month"), F.trunc(first_me, "month")).cast("int")
     exploded = valid.select(
         "subscription_id", "customer_id", F.coalesce(F.col("monthly_fee"), F.lit(0).cast("decimal(12,2)")).alias("fee"),
@@ -75,11 +77,13 @@ def revenue_retention(spark: SparkSession, root: str, months: int = 12, as_of=AS
     """Net revenue retention and churn of each month-end cohort of paying customers after ``months`` months."""
     m = CommerceModel(spark, root, as_of)
     cm, spine = customer_mrr(m)
-    start = cm.where(F.col("mrr") > 0).select(
-        "customer_id", F.last_day(F.add_months("month_end", months)).alias("month_end"), F.col("mrr").alias("_start")
-    )
-    now = cm.select("customer_id", "month_end", F.col("mrr").alias("_now"))
-    joined = start.join(now, ["customer_id", "month_end"], "left")
+    # A month's revenue counts as that month's and as the start of the one `months` later; both meet in one group. Rows without a customer start only.
+    later = F.when(F.col("mrr") > 0, F.last_day(F.add_months("month_end", months)))
+    none = F.lit(None).cast(cm.schema["mrr"].dataType)
+    now = F.struct("month_end", none.alias("_start"), F.when(F.col("customer_id").isNotNull(), F.col("mrr")).alias("_now"))
+    start = F.struct(later.alias("month_end"), F.col("mrr").alias("_start"), none.alias("_now"))
+    both = cm.select("customer_id", F.inline(F.array(now, start))).where(F.col("month_end").isNotNull())
+    joined = both.groupBy("customer_id", "month_end").agg(F.max("_start").alias("_start"), F.max("_now").alias("_now")).where(F.col("_start").isNotNull())
     per = joined.groupBy("month_end").agg(
         F.count(F.lit(1)).alias("starting_customers"),
         F.sum("_start").cast("decimal(22,2)").alias("starting_mrr"),
