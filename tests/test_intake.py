@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from tidewater.operators import intake as ops
 from tidewater.plans import intake, intake_sql
+from tidewater.sources.tables import read_raw
 
 
 def test_receipts_match_reference_sql(spark, sf001):
@@ -115,3 +116,8 @@ def test_receipts_of_each_run_are_appended_once(spark):
     spark.sql(f"DROP TABLE {intake.RECEIPTS_TABLE}")  # as in a new session without a shared catalog
     intake.intake_events(spark, root, out=out, run_id="tues'day")
     assert count() == [3, 3, 3]
+
+
+def test_landing_is_spread_over_tasks_however_few_bytes_there_are(spark, sf001):
+    landed = ops.landed_events(ops.process_requests(read_raw(spark, sf001, "intake_requests")))
+    assert "REPARTITION_BY_NUM" in landed._jdf.queryExecution().executedPlan().toString()

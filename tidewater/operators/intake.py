@@ -177,9 +177,11 @@ def landed_events(processed: DataFrame) -> DataFrame:
         F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
         F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"), "event_hash",
     )
-    # Range partitioning on the folder columns: a busy hour spreads over several
-    # writer tasks, quiet hours share one, and every task writes few folders.
-    return rows.repartitionByRange("route", "year", "month", "day", "hour", "event_hash").drop("event_hash")
+    # Range partitioning on the folder columns: a busy hour spreads over several writer tasks, quiet hours share one, and
+    # every task writes few folders. The number of tasks is given, as it would otherwise follow the bytes: events are
+    # small, and opening their many files is what takes the time.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, "route", "year", "month", "day", "hour", "event_hash").drop("event_hash")
 
 
 def quarantined(processed: DataFrame) -> DataFrame:
