@@ -59,8 +59,12 @@ def read_receipts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def intake_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run intake over the request table as a stream until it is drained; return all receipts."""
+def intake_stream(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run intake over the request table as a stream until it is drained; return all receipts.
+
+    Each micro-batch opens a file for every route and hour it has events of. Unless ``max_files_per_trigger`` is given, all
+    waiting requests are therefore taken in at once.
+    """
     prepare(spark)
     out = stream_dir(spark, out, "intake_stream")
     source = table_stream(spark, root, "intake_requests", max_files_per_trigger)
