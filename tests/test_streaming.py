@@ -13,6 +13,7 @@ from tidewater.operators import intake as intake_ops
 from tidewater.plans import commerce, insurance, maintenance_sql
 from tidewater.sources.tables import read_raw
 from tidewater.streaming import claims_stream, intake_stream, live_table, storefront
+from tidewater.streaming.sources import files_per_batch
 
 
 def _rows(df, cols):
@@ -216,3 +217,12 @@ def test_orders_meet_purchases_near_in_time(spark, sf001):
     got = storefront.stream_order_attribution(spark, root, out=tempfile.mkdtemp(prefix="attribution-out-"))
     assert got.count() >= 3 * orders.select("OrderID", "CreatedDate").distinct().count() > 0
     assert_same(got, maintenance_sql.STREAM_ORDER_ATTRIBUTION_SQL, root)
+
+
+def test_many_files_are_taken_in_by_a_bounded_number_of_batches(spark):
+    root = tempfile.mkdtemp(prefix="files-")
+    os.makedirs(os.path.join(root, "claim_events.parquet"))
+    for count, expected in ((20, 1), (80, 5)):
+        for i in range(count):
+            open(os.path.join(root, "claim_events.parquet", f"{i}.parquet"), "w").close()
+        assert files_per_batch(spark, root, "claim_events") == expected
