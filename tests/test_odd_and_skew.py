@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import fraud
 from tidewater.operators.dedupe import latest_by
-from tidewater.plans import commerce, insurance, insurance_reports
+from tidewater.plans import claims_analytics, commerce, insurance, insurance_reports
+from tidewater.sources.schemas import RAW_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,21 @@ def test_hot_key_dedupe(spark):
     df = spark.createDataFrame(rows, "k string, v int, ts timestamp").repartition(8)
     got = {r.k: r.v for r in latest_by(df, ["k"], [F.col("ts")]).collect()}
     assert got["HOT"] == 4999 and len(got) == 101
+
+
+def test_repeated_claims_of_a_busy_customer(spark):
+    # Made-up claims: one customer has them all, with amounts at and just beyond 5% of each other, 0 and a cent among them.
+    rng = random.Random(11)
+    amounts = ["0.00", "0.01", "0.19", "0.20", "0.21", "94.99", "95.00", "95.01", "99.99", "100.00", "100.01", "105.00", "105.26", "105.27", "-5.00"]
+    claims = [(f"C{i:04d}", "BUSY", rng.choice(amounts), dt.date(2023, 1, 1) + dt.timedelta(days=rng.randint(0, 900)), "Auto") for i in range(1000)]
+    schema = RAW_TABLES["claim_events"]
+    rows = [dict(zip(("claim_id", "customer_id", "claim_amount", "claim_date", "claim_type"), (c, k, a, d.isoformat(), t))) for c, k, a, d, t in claims]
+    root = tempfile.mkdtemp(prefix="busy-")
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(os.path.join(root, "claim_events.parquet"))
+    pairs = claims_analytics.repeated_claim_patterns(spark, root).withColumn("task", F.spark_partition_id()).collect()
+    expected = {
+        (a[0], b[0], (a[3] - b[3]).days) for a in claims for b in claims
+        if 0 < (a[3] - b[3]).days <= 365 and abs(Decimal(a[2]) - Decimal(b[2])) * 20 <= Decimal(a[2])
+    }
+    assert len(pairs) == len(expected) and {(r.claim_id, r.earlier_claim_id, r.days_apart) for r in pairs} == expected
+    assert len({r.task for r in pairs}) >= 4

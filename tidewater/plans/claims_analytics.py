@@ -51,49 +51,54 @@ def claim_outliers(spark: SparkSession, root: str, z: float = 3.0, as_of=AS_OF)
     return out.where(F.col("is_z_outlier") | F.col("is_iqr_outlier"))
 
 
-# Width of the amount bands used to pair candidate claims: a match is within 5%.
-AMOUNT_TOLERANCE = 0.05
+# Amounts match when they differ by at most one part in AMOUNT_PARTS (5%) of the later claim's amount.
+AMOUNT_PARTS = 20
 
 
 def repeated_claim_patterns(spark: SparkSession, root: str, days: int = 365, as_of=AS_OF) -> DataFrame:
     """Pairs (claim, earlier claim) of one customer and claim type, within ``days`` and 5% in amount.
 
     Candidates are generated by an equi-join on (customer, type, amount band,
-    period band): amount bands are logarithmic with 5% width and periods are
+    period band): amount bands are logarithmic with 2.5% width and periods are
     ``days`` long, and each claim probes only the few bands its matches can
     fall into. A busy customer is therefore paired only with claims close in
-    both amount and time, never with all of its claims; the exact conditions
-    are applied after the join.
+    both amount and time, never with all of its claims.
+
+    The pairs of a busy customer grow with the square of its claims, so the
+    exact conditions compare whole numbers (cents and days), and the bands are
+    spread over all shuffle partitions: a partition's size says little about
+    the number of its pairs.
     """
     c = ClaimsModel(spark, root, as_of).current_claims.where(
         F.col("customer_id").isNotNull() & F.col("claim_type").isNotNull() & F.col("claim_amount").isNotNull()
         & F.col("claim_date").isNotNull() & (F.col("claim_amount") >= 0)
-    ).select("claim_id", "customer_id", "claim_type", "claim_date", "claim_amount")
-    step = math.log1p(AMOUNT_TOLERANCE)
-    amt = F.col("claim_amount").cast("double")
+    ).select(
+        "claim_id", "customer_id", "claim_type", "claim_amount", (F.col("claim_amount") * 100).cast("long").alias("_cents"), F.unix_date("claim_date").alias("_day")
+    )
+    step = math.log1p(1 / AMOUNT_PARTS) / 2
 
-    def band(x):
-        return F.when(x <= 0, F.lit(-(2**40))).otherwise(F.floor(F.log(x) / F.lit(step))).cast("long")
+    def band(cents):
+        return F.when(cents <= 0, F.lit(-1)).otherwise(F.floor(F.log(cents) / F.lit(step))).cast("int")
 
-    period = F.floor(F.unix_date("claim_date") / F.lit(days)).cast("long")
+    cents, period = F.col("_cents"), F.floor(F.col("_day") / F.lit(days)).cast("int")
+    tolerance = F.floor(cents / F.lit(AMOUNT_PARTS)).cast("long")
+    keys = ["customer_id", "claim_type", "_band", "_period"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     earlier = c.select(
-        F.col("claim_id").alias("earlier_claim_id"), "customer_id", "claim_type", F.col("claim_date").alias("earlier_claim_date"),
-        F.col("claim_amount").alias("earlier_claim_amount"), band(amt).alias("_band"), period.alias("_period"),
-    )
-    lo_band = band(amt * (1 - AMOUNT_TOLERANCE)) - 1
-    hi_band = band(amt * (1 + AMOUNT_TOLERANCE)) + 1
+        F.col("claim_id").alias("earlier_claim_id"), "customer_id", "claim_type", F.col("claim_amount").alias("earlier_claim_amount"),
+        cents.alias("_earlier_cents"), F.col("_day").alias("_earlier_day"), band(cents).alias("_band"), period.alias("_period"),
+    ).repartition(partitions, *keys)
     probes = c.select(
-        "claim_id", "customer_id", "claim_type", "claim_date", "claim_amount",
-        F.explode(F.when(amt <= 0, F.array(F.lit(-(2**40)).cast("long"))).otherwise(F.sequence(lo_band, hi_band))).alias("_band"),
-    ).select("*", F.explode(F.array(period, period - 1)).alias("_period"))
-    pairs = probes.join(earlier, ["customer_id", "claim_type", "_band", "_period"])
-    d = F.datediff("claim_date", "earlier_claim_date")
+        "claim_id", "customer_id", "claim_type", "claim_amount", "_day", (cents - tolerance).alias("_low"), (cents + tolerance).alias("_high"),
+        F.explode(F.array(period, period - 1)).alias("_period"),
+    ).select("*", F.explode(F.sequence(band(F.col("_low")), band(F.col("_high")))).alias("_band")).repartition(partitions, *keys)
+    # A claim has one current version, so an earlier date means another claim.
     match = (
-        (F.col("claim_id") != F.col("earlier_claim_id")) & (d > 0) & (d <= days)
-        & (F.abs(F.col("claim_amount") - F.col("earlier_claim_amount")) <= F.col("claim_amount") * F.lit(0.05).cast("decimal(3,2)"))
+        F.col("_earlier_cents").between(F.col("_low"), F.col("_high"))
+        & (F.col("_earlier_day") < F.col("_day")) & (F.col("_earlier_day") >= F.col("_day") - days)
     )
-    return pairs.where(match).select(
-        "claim_id", "earlier_claim_id", "customer_id", "claim_type", d.cast("int").alias("days_apart"), "claim_amount", "earlier_claim_amount"
+    return probes.join(earlier, keys).where(match).select(
+        "claim_id", "earlier_claim_id", "customer_id", "claim_type", (F.col("_day") - F.col("_earlier_day")).alias("days_apart"), "claim_amount", "earlier_claim_amount"
     )
 
 
