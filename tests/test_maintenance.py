@@ -80,6 +80,17 @@ def test_daily_batch_run_writes_every_table(spark, sf001):
     assert glob.glob(os.path.join(out, "*", "policies_silver*", "policies_quality"))
 
 
+def test_daily_batch_run_scores_claims_once(spark, sf001, monkeypatch):
+    from tidewater.operators import fraud
+    from tidewater.plans import batch
+
+    scored, score = [], fraud.rule_features
+    monkeypatch.setattr(fraud, "rule_features", lambda *args, **options: scored.append(args) or score(*args, **options))
+    rows = batch.daily_batch_run(spark, sf001, out=tempfile.mkdtemp(prefix="batch-")).collect()
+    assert all(r.status == "SUCCESS" for r in rows) and len(scored) == 1
+    assert_same(spark.table("dw_insurance.fact_claims_daily"), insurance_sql.FACT_CLAIMS_DAILY_SQL, sf001)
+
+
 def test_a_failed_step_is_reported_with_its_error(spark, sf001):
     from tidewater.plans import batch
 

@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import commerce, insurance
-from tidewater.plans.model import AS_OF
+from tidewater.plans.model import AS_OF, ClaimsModel
 from tidewater.plans.publish import output_dir
 
 WAREHOUSE = "dw_insurance"
 STAR_TABLES = ("dim_customer", "dim_policy", "dim_claim_type", "dim_date", "fact_claims", "fact_claims_daily")
 
+# What the gold scores and the warehouse read of a scored claim.
+SCORED_COLUMNS = (
+    "claim_id", "policy_id", "customer_id", "claim_amount", "claim_date", "claim_type", "claim_status", "claim_description",
+    "police_report_number", "witness_count", "fraud_score", "fraud_risk_category", "total_fraud_flags",
+)
+
 
 def daily_batch_run(spark: SparkSession, root: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
     """Run all silver, gold and warehouse jobs in order and report each written table.
 
-    Gold and warehouse read the silver tables just written. A step that fails, or needs one that did, is reported as
+    Gold and warehouse read the silver tables just written, and share the claims scored from them. A step that fails, or needs one that did, is reported as
     FAILED; unrelated steps still run. The summary is appended to an audit table beside the outputs, with the error of
     each failed step.
     """
@@ -54,13 +60,18 @@ def daily_batch_run(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
     single("customers_silver", "silver.customers", commerce.customers_silver)
     single("inventory_silver", "silver.inventory", commerce.inventory_silver, as_of=as_of)
     silver = ("policies_silver", "claims_silver")
-    layers = {"silver_policies": spark.table("silver.policies"), "silver_claims": spark.table("silver.claims")} if done.issuperset(silver) else {}
+    layers = {}
+    if done.issuperset(silver):
+        layers = {"silver_policies": spark.table("silver.policies"), "silver_claims": spark.table("silver.claims")}
+        layers["features"] = ClaimsModel(spark, root, as_of, **layers).features.select(*SCORED_COLUMNS).persist()
     single("claim_fraud_scores", "gold.claims_fraud_scores", insurance.claim_fraud_scores, silver, as_of=as_of, **layers)
     step(
         {name: f"{WAREHOUSE}.{name}" for name in STAR_TABLES},
         lambda: {r.object_name: r.row_count for r in insurance.warehouse_load(spark, root, as_of, base, WAREHOUSE, **layers).collect()},
         ("claim_fraud_scores",),
     )
+    if layers:
+        layers["features"].unpersist()
     summary = spark.createDataFrame(results, "table_name string, row_count bigint, column_count int, status string, error string")
     audit = os.path.join(out, "run_audit") if out else os.path.join(base, "run_audit")
     summary.withColumn("run_started", F.lit(stamp)).write.mode("append").parquet(audit)

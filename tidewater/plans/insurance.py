@@ -258,20 +258,28 @@ def warehouse_load(spark: SparkSession, root: str, as_of=AS_OF, out: str | None
     replaces layers of the model, such as stored silver tables.
 
     Surrogate keys of natural keys that ``database`` already holds are kept;
-    new natural keys are numbered after them.
+    new natural keys are numbered after them. The facts read the tables written
+    before them instead of computing the same rows again.
     """
-    m = ClaimsModel(spark, root, as_of, known_keys=stored_keys(spark, database), **layers)
+    known = stored_keys(spark, database)
+    m = ClaimsModel(spark, root, as_of, known_keys=known, **layers)
     out = output_dir(spark, out, "warehouse_load")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []
     written: dict[str, DataFrame] = {}
     stamp = f"{int(time.time() * 1000)}"
-    for name, df in warehouse_objects(m).items():
+
+    def load(name: str, df: DataFrame) -> None:
         path = os.path.join(out, name, stamp)
         sinks.write_layer(df, path)
         sinks.register_table(spark, f"{database}.{name}", path)
         written[name] = spark.read.parquet(path)
         rows.append((name, "table", written[name].count()))
+
+    for name in ("dim_customer", "dim_policy", "dim_claim_type", "dim_date"):
+        load(name, getattr(m, name))
+    load("fact_claims", ClaimsModel(spark, root, as_of, known_keys=known, **{**layers, **written}).fact)
+    load("fact_claims_daily", warehouse.fact_claims_daily(written["fact_claims"]))
     views = {
         "vw_claims_by_risk_category": warehouse.claims_by_risk_category(written["fact_claims"], written["dim_claim_type"]),
         "vw_customer_claim_history": warehouse.customer_claim_history(written["dim_customer"], written["fact_claims"]),
