@@ -65,6 +65,8 @@ def test_refresh_equals_full_daily_metrics(spark, sf001):
     touched = {r.date_key for r in spark.read.parquet(os.path.join(run, "refreshed_dates")).where("date_key is not null").collect()}
     assert second == touched & {r.date_key for r in got.select("date_key").collect()}
     assert 0 < len(second) < len(first)
+    writers = {os.path.basename(f).split("-")[1] for f in glob.glob(os.path.join(run, "daily", "v1", "*", "part-*"))}
+    assert len(writers) >= 4
 
 
 def test_daily_batch_run_writes_every_table(spark, sf001):

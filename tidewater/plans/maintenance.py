@@ -119,7 +119,8 @@ def rescore_for_changes(m: ClaimsModel, all_events: DataFrame, new_events: DataF
 
     Touched policies are the old and new policies of the changed claims; all
     current claims of those policies are rescored (the 90-day count is per
-    policy), plus changed claims without a policy.
+    policy), plus changed claims without a policy. The fact rows are
+    persisted, since the replaced ids come from them; the caller releases them.
     """
     new_ids = new_events.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
     old_pol = stored_fact.join(new_ids, "claim_id", "left_semi").select("policy_id")
@@ -129,8 +130,8 @@ def rescore_for_changes(m: ClaimsModel, all_events: DataFrame, new_events: DataF
     versions = all_events.join(cand, "claim_id", "left_semi")
     current = cleaning.current_versions(cleaning.clean_claims(versions, m.as_of), "claim_id")
     keep = current.join(touched, "policy_id", "left_semi").unionByName(current.where(F.col("policy_id").isNull()).join(new_ids, "claim_id", "left_semi"))
-    rows = daily_fact_rows(fraud.rule_features(keep, m.current_policies, m.rules), m.outcomes_now)
-    replaced = keep.select("claim_id").unionByName(new_ids).distinct()
+    rows = daily_fact_rows(fraud.rule_features(keep, m.current_policies, m.rules), m.outcomes_now).persist()
+    replaced = rows.select("claim_id").unionByName(new_ids).distinct()
     return rows, replaced
 
 
@@ -139,6 +140,11 @@ def _by_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("month", F.coalesce(F.floor(F.col("claim_date_key") / 100), F.lit(0)).cast("int"))
 
 
+def _spread_days(daily: DataFrame) -> DataFrame:
+    """Daily rows dealt over all shuffle partitions: they are few and small, but each becomes a file."""
+    return daily.repartitionByRange(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), "date_key")
+
+
 def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, as_of=AS_OF, out: str | None = None) -> DataFrame:
     """Recompute the daily claim metrics only for dates touched by claim events ingested at or after ``cutoff``.
 
@@ -155,16 +161,16 @@ def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, a
     fact_name, daily_name = "silver.scored_claims_by_month", "gold.daily_claim_metrics"
     fact = _by_month(daily_fact_rows(m_before.features, m_before.outcomes_now))
     open_table(spark, fact_name, fact.schema, "month", os.path.join(base, "fact"))
-    replace_partitions(spark, fact_name, fact, "month", os.path.join(base, "fact", "v1"))
+    replace_partitions(spark, fact_name, fact.hint("rebalance", "month"), "month", os.path.join(base, "fact", "v1"))
     stored_fact = spark.table(fact_name)
     daily = warehouse.fact_claims_daily(stored_fact)
     columns = daily.columns
     open_table(spark, daily_name, daily.schema, "date_key", os.path.join(base, "daily"))
-    replace_partitions(spark, daily_name, daily.repartitionByRange("date_key"), "date_key", os.path.join(base, "daily", "v1"))
+    replace_partitions(spark, daily_name, _spread_days(daily), "date_key", os.path.join(base, "daily", "v1"))
 
     new_events = events.where(~_ingested_before(cutoff))
-    rows_new, replaced = rescore_for_changes(m_all, events, new_events, stored_fact)
-    rows_new = _by_month(rows_new).persist()
+    rescored, replaced = rescore_for_changes(m_all, events, new_events, stored_fact)
+    rows_new = _by_month(rescored)
     old_rows = stored_fact.join(replaced, "claim_id", "left_semi")
     a, b = old_rows.alias("a"), rows_new.alias("b")
     changed = F.lit(False)
@@ -181,8 +187,8 @@ def refresh_daily_claim_metrics(spark: SparkSession, root: str, cutoff=CUTOFF, a
     days, months = [sorted(r[0] for r in dates.select(c).where(F.col(c).isNotNull()).distinct().collect()) for c in ("date_key", "month")]
 
     fact_now = stored_fact.where(F.col("month").isin(months)).join(replaced, "claim_id", "left_anti").unionByName(rows_new.where(F.col("month").isin(months)))
-    replace_partitions(spark, fact_name, fact_now, "month", os.path.join(base, "fact", "v2"), emptied=months)
-    rows_new.unpersist()
+    replace_partitions(spark, fact_name, fact_now.hint("rebalance", "month"), "month", os.path.join(base, "fact", "v2"), emptied=months)
+    rescored.unpersist()
     touched = spark.table(fact_name).where(F.col("month").isin(months) & F.col("claim_date_key").isin(days))
-    replace_partitions(spark, daily_name, warehouse.fact_claims_daily(touched).repartitionByRange("date_key"), "date_key", os.path.join(base, "daily", "v2"), emptied=days)
+    replace_partitions(spark, daily_name, _spread_days(warehouse.fact_claims_daily(touched)), "date_key", os.path.join(base, "daily", "v2"), emptied=days)
     return spark.table(daily_name).select(*columns)
