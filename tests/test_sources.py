@@ -43,6 +43,8 @@ def test_schema_only_grows_across_versions(spark, sf001):
     assert "legacy_note" in second.columns and set(first.columns) <= set(second.columns)
     assert second.where("legacy_note IS NOT NULL").count() == 0
     assert spark.table("silver.claims").count() == first.count()
+    # Later versions would keep the made-up column; dropping an external table leaves its files.
+    spark.sql("DROP TABLE silver.claims")
 
 
 def test_register_refuses_a_managed_table(spark):
